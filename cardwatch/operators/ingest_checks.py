@@ -1,0 +1,129 @@
+"""Checks on what arrived: topic progress, duplicates, late rows and unreadable times."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardwatch.functions.parsing import effective_from_time, event_time
+
+LATE_AFTER = "5 minutes"
+PREFIX_BUCKET = "1 minute"
+
+
+def kafka_partition_progress(envelopes: DataFrame) -> DataFrame:
+    """Per topic partition: records, offset range, skipped offsets, time range, keyless records."""
+    return (
+        envelopes.groupBy("partition")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"),
+            F.count_distinct("offset").alias("distinct_offsets"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.count_if(F.col("key").isNull()).alias("null_keys"),
+        )
+        .select(
+            "partition",
+            "records",
+            "min_offset",
+            "max_offset",
+            (F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets")).alias("missing_offsets"),
+            "first_timestamp",
+            "last_timestamp",
+            "null_keys",
+        )
+    )
+
+
+def duplicate_transaction_ids(silver: DataFrame) -> DataFrame:
+    """Transaction ids carried by two or more silver rows and how the copies differ."""
+    return (
+        silver.groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.array_sort(F.collect_set("status")).alias("statuses"),
+            F.count_distinct("amount").alias("distinct_amounts"),
+            F.min("kafka_timestamp").alias("first_kafka_timestamp"),
+            F.max("kafka_timestamp").alias("last_kafka_timestamp"),
+        )
+        .where(F.col("copies") >= 2)
+    )
+
+
+def late_transactions(silver: DataFrame, delay: str = LATE_AFTER, bucket: str = PREFIX_BUCKET) -> DataFrame:
+    """Rows whose event time is more than ``delay`` behind the newest event time already seen.
+
+    "Already seen" means on any row with a strictly earlier broker time. The
+    running maximum is computed in two distributed steps instead of one
+    global ordered window:
+
+    1. rows are grouped into arrival buckets of ``bucket``; each bucket's max
+       event time is aggregated, and a running max over the (few, aggregated)
+       bucket rows gives the max of all earlier buckets;
+    2. within a bucket, a window partitioned by the bucket, ordered by broker
+       time in microseconds with a frame ending one microsecond before the
+       current row, gives the max of earlier rows of the same bucket.
+    """
+    timed = silver.select(
+        "kafka_partition",
+        "kafka_offset",
+        "transaction_id",
+        "kafka_timestamp",
+        event_time(F.col("transaction_timestamp")).alias("event_time"),
+    ).withColumn("arrival_bucket", F.window("kafka_timestamp", bucket).getField("start"))
+
+    per_bucket = timed.groupBy("arrival_bucket").agg(F.max("event_time").alias("bucket_max"))
+    earlier_buckets = per_bucket.select(
+        "arrival_bucket",
+        F.max("bucket_max")
+        .over(Window.orderBy("arrival_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("before_bucket"),
+    )
+    in_bucket = Window.partitionBy("arrival_bucket").orderBy(F.unix_micros("kafka_timestamp")).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    seen = timed.withColumn("before_in_bucket", F.max("event_time").over(in_bucket)).join(
+        earlier_buckets, "arrival_bucket", "left"
+    )
+    newest = F.greatest("before_bucket", "before_in_bucket")
+    return (
+        seen.where(F.col("event_time").isNotNull())
+        .withColumn("max_event_time_before", newest)
+        .where(F.col("event_time") < F.col("max_event_time_before") - F.expr(f"INTERVAL {delay}"))
+        .select(
+            "kafka_partition",
+            "kafka_offset",
+            "transaction_id",
+            "event_time",
+            "kafka_timestamp",
+            "max_event_time_before",
+            (
+                (F.unix_micros("max_event_time_before") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+            ).alias("lateness_seconds"),
+        )
+    )
+
+
+def timestamp_parse_failures(silver: DataFrame, watchlist_records: DataFrame) -> DataFrame:
+    """Records whose time text is present but unreadable, from both producers.
+
+    ``watchlist_records`` are watchlist lines parsed as in bronze, still
+    carrying ``source_file`` and ``line_number``.
+    """
+    tx = silver.where(
+        F.col("transaction_timestamp").isNotNull() & event_time(F.col("transaction_timestamp")).isNull()
+    ).select(
+        F.lit("transaction").alias("source"),
+        F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string")).alias("record"),
+        F.col("transaction_timestamp").alias("raw_text"),
+    )
+    wl = watchlist_records.where(
+        F.col("effective_from").isNotNull() & effective_from_time(F.col("effective_from")).isNull()
+    ).select(
+        F.lit("watchlist").alias("source"),
+        F.concat_ws(":", F.col("source_file"), F.col("line_number").cast("string")).alias("record"),
+        F.col("effective_from").alias("raw_text"),
+    )
+    return tx.unionByName(wl)
