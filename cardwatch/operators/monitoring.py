@@ -148,10 +148,19 @@ def device_alerts(fraud: DataFrame, approx: bool = False) -> DataFrame:
     return fraud.groupBy("device_id").agg(_rows("alerts"), cards.alias("distinct_cards"))
 
 
-def fraud_alerts_over_time(fraud: DataFrame, grain: str = "1 hour") -> DataFrame:
-    """Alerts per event-time bucket of ``grain``, aligned to the epoch (UTC hours by
-    default, whatever the session time zone); NULL times form one NULL bucket."""
-    bucket = F.window("transaction_timestamp", grain).getField("start")
+def epoch_floor(ts: Column, micros: int) -> Column:
+    """``ts`` floored to a multiple of ``micros`` since the epoch; NULL stays NULL.
+
+    (``window()`` would drop NULL times, which here form a bucket of their own.)
+    """
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(micros)))
+
+
+def fraud_alerts_over_time(fraud: DataFrame, grain_seconds: int = 3600) -> DataFrame:
+    """Alerts per event-time bucket of ``grain_seconds``, aligned to the epoch (UTC
+    hours by default, whatever the session time zone); NULL times form one NULL bucket."""
+    bucket = epoch_floor(F.col("transaction_timestamp"), grain_seconds * 1_000_000)
     return (
         fraud.select(bucket.alias("hour"), "alert_id")
         .groupBy("hour")

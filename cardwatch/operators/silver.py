@@ -12,13 +12,13 @@ from cardwatch.operators.bronze import _clock
 from cardwatch.operators.quality import TRANSACTION_RULES, Rule, expect_or_drop
 from cardwatch.schemas import PAYLOAD_FIELDS, SILVER_TRANSACTION_COLUMNS, SILVER_WATCHLIST_COLUMNS, WATCHLIST_FIELDS
 
-_LINEAGE = [
-    F.col("topic").alias("kafka_topic"),
-    F.col("partition").alias("kafka_partition"),
-    F.col("offset").alias("kafka_offset"),
-    F.col("timestamp").alias("kafka_timestamp"),
-    F.col("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
-]
+_LINEAGE = {
+    "topic": "kafka_topic",
+    "partition": "kafka_partition",
+    "offset": "kafka_offset",
+    "timestamp": "kafka_timestamp",
+    "ingestion_timestamp": "bronze_ingestion_timestamp",
+}
 
 
 def parsed_transactions(bronze: DataFrame) -> DataFrame:
@@ -30,9 +30,11 @@ def parsed_transactions(bronze: DataFrame) -> DataFrame:
     cannot be pushed beneath. Without it Catalyst would push the id checks
     below the projection and parse the JSON once per check.
     """
-    lineage = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "bronze_ingestion_timestamp"]
+    lineage = list(_LINEAGE.values())
     unpacked = bronze.select(
-        F.inline(F.array(parse_payload(F.col("value")))), F.col("value"), *_LINEAGE
+        F.inline(F.array(parse_payload(F.col("value")))),
+        F.col("value"),
+        *[F.col(src).alias(dst) for src, dst in _LINEAGE.items()],
     )
     fields = [
         payload_amount(F.col("amount"), F.col("value")).alias(n) if n == "amount" else F.col(n)

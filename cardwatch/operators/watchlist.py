@@ -113,7 +113,6 @@ def json_type_name(variant_type: str | None) -> str:
     return "string"
 
 
-@F.pandas_udf("string")
 def _json_type_names(types: pd.Series) -> pd.Series:
     return types.map(json_type_name)
 
@@ -131,5 +130,5 @@ def watchlist_schema_inference(lines: DataFrame) -> DataFrame:
         lines.select(F.explode(members).alias("field_name", "value"))
         .groupBy("field_name")
         .agg(F.schema_of_variant_agg("value").alias("variant_type"))
-        .select("field_name", _json_type_names("variant_type").alias("field_type"))
+        .select("field_name", F.pandas_udf(_json_type_names, "string")("variant_type").alias("field_type"))
     )
