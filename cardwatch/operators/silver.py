@@ -43,17 +43,24 @@ def parsed_transactions(bronze: DataFrame) -> DataFrame:
     return unpacked.select(*fields, "value", *lineage)
 
 
-def silver_transactions(
-    bronze: DataFrame, now: Column | None = None, rules: Sequence[Rule] = TRANSACTION_RULES
+def silver_from_parsed(
+    parsed: DataFrame, now: Column | None = None, rules: Sequence[Rule] = TRANSACTION_RULES
 ) -> DataFrame:
-    """Parsed transactions that pass the drop rules; warn rules keep their rows."""
+    """Silver rows from parsed transactions: drop rules applied, warn rules only counted."""
     return (
-        expect_or_drop(parsed_transactions(bronze), rules)
+        expect_or_drop(parsed, rules)
         .withColumn("silver_ingestion_timestamp", _clock(now))
         .select(*SILVER_TRANSACTION_COLUMNS)
     )
 
 
+def silver_transactions(
+    bronze: DataFrame, now: Column | None = None, rules: Sequence[Rule] = TRANSACTION_RULES
+) -> DataFrame:
+    """Parsed transactions that pass the drop rules; warn rules keep their rows."""
+    return silver_from_parsed(parsed_transactions(bronze), now, rules)
+
+
 def with_event_time(silver: DataFrame, name: str = "event_time") -> DataFrame:
     """Add the transaction's event time read from ``transaction_timestamp`` text."""
     return silver.withColumn(name, event_time(F.col("transaction_timestamp")))
@@ -89,6 +96,7 @@ def silver_watchlist(bronze: DataFrame, now: Column | None = None) -> DataFrame:
 __all__ = [
     "PAYLOAD_FIELDS",
     "parsed_transactions",
+    "silver_from_parsed",
     "silver_transactions",
     "silver_watchlist",
     "normalise_watchlist",

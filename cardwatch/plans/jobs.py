@@ -21,6 +21,10 @@ from cardwatch.operators import quality as Q
 from cardwatch.operators import watchlist as WL
 from cardwatch.operators import windows as W
 from cardwatch.plans.layers import Layers
+from cardwatch.schemas import ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
+from cardwatch.session import work_root
+from cardwatch.sources.tables import TableFolder
+from cardwatch.streaming.pipeline import StreamingPipeline
 
 # The reference instant of the "last 24 hours" and "last hour" monitoring widgets.
 DEFAULT_AS_OF = "2026-03-20T00:00:00Z"
@@ -80,6 +84,24 @@ def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_
     return per_update.select(*cols)
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every layer once as a triggered streaming update from empty state.
+
+    The raw tables are read as file streams; tables and checkpoints go to a
+    fresh folder under the session's checkpoint folder. Returns the rows
+    written per table.
+    """
+    tables = TableFolder(spark, tables_dir)
+    pipeline = StreamingPipeline(
+        spark,
+        work_root(spark, "incremental-refresh"),
+        envelopes=lambda: tables.stream("card_envelopes", ENVELOPE_SCHEMA),
+        watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
+        cardholders=tables.cardholders,
+    )
+    return pipeline.run_once().rows_written_frame(spark)
+
+
 # Alerts ----------------------------------------------------------------------
 
 def high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,15 @@ class TableFolder:
         reader = self.spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.location(name))
+        return reader.parquet(self.stream_location(name))
+
+    def stream_location(self, name: str) -> str:
+        """A path a file stream can watch: the table's folder, or for a table kept
+        as one file, a glob that matches exactly that file."""
+        path = self.location(name)
+        if os.path.isfile(path):
+            return path[:-1] + "[" + path[-1] + "]"
+        return path
 
     def card_envelopes(self) -> DataFrame:
         return self.read("card_envelopes")

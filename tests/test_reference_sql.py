@@ -1,0 +1,70 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables."""
+
+import pytest
+
+from cardwatch.plans import jobs
+from cardwatch.plans import reference_sql as sql
+from oracle import compare
+
+PAIRS = {
+    "bronze_transactions": (jobs.bronze_transactions, sql.BRONZE_TRANSACTIONS),
+    "silver_transactions": (jobs.silver_transactions, sql.SILVER_TRANSACTIONS),
+    "silver_watchlist": (jobs.silver_watchlist, sql.SILVER_WATCHLIST),
+    "expectation_metrics": (jobs.expectation_metrics, sql.EXPECTATION_METRICS),
+    "rejected_transactions": (jobs.rejected_transactions, sql.REJECTED_TRANSACTIONS),
+    "high_value_alerts": (jobs.high_value_alerts, sql.HIGH_VALUE_ALERTS),
+    "fraud_card_alerts": (jobs.fraud_card_alerts, sql.FRAUD_CARD_ALERTS),
+    "active_effective_fraud_alerts": (jobs.active_effective_fraud_alerts, sql.ACTIVE_EFFECTIVE_FRAUD_ALERTS),
+    "time_bounded_fraud_alerts": (jobs.time_bounded_fraud_alerts, sql.TIME_BOUNDED_FRAUD_ALERTS),
+    "watchlist_card_matches": (jobs.watchlist_card_matches, sql.WATCHLIST_CARD_MATCHES),
+    "distinct_fraud_alerts": (jobs.distinct_fraud_alerts, sql.DISTINCT_FRAUD_ALERTS),
+    "all_alerts": (jobs.all_alerts, sql.ALL_ALERTS),
+    "unmatched_watchlist_entries": (jobs.unmatched_watchlist_entries, sql.UNMATCHED_WATCHLIST_ENTRIES),
+    "watchlist_current": (jobs.watchlist_current, sql.WATCHLIST_CURRENT),
+    "timestamp_parse_failures": (jobs.timestamp_parse_failures, sql.TIMESTAMP_PARSE_FAILURES),
+    "tumbling_count": (jobs.tumbling_count, sql.TUMBLING_COUNT),
+    "sliding_count": (jobs.sliding_count, sql.SLIDING_COUNT),
+    "tumbling_count_all": (jobs.tumbling_count_all, sql.TUMBLING_COUNT_ALL),
+    "sliding_count_all": (jobs.sliding_count_all, sql.SLIDING_COUNT_ALL),
+    "transactions_per_minute": (jobs.transactions_per_minute, sql.TRANSACTIONS_PER_MINUTE),
+    "volume_counters": (jobs.volume_counters, sql.VOLUME_COUNTERS),
+    "active_alert_counters": (jobs.active_alert_counters, sql.ACTIVE_ALERT_COUNTERS),
+    "alert_severity": (jobs.alert_severity, sql.ALERT_SEVERITY),
+    "alert_distribution": (jobs.alert_distribution, sql.ALERT_DISTRIBUTION),
+    "merchant_category_volume": (jobs.merchant_category_volume, sql.MERCHANT_CATEGORY_VOLUME),
+    "payment_channel_breakdown": (jobs.payment_channel_breakdown, sql.PAYMENT_CHANNEL_BREAKDOWN),
+    "international_vs_domestic": (jobs.international_vs_domestic, sql.INTERNATIONAL_VS_DOMESTIC),
+    "amount_distribution": (jobs.amount_distribution, sql.AMOUNT_DISTRIBUTION),
+    "top_merchants": (jobs.top_merchants, sql.TOP_MERCHANTS),
+    "fraud_hotspots": (jobs.fraud_hotspots, sql.FRAUD_HOTSPOTS),
+    "top_watchlist_matches": (jobs.top_watchlist_matches, sql.TOP_WATCHLIST_MATCHES),
+    "device_alerts": (jobs.device_alerts, sql.DEVICE_ALERTS),
+    "fraud_alerts_over_time": (jobs.fraud_alerts_over_time, sql.FRAUD_ALERTS_OVER_TIME),
+    "risk_score_distribution": (jobs.risk_score_distribution, sql.RISK_SCORE_DISTRIBUTION),
+    "high_risk_customers": (jobs.high_risk_customers, sql.HIGH_RISK_CUSTOMERS),
+    "customer_segments": (jobs.customer_segments, sql.CUSTOMER_SEGMENTS),
+    "customer_transaction_summary": (jobs.customer_transaction_summary, sql.CUSTOMER_TRANSACTION_SUMMARY),
+    "merchant_alert_rates": (jobs.merchant_alert_rates, sql.MERCHANT_ALERT_RATES),
+    "unknown_customer_transactions": (jobs.unknown_customer_transactions, sql.UNKNOWN_CUSTOMER_TRANSACTIONS),
+    "duplicate_cardholders": (jobs.duplicate_cardholders, sql.DUPLICATE_CARDHOLDERS),
+    "kafka_partition_progress": (jobs.kafka_partition_progress, sql.KAFKA_PARTITION_PROGRESS),
+    "late_transactions": (jobs.late_transactions, sql.LATE_TRANSACTIONS),
+    "duplicate_transaction_ids": (jobs.duplicate_transaction_ids, sql.DUPLICATE_TRANSACTION_IDS),
+    "delivery_summary": (jobs.delivery_summary, sql.DELIVERY_SUMMARY),
+    "pending_notifications": (jobs.pending_notifications, sql.PENDING_NOTIFICATIONS),
+    "alert_delivery_status": (jobs.alert_delivery_status, sql.ALERT_DELIVERY_STATUS),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql_on_odd_tables(spark, odd_tables, name):
+    job, query = PAIRS[name]
+    ok, message = compare(job(spark, odd_tables), odd_tables, query)
+    assert ok, message
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql_on_smallest_scale(spark, small_tables, name):
+    job, query = PAIRS[name]
+    ok, message = compare(job(spark, small_tables), small_tables, query)
+    assert ok, message
