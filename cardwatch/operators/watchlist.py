@@ -74,9 +74,9 @@ def _split_members(body: str) -> list[tuple[str, str]]:
     """Split ``a: T, b: OBJECT<...>`` at top-level commas into (name, type) pairs."""
     out, depth, start = [], 0, 0
     for i, ch in enumerate(body + ","):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             part = body[start:i].strip()

@@ -3,8 +3,15 @@ import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+_TESTS = os.path.dirname(os.path.abspath(__file__))
+_ROOT = os.path.dirname(_TESTS)
+sys.path.insert(0, _ROOT)
+sys.path.insert(0, _TESTS)
+# Python workers started by Spark inherit this, so classes defined in tests
+# (e.g. fake transports) unpickle on the executors.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_ROOT, _TESTS] + ([os.environ["PYTHONPATH"]] if os.environ.get("PYTHONPATH") else [])
+)
 
 
 @pytest.fixture(scope="session")
