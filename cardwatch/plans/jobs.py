@@ -23,6 +23,7 @@ from cardwatch.operators import windows as W
 from cardwatch.plans.layers import Layers
 from cardwatch.schemas import ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
 from cardwatch.session import work_root
+from cardwatch.sources.kafka import replay_topic
 from cardwatch.sources.tables import TableFolder
 from cardwatch.streaming.pipeline import StreamingPipeline
 
@@ -84,6 +85,15 @@ def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_
     return per_update.select(*cols)
 
 
+def kafka_subscribe(spark: SparkSession, tables_dir: str, topic: str = "card.authorizations") -> DataFrame:
+    """The card topic from the earliest offset, replayed from its captured records.
+
+    A live subscription uses :func:`cardwatch.sources.subscribe` with a JSON
+    settings document (SASL_SSL, PLAIN login); the records have the same shape.
+    """
+    return replay_topic(TableFolder(spark, tables_dir).card_envelopes(), topic)
+
+
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every layer once as a triggered streaming update from empty state.
 
