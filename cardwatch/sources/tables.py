@@ -8,6 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` (default: the cluster's
+    parallelism) when its scan yields fewer partitions.
+
+    A table stored as one large file with one row group is read by a single
+    task; a many-file table already has enough splits and is left unshuffled.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class TableFolder:
     """Reads the raw tables of one deployment (or one test scale) by name.
 
@@ -41,7 +55,9 @@ class TableFolder:
         return path
 
     def card_envelopes(self) -> DataFrame:
-        return self.read("card_envelopes")
+        """Captured records; spread over the cluster when the files give too few splits,
+        because parsing the payloads is the heaviest step of every job."""
+        return spread(self.read("card_envelopes"))
 
     def cardholders(self) -> DataFrame:
         return self.read("cardholders")
