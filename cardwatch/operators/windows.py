@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import WINDOW_COUNT_COLUMNS
@@ -74,13 +74,13 @@ def _closed(windows: DataFrame, delay: str) -> DataFrame:
     """Keep windows a stream with a watermark of ``delay`` has closed after reading all rows.
 
     The watermark is the greatest event time, cut to whole milliseconds, minus
-    ``delay``: a scalar subquery (a global max with a map-side partial step).
-    The filter tests an aggregate output, so it stays above the aggregation.
+    ``delay``. It is taken over the already aggregated windows (one row per
+    window: bounded by the time span covered, not by the number of rows), so
+    the records are read and parsed once.
     """
-    cut = windows.agg(F.max("latest").alias("m")).select(
-        F.timestamp_millis(F.unix_millis(F.col("m"))) - F.expr(f"INTERVAL {delay}")
-    )
-    return windows.where(F.col("window_end") <= cut.scalar())
+    latest = F.max("latest").over(Window.partitionBy())
+    cut = F.timestamp_millis(F.unix_millis(latest)) - F.expr(f"INTERVAL {delay}")
+    return windows.withColumn("_cut", cut).where(F.col("window_end") <= F.col("_cut")).drop("_cut")
 
 
 def tumbling_count(timed: DataFrame, time_col: str = "event_time", delay: str = WATERMARK_DELAY) -> DataFrame:
