@@ -261,12 +261,12 @@ def pending_notifications(alerts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def delivery_state(log: DataFrame) -> DataFrame:
+def delivery_state(log: DataFrame, already_unique: bool = False) -> DataFrame:
     """Mergeable per-alert state of the attempts in ``log`` (see :func:`merge_delivery_state`)."""
     latest = F.struct("attempted_at", "attempt_id", "error", "sent")
+    attempts = log if already_unique else unique_attempts(log)
     return (
-        unique_attempts(log)
-        .groupBy("alert_id")
+        attempts.groupBy("alert_id")
         .agg(
             F.max("alert_type").alias("alert_type"),
             F.count(F.lit(1)).alias("attempts"),
@@ -277,6 +277,11 @@ def delivery_state(log: DataFrame) -> DataFrame:
     )
 
 
+def status_from_state(state: DataFrame) -> DataFrame:
+    """Status rows from per-alert state."""
+    return _status(state)
+
+
 def _status(state: DataFrame) -> DataFrame:
     return state.select(
         "alert_id",
