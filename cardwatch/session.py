@@ -80,3 +80,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     context.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (on any Hadoop-supported file system) holds at least one data file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith((".", "_")):
+            return True
+    return False

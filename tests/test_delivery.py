@@ -89,3 +89,32 @@ def test_stand_in_transport_rules():
         except TransportError:
             continue
         raise AssertionError(f"accepted {message}")
+
+
+def test_delivery_stream_sends_once_and_replay_sends_nothing(spark, small_tables):
+    import os
+    import tempfile
+
+    from cardwatch.operators.notify import high_value_notifications
+    from cardwatch.streaming.delivery import delivery_handler, deliver_stream, read_log
+
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    alerts_dir = os.path.join(root, "alerts")
+    jobs.high_value_alerts(spark, small_tables).write.parquet(alerts_dir)
+    schema = spark.read.parquet(alerts_dir).schema
+    log_path = os.path.join(root, "log")
+    stream = spark.readStream.schema(schema).parquet(alerts_dir)
+    run = deliver_stream(stream, high_value_notifications, log_path, os.path.join(root, "ckpt"), RefusingTransport)
+    log = read_log(spark, log_path)
+    ids = {r.alert_id for r in jobs.high_value_alerts(spark, small_tables).select("alert_id").collect()}
+    assert {r.alert_id for r in log.collect()} == ids
+    assert log.count() == len(ids)  # one attempt per alert id
+
+    # replaying the same micro-batch (same batch id) makes no new attempt
+    handler = delivery_handler(high_value_notifications, log_path, RefusingTransport)
+    handler(spark.read.parquet(alerts_dir), run.batches[0])
+    assert read_log(spark, log_path).count() == len(ids)
+    # a later batch with the same alerts retries only the failed ones
+    handler(spark.read.parquet(alerts_dir), run.batches[0] + 1)
+    failed = {r.alert_id for r in log.where("NOT sent").collect()}
+    assert read_log(spark, log_path).count() == len(ids) + len(failed)
