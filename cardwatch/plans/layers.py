@@ -27,6 +27,7 @@ class Layers:
         self.tables = TableFolder(spark, tables_dir)
         self.now = now
 
+
     @cached_property
     def envelopes(self) -> DataFrame:
         return self.tables.card_envelopes()
@@ -100,3 +101,47 @@ class Layers:
 
     def alert_types(self) -> DataFrame:
         return self.alert_feed().groupBy("alert_id").agg(F.max("alert_type").alias("alert_type"))
+
+
+class MaterializedLayers(Layers):
+    """Layers read from the tables a :class:`~cardwatch.streaming.StreamingPipeline`
+    has written under ``pipeline_root``, instead of being derived from raw records.
+
+    At scale this is how reports should run: the payloads were parsed once by
+    the pipeline, and each report scans only the silver or gold columns it
+    needs. Raw tables (cardholders, watchlist lines, delivery log) still come
+    from ``tables_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, pipeline_root: str, now: Column | None = None):
+        super().__init__(spark, tables_dir, now)
+        from cardwatch.streaming.pipeline import Lakehouse
+
+        self.lake = Lakehouse(spark, pipeline_root)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.lake.table_path(name))
+
+    @cached_property
+    def bronze_transactions(self) -> DataFrame:
+        return self._table("bronze_transactions")
+
+    @cached_property
+    def silver_transactions(self) -> DataFrame:
+        return self._table("silver_transactions")
+
+    @cached_property
+    def bronze_watchlist(self) -> DataFrame:
+        return self._table("bronze_watchlist")
+
+    @cached_property
+    def silver_watchlist(self) -> DataFrame:
+        return self._table("silver_watchlist")
+
+    @cached_property
+    def high_value_alerts(self) -> DataFrame:
+        return self._table("high_value_alerts")
+
+    @cached_property
+    def fraud_card_alerts(self) -> DataFrame:
+        return self._table("fraud_card_alerts")

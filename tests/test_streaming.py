@@ -124,3 +124,29 @@ def test_kafka_options_from_settings():
     assert 'password="s\\"x";' in opts["kafka.sasl.jaas.config"]
     with pytest.raises(ValueError):
         kafka_options({"bootstrap_servers": "b:9092", "topic": "t"})
+
+
+def rounded(df):
+    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+def test_reports_over_materialized_tables_match_raw(spark, small_tables):
+    from cardwatch.operators import monitoring as M
+    from cardwatch.plans.layers import Layers, MaterializedLayers
+
+    tables = TableFolder(spark, small_tables)
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    StreamingPipeline(
+        spark,
+        root,
+        envelopes=lambda: tables.stream("card_envelopes", ENVELOPE_SCHEMA),
+        watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
+        cardholders=tables.cardholders,
+    ).run_once()
+    raw, stored = Layers(spark, small_tables), MaterializedLayers(spark, small_tables, root)
+    for report in (
+        lambda L: M.top_merchants(L.silver_transactions),
+        lambda L: M.high_risk_customers(L.cardholders, L.fraud_card_alerts, L.high_value_alerts),
+        lambda L: M.alert_distribution(L.high_value_alerts, L.fraud_card_alerts).drop("share"),
+    ):
+        assert rounded(report(raw)) == rounded(report(stored))
