@@ -150,3 +150,73 @@ def test_reports_over_materialized_tables_match_raw(spark, small_tables):
         lambda L: M.alert_distribution(L.high_value_alerts, L.fraud_card_alerts).drop("share"),
     ):
         assert rounded(report(raw)) == rounded(report(stored))
+
+
+def test_landing_folder_files_are_ingested_once(spark):
+    from cardwatch.operators.bronze import bronze_watchlist
+    from cardwatch.sources.landing import watchlist_landing_stream
+
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+
+    def drop(name, lines, n):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+
+    # made-up watchlist lines, one blank and one with an undeclared field
+    drop("wl_1.json", ['{"watchlist_id":"c1","status":"active"}', "", '{"watchlist_id":2,"note":"x"}'], 1)
+    bronze = bronze_watchlist(watchlist_landing_stream(spark, landing))
+    out, ckpt = os.path.join(root, "bronze"), os.path.join(root, "ckpt")
+    first = run_available(bronze, out, ckpt)
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 2 and {r.watchlist_id for r in rows} == {"c1", "2"}
+    assert all(r.source_file.endswith("wl_1.json") for r in rows)
+    run_available(bronze, out, ckpt)  # a rerun with no new file adds nothing
+    assert spark.read.parquet(out).count() == 2
+    drop("wl_1_resend.json", ['{"watchlist_id":"c1","status":"active"}'], 2)
+    run_available(bronze, out, ckpt)
+    assert spark.read.parquet(out).count() == 3
+    assert first.batches
+
+
+def test_validity_interval_bounds_join_state(spark):
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    tx_dir, wl_dir = os.path.join(root, "tx"), os.path.join(root, "wl")
+    os.makedirs(tx_dir)
+    os.makedirs(wl_dir)
+    tx_schema = "transaction_id string, customer_id string, card_number string, merchant_id string, transaction_timestamp string"
+    wl_schema = "watchlist_id string, status string, effective_from timestamp, source_file string"
+
+    def streams():
+        tx = spark.readStream.schema(tx_schema).option("recursiveFileLookup", "true").parquet(tx_dir)
+        for c in ("merchant_name", "merchant_category", "currency", "transaction_type", "payment_channel",
+                  "device_id", "city", "country", "status"):
+            tx = tx.withColumn(c, F.lit(None).cast("string"))
+        tx = tx.withColumn("amount", F.lit(1.0)).withColumn("is_international", F.lit(False))
+        wl = spark.readStream.schema(wl_schema).option("recursiveFileLookup", "true").parquet(wl_dir)
+        for c in ("watch_type", "risk_level", "action", "reason_code", "reason_description", "reported_by", "country", "city"):
+            wl = wl.withColumn(c, F.lit(None).cast("string"))
+        return tx, wl
+
+    customers = cardholder_rows(spark, [{"customer_id": "C1", "updated_at": D}])
+    for n, day in enumerate(range(1, 11)):
+        add_file(spark, tx_dir, [(f"T{day}", "C1", f"K{day}", "M", D.replace(day=day).isoformat() + "Z")], tx_schema, n)
+        add_file(spark, wl_dir, [(f"K{day}", "ACTIVE", D.replace(day=day), "f")], wl_schema, n)
+    state = {}
+    for offset, validity in ((100, None), (200, "1 day")):
+        tx, wl = streams()
+        alerts = fraud_card_alerts(tx, wl, customers, validity=validity).select("transaction_id")
+        tag = validity or "none"
+        totals = []
+        for n in range(10, 14):  # later batches advance the watermarks
+            add_file(spark, tx_dir, [(f"L{n}-{tag}", "C1", "Z", "M", D.replace(day=n + 5).isoformat() + "Z")], tx_schema, offset + n)
+            add_file(spark, wl_dir, [("Y", "ACTIVE", D.replace(day=n + 5), f"g-{tag}")], wl_schema, offset + n)
+            run = run_available(alerts, os.path.join(root, f"out-{tag}"), os.path.join(root, f"ckpt-{tag}"))
+            totals.append(run.state_rows)
+        state[tag] = totals[-1]
+        got = {r.transaction_id for r in spark.read.parquet(os.path.join(root, f"out-{tag}")).collect()}
+        assert {f"T{d}" for d in range(1, 11)} <= got
+    assert state["1 day"] < state["none"]
