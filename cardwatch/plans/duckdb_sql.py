@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs of :mod:`cardwatch.plans.jobs` return.
+"""SQL (DuckDB dialect) stating what the jobs of :mod:`cardwatch.plans.jobs` return.
 
 Each constant is a complete query over the raw tables registered as views
 under their names (``card_envelopes``, ``cardholders``, ``watchlist_lines``,

@@ -27,7 +27,7 @@ from cardwatch.sources.kafka import replay_topic
 from cardwatch.sources.tables import TableFolder
 from cardwatch.streaming.pipeline import StreamingPipeline
 
-# The reference instant of the "last 24 hours" and "last hour" monitoring widgets.
+# The instant the "last 24 hours" and "last hour" monitoring widgets look back from.
 DEFAULT_AS_OF = "2026-03-20T00:00:00Z"
 # Validity of a watchlist entry after it takes effect, for the time-bounded match.
 DEFAULT_VALIDITY = "7 days"

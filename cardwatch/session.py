@@ -59,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``'s executors.
 
     Python UDFs and ``mapInPandas`` functions defined here are pickled by
-    reference; the workers import this package to run them. The package is
+    module path; the workers import this package to run them. The package is
     zipped once per Spark context and distributed with ``addPyFile`` (the same
     mechanism as ``spark-submit --py-files``).
     """

@@ -1,4 +1,4 @@
-"""Run a job on Spark and its reference SQL on DuckDB over the same tables, and compare."""
+"""Run a job on Spark and its DuckDB SQL over the same tables, and compare."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the DuckDB SQL stating its result, run over the same tables."""
 
 import pytest
 
 from cardwatch.plans import jobs
-from cardwatch.plans import reference_sql as sql
+from cardwatch.plans import duckdb_sql as sql
 from oracle import compare
 
 PAIRS = {
@@ -57,14 +57,14 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql_on_odd_tables(spark, odd_tables, name):
+def test_matches_duckdb_sql_on_odd_tables(spark, odd_tables, name):
     job, query = PAIRS[name]
     ok, message = compare(job(spark, odd_tables), odd_tables, query)
     assert ok, message
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql_on_smallest_scale(spark, small_tables, name):
+def test_matches_duckdb_sql_on_smallest_scale(spark, small_tables, name):
     job, query = PAIRS[name]
     ok, message = compare(job(spark, small_tables), small_tables, query)
     assert ok, message
