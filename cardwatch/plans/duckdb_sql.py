@@ -412,3 +412,36 @@ FROM (SELECT alert_id, alert_type, customer_email FROM hv UNION ALL
       SELECT alert_id, alert_type, customer_email FROM fraud) a
 WHERE a.alert_id NOT IN (SELECT alert_id FROM log WHERE sent)
 GROUP BY a.alert_id"""
+
+KAFKA_SUBSCRIBE = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+FROM card_envelopes WHERE topic = 'card.authorizations'"""
+
+EXPECTATION_METRICS_PER_BATCH = _LAYERS + """
+SELECT update_start, update_start + INTERVAL 15 MINUTE AS update_end, records,
+    p1 AS valid_transaction_id_passed, records - p1 AS valid_transaction_id_failed,
+    p2 AS valid_customer_id_passed, records - p2 AS valid_customer_id_failed,
+    p3 AS valid_card_number_passed, records - p3 AS valid_card_number_failed,
+    p4 AS valid_merchant_id_passed, records - p4 AS valid_merchant_id_failed,
+    p5 AS valid_amount_passed, records - p5 AS valid_amount_failed
+FROM (
+    SELECT time_bucket(INTERVAL 15 MINUTE, kafka_timestamp) AS update_start, count(*) AS records,
+        count_if(transaction_id IS NOT NULL) AS p1, count_if(customer_id IS NOT NULL) AS p2,
+        count_if(card_number IS NOT NULL) AS p3, count_if(merchant_id IS NOT NULL) AS p4,
+        count_if(coalesce(amount > 0 OR isnan(amount), false)) AS p5
+    FROM parsed GROUP BY 1
+)"""
+
+INCREMENTAL_REFRESH = _LAYERS + "," + _MINUTES + """
+SELECT table_name, CAST(rows_written AS BIGINT) AS rows_written FROM (
+    SELECT 1 AS k, 'bronze_transactions' AS table_name, (SELECT count(*) FROM bronze) AS rows_written
+    UNION ALL SELECT 2, 'bronze_watchlist', (SELECT count(*) FROM wl_lines)
+    UNION ALL SELECT 3, 'silver_transactions', (SELECT count(*) FROM silver)
+    UNION ALL SELECT 4, 'silver_watchlist', (SELECT count(*) FROM wl)
+    UNION ALL SELECT 5, 'high_value_alerts', (SELECT count(*) FROM hv)
+    UNION ALL SELECT 6, 'fraud_card_alerts', (SELECT count(*) FROM fraud)
+    UNION ALL SELECT 7, 'transaction_count_by_minute',
+        (SELECT count(*) FROM minutes, cut WHERE window_start + INTERVAL 1 MINUTE <= cut.w)
+    UNION ALL SELECT 8, 'transaction_count_by_minute_sliding_window',
+        (SELECT count(*) FROM slides, cut WHERE window_start + INTERVAL 5 MINUTE <= cut.w)
+) ORDER BY k"""

@@ -21,6 +21,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 4) if abs(value) < 1e12 else float(f"{value:.10g}")
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

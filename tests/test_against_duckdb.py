@@ -7,6 +7,9 @@ from cardwatch.plans import duckdb_sql as sql
 from oracle import compare
 
 PAIRS = {
+    "kafka_subscribe": (jobs.kafka_subscribe, sql.KAFKA_SUBSCRIBE),
+    "incremental_refresh": (jobs.incremental_refresh, sql.INCREMENTAL_REFRESH),
+    "expectation_metrics_per_batch": (jobs.expectation_metrics_per_batch, sql.EXPECTATION_METRICS_PER_BATCH),
     "bronze_transactions": (jobs.bronze_transactions, sql.BRONZE_TRANSACTIONS),
     "silver_transactions": (jobs.silver_transactions, sql.SILVER_TRANSACTIONS),
     "silver_watchlist": (jobs.silver_watchlist, sql.SILVER_WATCHLIST),
