@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # measured sizes (broadcasting only sides under the threshold), splits skewed
-# partitions of hot keys, and coalesces small shuffle partitions.
+# partitions of hot keys, and coalesces small shuffle partitions. Broadcasts
+# chosen from file-size estimates at planning time are switched off, so a side
+# is broadcast only after its shuffle output has been measured.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
