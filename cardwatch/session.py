@@ -68,8 +68,11 @@ def ship_package(spark: SparkSession) -> None:
     """
     import zipfile
 
-    context = spark.sparkContext
-    key = id(context._jsc)
+    try:
+        context = spark.sparkContext
+        key = id(context._jsc)
+    except Exception:  # Spark Connect: artifacts are added to the session instead
+        context, key = None, id(spark)
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -81,7 +84,10 @@ def ship_package(spark: SparkSession) -> None:
                 if file.endswith(".py") or file.endswith(".sql"):
                     full = os.path.join(folder, file)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    context.addPyFile(archive)
+    if context is not None:
+        context.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(key)
 
 

@@ -16,8 +16,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     task; a many-file table already has enough splits and is left unshuffled.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the scan as it is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
