@@ -9,6 +9,7 @@ from cardwatch.functions.identity import customer_name, fraud_alert_id, high_val
 from cardwatch.functions.parsing import event_time
 from cardwatch.operators.bronze import _clock
 from cardwatch.operators.cardholders import known_customer_ids
+from cardwatch.operators.joins import broadcast_if_small, join_small
 from cardwatch.schemas import (
     FRAUD_ALERT_COLUMNS,
     FRAUD_ALERT_TYPE,
@@ -32,13 +33,13 @@ def over_limit(silver: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Silver rows joined to every cardholder row of their customer where
     ``amount > transaction_limit`` (strict; NULLs never qualify, NaN always does).
 
-    An equi-join on ``customer_id`` with the comparison as a join condition.
-    The join strategy is left to the planner: adaptive execution broadcasts the
-    cardholder side only when its measured size is under the broadcast
-    threshold, and splits the partitions of hot customers when it shuffles.
+    An equi-join on ``customer_id`` with the comparison as a filter. The
+    cardholder side is broadcast only when its measured row count is under the
+    bound (:mod:`cardwatch.operators.joins`); otherwise both sides shuffle and
+    adaptive execution splits the partitions of hot customers.
     """
     contacts = _contacts(cardholders, "transaction_limit")
-    return silver.join(contacts, "customer_id", "inner").where(F.col("amount") > F.col("transaction_limit"))
+    return join_small(silver, contacts, "customer_id").where(F.col("amount") > F.col("transaction_limit"))
 
 
 def high_value_alerts(silver: DataFrame, cardholders: DataFrame, now: Column | None = None) -> DataFrame:
@@ -86,6 +87,21 @@ def _watchlist_side(silver_watchlist: DataFrame) -> DataFrame:
     )
 
 
+def _only_listed_cards(tx: DataFrame, wl: DataFrame) -> DataFrame:
+    """Transactions whose card number is a watchlist id (a semi-join reduction).
+
+    The distinct ids are narrow and few next to the transactions. When their
+    measured count is under the broadcast bound they are broadcast, so the
+    transactions are filtered where they are read and only candidate matches
+    are shuffled into the full join.
+    """
+    ids = wl.select(F.col("watchlist_id").alias("_listed_id")).where(F.col("_listed_id").isNotNull()).distinct()
+    listed = broadcast_if_small(ids)
+    if listed is None:
+        return tx  # too many ids to broadcast: the full join alone is cheaper than a second shuffle
+    return tx.join(listed, tx["card_number"] == listed["_listed_id"], "left_semi")
+
+
 def watchlist_matches(
     silver: DataFrame,
     silver_watchlist: DataFrame,
@@ -111,6 +127,8 @@ def watchlist_matches(
         tx = tx.withWatermark("transaction_timestamp", watermark)
     if watermark and wl.isStreaming:
         wl = wl.withWatermark("watchlist_effective_from", watermark)
+    if not tx.isStreaming:
+        tx = _only_listed_cards(tx, wl)
     cond = tx["card_number"] == wl["watchlist_id"]
     ts, eff = tx["transaction_timestamp"], wl["watchlist_effective_from"]
     if active_only:
@@ -139,7 +157,7 @@ def fraud_card_alerts(
     """
     matches = watchlist_matches(silver, silver_watchlist, active_only, effective_only, validity, watermark)
     return (
-        matches.join(_contacts(cardholders), "customer_id", "inner")
+        join_small(matches, _contacts(cardholders), "customer_id")
         .select(
             fraud_alert_id(F.col("transaction_id"), F.col("watchlist_id")).alias("alert_id"),
             F.lit(FRAUD_ALERT_TYPE).alias("alert_type"),
@@ -183,8 +201,10 @@ def watchlist_card_matches(silver: DataFrame, watchlist_entries: DataFrame, card
     cardholder snapshot holds the transaction's customer; unknown customers
     raise no fraud alert.
     """
-    tx = silver.select("kafka_partition", "kafka_offset", "transaction_id", "card_number", "customer_id")
     wl = watchlist_entries.select("source_file", "line_number", "watchlist_id", "status")
+    tx = _only_listed_cards(
+        silver.select("kafka_partition", "kafka_offset", "transaction_id", "card_number", "customer_id"), wl
+    )
     known = known_customer_ids(cardholders).withColumn("customer_known", F.lit(True))
     return (
         tx.join(wl, tx["card_number"] == wl["watchlist_id"], "inner")
@@ -233,10 +253,12 @@ def all_alerts(high_value: DataFrame, fraud: DataFrame) -> DataFrame:
 def unmatched_watchlist_entries(silver_watchlist: DataFrame, silver: DataFrame) -> DataFrame:
     """Watchlist ids that equal no card number of any transaction.
 
-    Card numbers are de-duplicated (with a map-side partial step) before the
-    anti-join, so a hot card costs one row per task, not one per transaction.
+    Transaction cards are first reduced to listed ones (a broadcast semi-join
+    when the ids are few enough) and de-duplicated with a map-side partial
+    step, so the anti-join sees one row per matched card.
     """
-    cards = silver.select(F.col("card_number").alias("watchlist_id")).where(F.col("watchlist_id").isNotNull()).distinct()
+    listed_cards = _only_listed_cards(silver.select("card_number"), silver_watchlist)
+    cards = listed_cards.select(F.col("card_number").alias("watchlist_id")).distinct()
     return (
         silver_watchlist.where(F.col("watchlist_id").isNotNull())
         .join(cards, "watchlist_id", "left_anti")

@@ -29,7 +29,7 @@ def _object(line):
     return obj if isinstance(obj, dict) else None
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
 def tables(request, data_root):
     import os
 
