@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions.parsing import effective_from_time, event_time
 
 LATE_AFTER = "5 minutes"
-PREFIX_BUCKET = "1 minute"
 
 
 def kafka_partition_progress(envelopes: DataFrame) -> DataFrame:
@@ -52,45 +51,78 @@ def duplicate_transaction_ids(silver: DataFrame) -> DataFrame:
     )
 
 
-def late_transactions(silver: DataFrame, delay: str = LATE_AFTER, bucket: str = PREFIX_BUCKET) -> DataFrame:
+def time_range_bounds(times: DataFrame, ranges: int) -> list[int]:
+    """``ranges - 1`` approximate quantiles (microseconds) of ``kafka_timestamp``:
+    bounds of ranges holding about equally many rows. One small aggregate."""
+    if ranges <= 1:
+        return []
+    probs = [i / ranges for i in range(1, ranges)]
+    row = times.select(F.percentile_approx(F.unix_micros("kafka_timestamp"), probs, 10_000).alias("b")).first()
+    return sorted(set(row.b or [])) if row is not None else []
+
+
+def late_transactions(
+    silver: DataFrame, delay: str = LATE_AFTER, ranges: int | None = None, times: DataFrame | None = None
+) -> DataFrame:
     """Rows whose event time is more than ``delay`` behind the newest event time already seen.
 
     "Already seen" means on any row with a strictly earlier broker time. The
-    running maximum is computed in two distributed steps instead of one
-    global ordered window:
-
-    1. rows are grouped into arrival buckets of ``bucket``; each bucket's max
-       event time is aggregated, and a running max over the (few, aggregated)
-       bucket rows gives the max of all earlier buckets;
-    2. within a bucket, a window partitioned by the bucket, ordered by broker
-       time in microseconds with a frame ending one microsecond before the
-       current row, gives the max of earlier rows of the same bucket.
+    running maximum over broker time is computed without one global ordered
+    pass and without grouping rows by a time bucket that a burst could fill:
+
+    1. one row per distinct broker time with its greatest event time (a
+       partial aggregate, so a time shared by many rows collapses map-side);
+    2. broker time is cut into ``ranges`` ranges at approximate quantiles
+       (taken from ``times``, e.g. the raw records' broker times, which need no
+       parsing; default ``silver``); within each range a window ordered by time
+       gives the greatest event time of the earlier times in the range;
+    3. the ranges' maxima (one row per range) give, by a running max, the
+       greatest event time of all earlier ranges;
+    4. rows join back to their broker time's result (adaptive execution splits
+       a broker time that holds very many rows).
     """
+    spark = silver.sparkSession
+    n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    bounds = time_range_bounds(silver if times is None else times, n)
+    micros = F.unix_micros("kafka_timestamp")
+    if bounds:
+        time_range = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= micros))
+    else:
+        time_range = F.lit(0)
     timed = silver.select(
         "kafka_partition",
         "kafka_offset",
         "transaction_id",
         "kafka_timestamp",
         event_time(F.col("transaction_timestamp")).alias("event_time"),
-    ).withColumn("arrival_bucket", F.window("kafka_timestamp", bucket).getField("start"))
-
-    per_bucket = timed.groupBy("arrival_bucket").agg(F.max("event_time").alias("bucket_max"))
-    earlier_buckets = per_bucket.select(
-        "arrival_bucket",
-        F.max("bucket_max")
-        .over(Window.orderBy("arrival_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_bucket"),
     )
-    in_bucket = Window.partitionBy("arrival_bucket").orderBy(F.unix_micros("kafka_timestamp")).rangeBetween(
-        Window.unboundedPreceding, -1
+    per_time = (
+        timed.groupBy("kafka_timestamp")
+        .agg(F.max("event_time").alias("at_time"))
+        .withColumn("time_range", time_range)
+    )
+    within = per_time.withColumn(
+        "before_in_range",
+        F.max("at_time").over(
+            Window.partitionBy("time_range").orderBy("kafka_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    earlier_ranges = (
+        per_time.groupBy("time_range")
+        .agg(F.max("at_time").alias("range_max"))
+        .select(
+            "time_range",
+            F.max("range_max")
+            .over(Window.orderBy("time_range").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("before_range"),
+        )
     )
-    seen = timed.withColumn("before_in_bucket", F.max("event_time").over(in_bucket)).join(
-        earlier_buckets, "arrival_bucket", "left"
+    newest_before = within.join(earlier_ranges, "time_range", "left").select(
+        "kafka_timestamp", F.greatest("before_range", "before_in_range").alias("max_event_time_before")
     )
-    newest = F.greatest("before_bucket", "before_in_bucket")
     return (
-        seen.where(F.col("event_time").isNotNull())
-        .withColumn("max_event_time_before", newest)
+        timed.where(F.col("event_time").isNotNull())
+        .join(newest_before, "kafka_timestamp", "inner")
         .where(F.col("event_time") < F.col("max_event_time_before") - F.expr(f"INTERVAL {delay}"))
         .select(
             "kafka_partition",

@@ -315,7 +315,9 @@ def kafka_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return IC.late_transactions(Layers(spark, tables_dir).silver_transactions)
+    L = Layers(spark, tables_dir)
+    broker_times = L.tables.read("card_envelopes").select(F.col("timestamp").alias("kafka_timestamp"))
+    return IC.late_transactions(L.silver_transactions, times=broker_times)
 
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
