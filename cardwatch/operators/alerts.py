@@ -109,6 +109,7 @@ def watchlist_matches(
     effective_only: bool = False,
     validity: str | None = None,
     watermark: str | None = DEFAULT_WATERMARK,
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """Transactions joined to watchlist rows on ``card_number = watchlist_id`` (exact text).
 
@@ -120,6 +121,13 @@ def watchlist_matches(
     a streaming join drop state older than the interval plus the watermarks.
 
     On streams both sides are watermarked by ``watermark`` on their event times.
+
+    ``salt_buckets > 1`` spreads each card over that many join partitions: a
+    transaction takes a bucket from a hash of its record position, and each
+    watchlist row is repeated once per bucket. A stream-stream join keeps its
+    state per join key with no adaptive re-planning, so without salt a card
+    carrying a large share of all transactions would hold all of them in one
+    state partition. The matches are the same.
     """
     tx = silver.withColumn("transaction_timestamp", event_time(F.col("transaction_timestamp")))
     wl = _watchlist_side(silver_watchlist)
@@ -129,7 +137,12 @@ def watchlist_matches(
         wl = wl.withWatermark("watchlist_effective_from", watermark)
     if not tx.isStreaming:
         tx = _only_listed_cards(tx, wl)
+    if salt_buckets > 1:
+        tx = tx.withColumn("_tx_salt", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salt_buckets)))
+        wl = wl.withColumn("_wl_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))))
     cond = tx["card_number"] == wl["watchlist_id"]
+    if salt_buckets > 1:
+        cond = cond & (tx["_tx_salt"] == wl["_wl_salt"])
     ts, eff = tx["transaction_timestamp"], wl["watchlist_effective_from"]
     if active_only:
         cond = cond & (wl["watchlist_status"] == "ACTIVE")
@@ -137,7 +150,8 @@ def watchlist_matches(
         cond = cond & (eff <= ts)
     if validity:
         cond = cond & (ts <= eff + F.expr(f"INTERVAL {validity}"))
-    return tx.join(wl, cond, "inner")
+    joined = tx.join(wl, cond, "inner")
+    return joined.drop("_tx_salt", "_wl_salt") if salt_buckets > 1 else joined
 
 
 def fraud_card_alerts(
@@ -149,13 +163,16 @@ def fraud_card_alerts(
     effective_only: bool = False,
     validity: str | None = None,
     watermark: str | None = DEFAULT_WATERMARK,
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """One alert per (transaction, watchlist row, cardholder row) triple.
 
     A watchlist hit whose customer is not in the cardholder snapshot raises no
     alert; repeats on any side multiply rows, so ``alert_id`` is not a key.
     """
-    matches = watchlist_matches(silver, silver_watchlist, active_only, effective_only, validity, watermark)
+    matches = watchlist_matches(
+        silver, silver_watchlist, active_only, effective_only, validity, watermark, salt_buckets
+    )
     return (
         join_small(matches, _contacts(cardholders), "customer_id")
         .select(

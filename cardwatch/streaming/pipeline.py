@@ -131,6 +131,7 @@ class StreamingPipeline:
         max_files_per_trigger: int | None = None,
         validity: str | None = None,
         now: Column | None = None,
+        join_salt_buckets: int = 8,
     ):
         self.spark = spark
         self.lake = Lakehouse(spark, root)
@@ -141,6 +142,7 @@ class StreamingPipeline:
         self.max_files = max_files_per_trigger
         self.validity = validity
         self.now = now
+        self.join_salt_buckets = join_salt_buckets
         self._schemas: dict[str, T.StructType] = {}
 
     # Schemas of the tables follow from the operators applied to empty input.
@@ -229,6 +231,7 @@ class StreamingPipeline:
                         self.now,
                         validity=self.validity,
                         watermark=self.watermark,
+                        salt_buckets=self.join_salt_buckets,
                     ),
                 ),
                 "transaction_count_by_minute": self._sink(

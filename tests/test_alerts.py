@@ -85,3 +85,15 @@ def test_fraud_match_rules(spark):
     assert bounded == []  # 9 days after the entry took effect
     bounded = fraud_card_alerts(tx, wl, customers(spark), validity="9 days 12 hours").collect()
     assert [r.alert_id for r in bounded] == ["FRAUD-T1-CARD1"]  # both interval ends are included
+
+
+def test_salted_join_gives_the_same_alerts(spark, small_tables):
+    from cardwatch.plans.layers import Layers
+
+    L = Layers(spark, small_tables)
+    plain = fraud_card_alerts(L.silver_transactions, L.silver_watchlist, L.cardholders).drop("alert_timestamp")
+    salted = fraud_card_alerts(
+        L.silver_transactions, L.silver_watchlist, L.cardholders, salt_buckets=8
+    ).drop("alert_timestamp")
+    assert plain.count() > 0
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
