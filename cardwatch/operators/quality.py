@@ -56,16 +56,18 @@ def failing_rows(df: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES) -> Da
     return df.withColumn("failed_rules", names).where(F.size("failed_rules") > 0)
 
 
-def expectation_metrics(df: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES) -> DataFrame:
-    """``(rule, action, passed, failed)``, one row per rule, in one aggregation pass.
+def expectation_metrics(
+    df: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES, group_by: Sequence[str] = ()
+) -> DataFrame:
+    """``(rule, action, passed, failed)``, one row per rule (per group), in one aggregation pass.
 
     Score on the rows before any is dropped. Each rule is a partial ``count_if``
-    combined map-side, so the shuffle carries one row per task.
+    combined map-side, so the shuffle carries one row per task (and group).
     """
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(r.passes()).alias(f"_passed_{i}") for i, r in enumerate(rules)
     ]
-    counts = df.agg(*aggs)
+    counts = df.groupBy(*group_by).agg(*aggs)
     per_rule = F.explode(
         F.array(
             *[
@@ -79,7 +81,7 @@ def expectation_metrics(df: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES
             ]
         )
     )
-    return counts.select(per_rule.alias("m")).select("m.*")
+    return counts.select(*group_by, per_rule.alias("m")).select(*group_by, "m.*")
 
 
 def observe_rules(df: DataFrame, name: str, rules: Sequence[Rule] = TRANSACTION_RULES) -> DataFrame:

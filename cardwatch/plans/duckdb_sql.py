@@ -418,19 +418,18 @@ SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType
 FROM card_envelopes WHERE topic = 'card.authorizations'"""
 
 EXPECTATION_METRICS_PER_BATCH = _LAYERS + """
-SELECT update_start, update_start + INTERVAL 15 MINUTE AS update_end, records,
-    p1 AS valid_transaction_id_passed, records - p1 AS valid_transaction_id_failed,
-    p2 AS valid_customer_id_passed, records - p2 AS valid_customer_id_failed,
-    p3 AS valid_card_number_passed, records - p3 AS valid_card_number_failed,
-    p4 AS valid_merchant_id_passed, records - p4 AS valid_merchant_id_failed,
-    p5 AS valid_amount_passed, records - p5 AS valid_amount_failed
+SELECT update_start, update_start + INTERVAL 15 MINUTE AS update_end, rule, action,
+    CAST(passed AS BIGINT) AS passed, CAST(n - passed AS BIGINT) AS failed
 FROM (
-    SELECT time_bucket(INTERVAL 15 MINUTE, kafka_timestamp) AS update_start, count(*) AS records,
+    SELECT time_bucket(INTERVAL 15 MINUTE, kafka_timestamp) AS update_start, count(*) AS n,
         count_if(transaction_id IS NOT NULL) AS p1, count_if(customer_id IS NOT NULL) AS p2,
         count_if(card_number IS NOT NULL) AS p3, count_if(merchant_id IS NOT NULL) AS p4,
         count_if(coalesce(amount > 0 OR isnan(amount), false)) AS p5
     FROM parsed GROUP BY 1
-)"""
+) t,
+LATERAL (VALUES ('valid_transaction_id', 'drop', p1), ('valid_customer_id', 'drop', p2),
+    ('valid_card_number', 'drop', p3), ('valid_merchant_id', 'drop', p4), ('valid_amount', 'warn', p5))
+    AS r(rule, action, passed)"""
 
 INCREMENTAL_REFRESH = _LAYERS + "," + _MINUTES + """
 SELECT table_name, CAST(rows_written AS BIGINT) AS rows_written FROM (

@@ -70,19 +70,15 @@ def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_
     """Rule counts per triggered update, for updates every ``trigger_every`` of broker time.
 
     A record is processed by the update whose interval holds its broker
-    (arrival) time; the counts per update are those a scheduled pipeline run
-    would report for the records it picked up.
+    (arrival) time; each update reports, per rule, the passed and failed counts
+    of the records it picked up, as ``expectation_metrics`` does for all records.
     """
     parsed = Layers(spark, tables_dir).parsed_transactions
     update = F.window("kafka_timestamp", trigger_every)
-    aggs = [F.count(F.lit(1)).alias("records")] + [
-        F.count_if(r.passes()).alias(f"{r.name}_passed") for r in Q.TRANSACTION_RULES
-    ]
-    per_update = parsed.groupBy(update.alias("u")).agg(*aggs)
-    cols = [F.col("u.start").alias("update_start"), F.col("u.end").alias("update_end"), "records"]
-    for r in Q.TRANSACTION_RULES:
-        cols += [F.col(f"{r.name}_passed"), (F.col("records") - F.col(f"{r.name}_passed")).alias(f"{r.name}_failed")]
-    return per_update.select(*cols)
+    per_update = Q.expectation_metrics(parsed.withColumn("u", update), group_by=["u"])
+    return per_update.select(
+        F.col("u.start").alias("update_start"), F.col("u.end").alias("update_end"), "rule", "action", "passed", "failed"
+    )
 
 
 def kafka_subscribe(spark: SparkSession, tables_dir: str, topic: str = "card.authorizations") -> DataFrame:
