@@ -160,15 +160,60 @@ class StreamingPipeline:
             }
         return self._schemas[name]
 
-    def _sink(self, name: str, df: DataFrame) -> StreamingQuery:
-        return (
+    def _sink(self, name: str, df: DataFrame, every: str | None = None) -> StreamingQuery:
+        writer = (
             df.writeStream.format("parquet")
             .outputMode("append")
             .option("path", self.lake.table_path(name))
             .option("checkpointLocation", self.lake.checkpoint_path(name))
-            .trigger(availableNow=True)
-            .start()
         )
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.queryName(f"cardwatch_{name}").start()
+
+    def queries(self) -> dict[str, Callable[[], DataFrame]]:
+        """Every table's streaming query, by table name (each reads the table before it)."""
+        customers = self.cardholders
+
+        def silver() -> DataFrame:
+            return self._read("silver_transactions")
+
+        return {
+            "bronze_transactions": lambda: bronze_transactions(self.envelopes(), self.now),
+            "bronze_watchlist": lambda: bronze_watchlist(self.watchlist_lines(), self.now),
+            "silver_transactions": lambda: silver_from_parsed(
+                observe_rules(parsed_transactions(self._read("bronze_transactions")), RULE_METRICS), self.now
+            ),
+            QUARANTINE: lambda: failing_rows(parsed_transactions(self._read("bronze_transactions"))).select(
+                "kafka_partition", "kafka_offset", "failed_rules", "value"
+            ),
+            "silver_watchlist": lambda: silver_watchlist(self._read("bronze_watchlist"), self.now),
+            "high_value_alerts": lambda: A.high_value_alerts(silver(), customers(), self.now),
+            "fraud_card_alerts": lambda: A.fraud_card_alerts(
+                silver(),
+                self._read("silver_watchlist"),
+                customers(),
+                self.now,
+                validity=self.validity,
+                watermark=self.watermark,
+                salt_buckets=self.join_salt_buckets,
+            ),
+            "transaction_count_by_minute": lambda: stream_window_counts(
+                with_event_time(silver()), size=MINUTE, delay=self.watermark
+            ),
+            "transaction_count_by_minute_sliding_window": lambda: stream_window_counts(
+                with_event_time(silver()), size=SLIDE_WINDOW, slide=SLIDE_STEP, delay=self.watermark
+            ),
+        }
+
+    def start(self, every: str = "1 minute") -> dict[str, StreamingQuery]:
+        """Run every layer continuously, each query triggered every ``every``.
+
+        Downstream queries need their upstream tables to exist, so a first
+        triggered update (:meth:`run_once`) should have run. The cardholder
+        snapshot is read when the queries start; restart them to pick up a new
+        snapshot. Stop the returned queries to end the pipeline.
+        """
+        return {name: self._sink(name, build(), every) for name, build in self.queries().items()}
 
     def _read(self, name: str) -> DataFrame:
         return self.lake.stream(name, self.schema(name), self.max_files)
@@ -192,63 +237,19 @@ class StreamingPipeline:
         """One triggered update of every layer, in order; returns the rows each table received."""
         report = RunReport()
         before = {name: self.lake.count(name) for name in TABLES}
-
-        self._await(
-            {
-                "bronze_transactions": self._sink("bronze_transactions", bronze_transactions(self.envelopes(), self.now)),
-                "bronze_watchlist": self._sink("bronze_watchlist", bronze_watchlist(self.watchlist_lines(), self.now)),
-            },
-            report,
-        )
-
-        parsed = observe_rules(parsed_transactions(self._read("bronze_transactions")), RULE_METRICS)
-        self._await(
-            {
-                "silver_transactions": self._sink("silver_transactions", silver_from_parsed(parsed, self.now)),
-                QUARANTINE: self._sink(
-                    QUARANTINE,
-                    failing_rows(parsed_transactions(self._read("bronze_transactions"))).select(
-                        "kafka_partition", "kafka_offset", "failed_rules", "value"
-                    ),
-                ),
-                "silver_watchlist": self._sink("silver_watchlist", silver_watchlist(self._read("bronze_watchlist"), self.now)),
-            },
-            report,
-        )
-
-        customers = self.cardholders()
-        silver = self._read("silver_transactions")
-        timed = with_event_time(silver)
-        self._await(
-            {
-                "high_value_alerts": self._sink("high_value_alerts", A.high_value_alerts(silver, customers, self.now)),
-                "fraud_card_alerts": self._sink(
-                    "fraud_card_alerts",
-                    A.fraud_card_alerts(
-                        self._read("silver_transactions"),
-                        self._read("silver_watchlist"),
-                        customers,
-                        self.now,
-                        validity=self.validity,
-                        watermark=self.watermark,
-                        salt_buckets=self.join_salt_buckets,
-                    ),
-                ),
-                "transaction_count_by_minute": self._sink(
-                    "transaction_count_by_minute", stream_window_counts(timed, size=MINUTE, delay=self.watermark)
-                ),
-                "transaction_count_by_minute_sliding_window": self._sink(
-                    "transaction_count_by_minute_sliding_window",
-                    stream_window_counts(
-                        with_event_time(self._read("silver_transactions")),
-                        size=SLIDE_WINDOW,
-                        slide=SLIDE_STEP,
-                        delay=self.watermark,
-                    ),
-                ),
-            },
-            report,
+        build = self.queries()
+        layers = (
+            ("bronze_transactions", "bronze_watchlist"),
+            ("silver_transactions", QUARANTINE, "silver_watchlist"),
+            (
+                "high_value_alerts",
+                "fraud_card_alerts",
+                "transaction_count_by_minute",
+                "transaction_count_by_minute_sliding_window",
+            ),
         )
+        for layer in layers:
+            self._await({name: self._sink(name, build[name]()) for name in layer}, report)
         after = {name: self.lake.count(name) for name in TABLES}
         report.rows_written = {name: after[name] - before[name] for name in TABLES}
         return report

@@ -220,3 +220,33 @@ def test_validity_interval_bounds_join_state(spark):
         got = {r.transaction_id for r in spark.read.parquet(os.path.join(root, f"out-{tag}")).collect()}
         assert {f"T{d}" for d in range(1, 11)} <= got
     assert state["1 day"] < state["none"]
+
+
+def test_continuous_pipeline_picks_up_new_input(spark, small_tables):
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    src = os.path.join(root, "envelopes")
+    tables = TableFolder(spark, small_tables)
+    env = tables.card_envelopes()
+    env.where("offset % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "part-1"))
+    pipeline = StreamingPipeline(
+        spark,
+        os.path.join(root, "lake"),
+        envelopes=lambda: spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(src),
+        watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
+        cardholders=tables.cardholders,
+    )
+    pipeline.run_once()
+    running = pipeline.start(every="1 second")
+    try:
+        env.where("offset % 2 = 1").coalesce(1).write.parquet(os.path.join(src, "part-2"))
+        for name in ("bronze_transactions", "bronze_watchlist", "silver_transactions", "silver_watchlist",
+                     "high_value_alerts", "fraud_card_alerts"):
+            running[name].processAllAvailable()
+    finally:
+        for query in running.values():
+            query.stop()
+    lake = pipeline.lake
+    assert lake.count("bronze_transactions") == env.count()
+    assert lake.count("silver_transactions") == jobs.silver_transactions(spark, small_tables).count()
+    assert lake.count("high_value_alerts") == jobs.high_value_alerts(spark, small_tables).count()
+    assert lake.count("fraud_card_alerts") == jobs.fraud_card_alerts(spark, small_tables).count()
