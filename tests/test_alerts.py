@@ -9,6 +9,7 @@ TS = "2026-03-10T12:00:00Z"
 
 
 def customers(spark):
+    # made-up cardholders for the test
     return cardholder_rows(
         spark,
         [

@@ -27,6 +27,7 @@ class RefusingTransport(Transport):
 
 
 def messages(spark):
+    # made-up messages and addresses for the test
     rows = [
         ("A1", "ok@example.com", "s", "<p>x</p>"),
         ("A2", "bad@example.com", "s", "<p>x</p>"),

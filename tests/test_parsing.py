@@ -37,6 +37,7 @@ def test_bronze_keeps_every_record_and_its_metadata(spark):
 
 
 def test_payload_field_rules(spark):
+    # made-up payloads for the test, some deliberately mistyped
     values = [
         "{" + IDS.format(n=1) + ',"amount":12.5,"is_international":true}',
         "{" + IDS.format(n=2) + ',"amount":"12.5","is_international":"true"}',
@@ -55,6 +56,7 @@ def test_payload_field_rules(spark):
 
 
 def test_malformed_payloads_are_dropped_and_counted(spark):
+    # made-up payloads for the test, deliberately corrupted
     values = [
         "{" + IDS.format(n=1) + ',"amount":5}',
         '{"transaction_id":"T2","customer_id":"C1"',  # truncated
