@@ -444,3 +444,19 @@ SELECT table_name, CAST(rows_written AS BIGINT) AS rows_written FROM (
     UNION ALL SELECT 8, 'transaction_count_by_minute_sliding_window',
         (SELECT count(*) FROM slides, cut WHERE window_start + INTERVAL 5 MINUTE <= cut.w)
 ) ORDER BY k"""
+
+_DECLARED_WATCHLIST_FIELDS = """'watchlist_id', 'watch_type', 'status', 'risk_level', 'action', 'reason_code',
+    'reason_description', 'reported_by', 'country', 'city', 'effective_from'"""
+
+BRONZE_WATCHLIST = _LAYERS + f"""
+SELECT r.watchlist_id, r.watch_type, r.status, r.risk_level, r.action, r.reason_code, r.reason_description,
+    r.reported_by, r.country, r.city, r.effective_from,
+    (SELECT CASE WHEN count(*) > 0 THEN CAST(json_group_object(k, json_extract(l.obj, '$."' || k || '"')) AS VARCHAR) END
+     FROM unnest(json_keys(l.obj)) AS t(k) WHERE k NOT IN ({_DECLARED_WATCHLIST_FIELDS})) AS _rescued_data,
+    r.source_file, now() AS ingestion_timestamp
+FROM wl_records r JOIN wl_lines l USING (source_file, line_number)"""
+
+WATCHLIST_RESCUED_FIELDS = _LAYERS + f"""
+SELECT source_file, line_number, k AS field_name, CAST(json_extract(obj, '$."' || k || '"') AS VARCHAR) AS field_value
+FROM wl_lines, unnest(json_keys(obj)) AS t(k)
+WHERE obj IS NOT NULL AND k NOT IN ({_DECLARED_WATCHLIST_FIELDS})"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -10,6 +11,8 @@ from collections import Counter
 import duckdb
 
 # Processing-time columns differ between any two runs; they are not compared.
+# Columns holding JSON text are compared as JSON values, not as text.
+JSON_COLUMNS = {"_rescued_data", "field_value"}
 PROCESSING_TIME = {"ingestion_timestamp", "bronze_ingestion_timestamp", "silver_ingestion_timestamp", "alert_timestamp"}
 TABLES = ["card_envelopes", "cardholders", "watchlist_lines", "delivery_log", "suppressed_recipients"]
 
@@ -53,8 +56,16 @@ def compare(df, tables_dir: str, query: str) -> tuple[bool, str]:
     if [c.lower() for c in spark_cols] != [c.lower() for c in sql_cols]:
         return False, f"columns differ: {spark_cols} vs {sql_cols}"
     keep = [i for i, c in enumerate(spark_cols) if c not in PROCESSING_TIME]
-    a = Counter(tuple(_norm(r[i]) for i in keep) for r in spark_rows)
-    b = Counter(tuple(_norm(r[i]) for i in keep) for r in sql_rows)
+    as_json = {i for i, c in enumerate(spark_cols) if c in JSON_COLUMNS}
+
+    def value(row, i):
+        v = row[i]
+        if i in as_json and v is not None:
+            return json.dumps(json.loads(v), sort_keys=True)
+        return _norm(v)
+
+    a = Counter(tuple(value(r, i) for i in keep) for r in spark_rows)
+    b = Counter(tuple(value(r, i) for i in keep) for r in sql_rows)
     if a == b:
         return True, f"{len(spark_rows)} rows match"
     only_spark = list((a - b).elements())[:3]

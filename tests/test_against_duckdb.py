@@ -7,6 +7,8 @@ from cardwatch.plans import duckdb_sql as sql
 from oracle import compare
 
 PAIRS = {
+    "bronze_watchlist": (jobs.bronze_watchlist, sql.BRONZE_WATCHLIST),
+    "watchlist_rescued_fields": (jobs.watchlist_rescued_fields, sql.WATCHLIST_RESCUED_FIELDS),
     "kafka_subscribe": (jobs.kafka_subscribe, sql.KAFKA_SUBSCRIBE),
     "incremental_refresh": (jobs.incremental_refresh, sql.INCREMENTAL_REFRESH),
     "expectation_metrics_per_batch": (jobs.expectation_metrics_per_batch, sql.EXPECTATION_METRICS_PER_BATCH),
