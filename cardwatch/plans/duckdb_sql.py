@@ -460,3 +460,20 @@ WATCHLIST_RESCUED_FIELDS = _LAYERS + f"""
 SELECT source_file, line_number, k AS field_name, CAST(json_extract(obj, '$."' || k || '"') AS VARCHAR) AS field_value
 FROM wl_lines, unnest(json_keys(obj)) AS t(k)
 WHERE obj IS NOT NULL AND k NOT IN ({_DECLARED_WATCHLIST_FIELDS})"""
+
+NOTIFICATION_DELIVERY = _LAYERS + """
+, messages AS (
+    SELECT alert_id, max(customer_email) AS recipient
+    FROM (SELECT alert_id, customer_email FROM hv UNION ALL SELECT alert_id, customer_email FROM fraud)
+    GROUP BY alert_id
+),
+listed AS (
+    SELECT lower(trim(email)) AS address, min(reason) AS reason FROM suppressed_recipients
+    WHERE email IS NOT NULL GROUP BY 1
+)
+SELECT m.alert_id, m.recipient,
+    NOT (m.recipient IS NULL OR trim(m.recipient) = '' OR l.reason IS NOT NULL) AS sent,
+    CASE WHEN m.recipient IS NULL OR trim(m.recipient) = '' THEN 'refused: no recipient address'
+         WHEN l.reason IS NOT NULL THEN 'refused: recipient is suppressed (' || l.reason || ')' END AS error
+FROM messages m LEFT JOIN listed l ON l.address = lower(trim(m.recipient))
+WHERE m.alert_id NOT IN (SELECT alert_id FROM delivery_log WHERE sent)"""
