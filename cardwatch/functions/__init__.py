@@ -1,5 +1,6 @@
 """Column expressions shared by the operators. All run inside the JVM."""
 
+from cardwatch.functions.clock import processing_time
 from cardwatch.functions.parsing import (
     decode_utf8,
     effective_from_time,
@@ -11,6 +12,7 @@ from cardwatch.functions.render import html_escape, mask_card, money, or_fallbac
 from cardwatch.functions.json_members import json_object_members, rescued_members
 
 __all__ = [
+    "processing_time",
     "decode_utf8",
     "effective_from_time",
     "event_time",

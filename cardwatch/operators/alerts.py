@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.identity import customer_name, fraud_alert_id, high_value_alert_id
 from cardwatch.functions.parsing import event_time
-from cardwatch.operators.bronze import _clock
+from cardwatch.functions.clock import processing_time
 from cardwatch.operators.cardholders import known_customer_ids
 from cardwatch.operators.joins import broadcast_if_small, join_small
 from cardwatch.schemas import (
@@ -49,7 +49,7 @@ def high_value_alerts(silver: DataFrame, cardholders: DataFrame, now: Column | N
         .select(
             high_value_alert_id(F.col("transaction_id")).alias("alert_id"),
             F.lit(HIGH_VALUE_ALERT_TYPE).alias("alert_type"),
-            _clock(now).alias("alert_timestamp"),
+            processing_time(now).alias("alert_timestamp"),
             "transaction_id",
             "customer_id",
             "customer_email",
@@ -178,7 +178,7 @@ def fraud_card_alerts(
         .select(
             fraud_alert_id(F.col("transaction_id"), F.col("watchlist_id")).alias("alert_id"),
             F.lit(FRAUD_ALERT_TYPE).alias("alert_type"),
-            _clock(now).alias("alert_timestamp"),
+            processing_time(now).alias("alert_timestamp"),
             "transaction_id",
             "customer_id",
             "customer_email",

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.clock import processing_time
 from cardwatch.functions.json_members import json_object_members, rescued_members
 from cardwatch.functions.parsing import decode_utf8
 from cardwatch.schemas import BRONZE_TRANSACTION_COLUMNS, BRONZE_WATCHLIST_COLUMNS, WATCHLIST_FIELDS, WATCHLIST_SCHEMA
 
 
-def _clock(now: Column | None) -> Column:
-    return F.current_timestamp() if now is None else now
-
-
 def bronze_transactions(envelopes: DataFrame, now: Column | None = None) -> DataFrame:
     """One row per Kafka record: key and value decoded as UTF-8 text, metadata copied.
 
@@ -28,7 +25,7 @@ def bronze_transactions(envelopes: DataFrame, now: Column | None = None) -> Data
         "offset",
         "timestamp",
         "timestampType",
-        _clock(now).alias("ingestion_timestamp"),
+        processing_time(now).alias("ingestion_timestamp"),
     ).select(*BRONZE_TRANSACTION_COLUMNS)
 
 
@@ -58,6 +55,6 @@ def bronze_watchlist(lines: DataFrame, now: Column | None = None) -> DataFrame:
     """Bronze watchlist rows from ``(source_file, line)`` rows of the landing files."""
     return (
         watchlist_records(lines.select("source_file", "line"))
-        .withColumn("ingestion_timestamp", _clock(now))
+        .withColumn("ingestion_timestamp", processing_time(now))
         .select(*BRONZE_WATCHLIST_COLUMNS)
     )

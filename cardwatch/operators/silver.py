@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import effective_from_time, event_time, parse_payload, payload_amount
-from cardwatch.operators.bronze import _clock
+from cardwatch.functions.clock import processing_time
 from cardwatch.operators.quality import TRANSACTION_RULES, Rule, expect_or_drop
 from cardwatch.schemas import PAYLOAD_FIELDS, SILVER_TRANSACTION_COLUMNS, SILVER_WATCHLIST_COLUMNS, WATCHLIST_FIELDS
 
@@ -49,7 +49,7 @@ def silver_from_parsed(
     """Silver rows from parsed transactions: drop rules applied, warn rules only counted."""
     return (
         expect_or_drop(parsed, rules)
-        .withColumn("silver_ingestion_timestamp", _clock(now))
+        .withColumn("silver_ingestion_timestamp", processing_time(now))
         .select(*SILVER_TRANSACTION_COLUMNS)
     )
 
@@ -88,7 +88,7 @@ def silver_watchlist(bronze: DataFrame, now: Column | None = None) -> DataFrame:
     """
     return (
         normalise_watchlist(bronze.select(*WATCHLIST_FIELDS, "source_file"))
-        .withColumn("silver_ingestion_timestamp", _clock(now))
+        .withColumn("silver_ingestion_timestamp", processing_time(now))
         .select(*SILVER_WATCHLIST_COLUMNS)
     )
 
