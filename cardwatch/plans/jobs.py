@@ -210,127 +210,155 @@ def transactions_per_minute(spark: SparkSession, tables_dir: str, as_of: str = D
 # Monitoring ------------------------------------------------------------------
 
 def volume_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline counters: transactions, total and mean amount, distinct customers."""
     return M.volume_counters(Layers(spark, tables_dir).silver_transactions)
 
 
 def volume_counters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline counters with a sketch-based distinct-customer count (within a few percent)."""
     return M.volume_counters(Layers(spark, tables_dir).silver_transactions, approx=True)
 
 
 def active_alert_counters(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Fraud and high-value alerts for transactions in the 24 hours up to ``as_of``."""
     L = Layers(spark, tables_dir)
     return M.active_alert_counters(L.fraud_card_alerts, L.high_value_alerts, as_of)
 
 
 def alert_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts per watchlist risk level."""
     return M.alert_severity(Layers(spark, tables_dir).fraud_card_alerts)
 
 
 def alert_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and their share per alert type, across both alert outputs."""
     L = Layers(spark, tables_dir)
     return M.alert_distribution(L.high_value_alerts, L.fraud_card_alerts)
 
 
 def merchant_category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and amount per merchant category."""
     return M.merchant_category_volume(Layers(spark, tables_dir).silver_transactions)
 
 
 def payment_channel_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, amount and share of transactions per payment channel."""
     return M.payment_channel_breakdown(Layers(spark, tables_dir).silver_transactions)
 
 
 def international_vs_domestic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and amount for international, domestic and unknown transactions."""
     return M.international_vs_domestic(Layers(spark, tables_dir).silver_transactions)
 
 
 def amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of amounts over fixed edges, with negative and missing buckets."""
     return M.amount_distribution(Layers(spark, tables_dir).silver_transactions)
 
 
 def top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten merchants with the largest amount (ties by merchant id)."""
     return M.top_merchants(Layers(spark, tables_dir).silver_transactions)
 
 
 def fraud_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts, amount and distinct cards per transaction country and city."""
     return M.fraud_hotspots(Layers(spark, tables_dir).fraud_card_alerts)
 
 
 def top_watchlist_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten watchlist ids with the most fraud alerts (ties by id)."""
     return M.top_watchlist_matches(Layers(spark, tables_dir).fraud_card_alerts)
 
 
 def device_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts and distinct cards per device, exposing devices shared across cards."""
     return M.device_alerts(Layers(spark, tables_dir).fraud_card_alerts)
 
 
 def device_alerts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts per device with a sketch-based distinct-card count."""
     return M.device_alerts(Layers(spark, tables_dir).fraud_card_alerts, approx=True)
 
 
 def fraud_alerts_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts and distinct alert ids per event-time hour."""
     return M.fraud_alerts_over_time(Layers(spark, tables_dir).fraud_card_alerts)
 
 
 def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current cardholders per 10-point risk band."""
     return M.risk_score_distribution(Layers(spark, tables_dir).cardholders)
 
 
 def high_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current cardholders scoring 80 or more, with their alert counts of each type."""
     L = Layers(spark, tables_dir)
     return M.high_risk_customers(L.cardholders, L.fraud_card_alerts, L.high_value_alerts)
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, mean risk, transactions and amount per customer segment."""
     L = Layers(spark, tables_dir)
     return M.customer_segments(L.cardholders, L.silver_transactions)
 
 
 def customer_transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: transactions, amount, first and last event time, alerts of each type."""
     L = Layers(spark, tables_dir)
     return M.customer_transaction_summary(L.silver_transactions, L.high_value_alerts, L.fraud_card_alerts)
 
 
 def merchant_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant: transactions, alerts of each type and the alert rate."""
     L = Layers(spark, tables_dir)
     return M.merchant_alert_rates(L.silver_transactions, L.over_limit, L.fraud_card_alerts)
 
 
 def unknown_customer_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose customer id is not in the cardholder snapshot, per id."""
     L = Layers(spark, tables_dir)
     return M.unknown_customer_transactions(L.silver_transactions, L.cardholders)
 
 
 def duplicate_cardholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids with several snapshot rows, their versions and limit conflicts."""
     return CH.duplicate_cardholders(Layers(spark, tables_dir).cardholders)
 
 
 # Ingestion checks ------------------------------------------------------------
 
 def kafka_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range and gaps, time range, keyless records."""
     return IC.kafka_partition_progress(Layers(spark, tables_dir).envelopes)
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions more than five minutes behind the newest event time already seen."""
     L = Layers(spark, tables_dir)
     broker_times = L.tables.read("card_envelopes").select(F.col("timestamp").alias("kafka_timestamp"))
     return IC.late_transactions(L.silver_transactions, times=broker_times)
 
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids reaching silver more than once, and how the copies differ."""
     return IC.duplicate_transaction_ids(Layers(spark, tables_dir).silver_transactions)
 
 
 # Notifications ---------------------------------------------------------------
 
 def fraud_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rendered e-mail per fraud alert id."""
     return N.fraud_notifications(Layers(spark, tables_dir).fraud_card_alerts)
 
 
 def high_value_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rendered e-mail per high-value alert id."""
     return N.high_value_notifications(Layers(spark, tables_dir).high_value_alerts)
 
 
 def all_messages(L: Layers) -> DataFrame:
+    """Rendered messages of both alert types."""
     return N.fraud_notifications(L.fraud_card_alerts).unionByName(N.high_value_notifications(L.high_value_alerts))
 
 
@@ -344,14 +372,17 @@ def notification_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery batch: alerts attempted, attempts, sent and failed."""
     return D.delivery_summary(Layers(spark, tables_dir).delivery_log)
 
 
 def pending_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert ids still awaiting a successful delivery, with failed attempts so far."""
     L = Layers(spark, tables_dir)
     return D.pending_notifications(L.alert_feed(), L.delivery_log)
 
 
 def alert_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One delivery status row per alert id from the attempt log."""
     return D.alert_delivery_status(Layers(spark, tables_dir).delivery_log)
 
