@@ -88,3 +88,21 @@ def observe_rules(df: DataFrame, name: str, rules: Sequence[Rule] = TRANSACTION_
     """Attach per-rule pass counts as observed metrics (reported per micro-batch on streams)."""
     metrics = [F.count(F.lit(1)).alias("rows")] + [F.count_if(r.passes()).alias(r.name) for r in rules]
     return df.observe(name, *metrics)
+
+
+def rejection_rates(parsed: DataFrame, grain: str = "1 hour", rules: Sequence[Rule] = TRANSACTION_RULES) -> DataFrame:
+    """Per topic partition and broker-time ``grain``: records, records dropped by the
+    drop rules, and the dropped share; a producer sending bad records stands out."""
+    dropped = ~passes_all(drop_rules(rules))
+    bucket = F.window("kafka_timestamp", grain)
+    return (
+        parsed.groupBy("kafka_partition", bucket.alias("w"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(dropped).alias("rejected"))
+        .select(
+            "kafka_partition",
+            F.col("w.start").alias("hour"),
+            "records",
+            "rejected",
+            (F.col("rejected") / F.col("records")).alias("rejected_share"),
+        )
+    )

@@ -477,3 +477,10 @@ SELECT m.alert_id, m.recipient,
          WHEN l.reason IS NOT NULL THEN 'refused: recipient is suppressed (' || l.reason || ')' END AS error
 FROM messages m LEFT JOIN listed l ON l.address = lower(trim(m.recipient))
 WHERE m.alert_id NOT IN (SELECT alert_id FROM delivery_log WHERE sent)"""
+
+REJECTED_TRANSACTION_RATES = _LAYERS + """
+SELECT kafka_partition, time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS hour, count(*) AS records,
+    count_if(transaction_id IS NULL OR customer_id IS NULL OR card_number IS NULL OR merchant_id IS NULL) AS rejected,
+    count_if(transaction_id IS NULL OR customer_id IS NULL OR card_number IS NULL OR merchant_id IS NULL)
+        / count(*) AS rejected_share
+FROM parsed GROUP BY 1, 2"""

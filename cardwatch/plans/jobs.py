@@ -66,6 +66,11 @@ def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.select("kafka_partition", "kafka_offset", "failed_rules", "value")
 
 
+def rejected_transaction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, rejected records and rejected share per topic partition and broker hour."""
+    return Q.rejection_rates(Layers(spark, tables_dir).parsed_transactions)
+
+
 def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_every: str = "15 minutes") -> DataFrame:
     """Rule counts per triggered update, for updates every ``trigger_every`` of broker time.
 

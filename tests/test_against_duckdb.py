@@ -7,6 +7,7 @@ from cardwatch.plans import duckdb_sql as sql
 from oracle import compare
 
 PAIRS = {
+    "rejected_transaction_rates": (jobs.rejected_transaction_rates, sql.REJECTED_TRANSACTION_RATES),
     "notification_delivery": (jobs.notification_delivery, sql.NOTIFICATION_DELIVERY),
     "bronze_watchlist": (jobs.bronze_watchlist, sql.BRONZE_WATCHLIST),
     "watchlist_rescued_fields": (jobs.watchlist_rescued_fields, sql.WATCHLIST_RESCUED_FIELDS),
