@@ -1,8 +1,10 @@
 """Command line: run a report or one triggered update of the pipeline.
 
-    spark-submit -m cardwatch list
-    spark-submit -m cardwatch report top_merchants --tables /data/raw --out /data/reports/top_merchants
-    spark-submit -m cardwatch refresh --tables /data/raw --root /data/cardwatch
+    python -m cardwatch list
+    python -m cardwatch report top_merchants --tables /data/raw --out /data/reports/top_merchants
+    python -m cardwatch refresh --tables /data/raw --root /data/cardwatch
+
+(or ``spark-submit cardwatch/__main__.py ...`` with the package on ``--py-files``).
 
 ``report`` writes the result as Parquet (or prints it without ``--out``).
 ``refresh`` reads the raw tables as file streams (or the Kafka topic with
