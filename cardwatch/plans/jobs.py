@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import alerts as A
 from cardwatch.operators import cardholders as CH
 from cardwatch.operators import delivery as D
-from cardwatch.operators import ingest_checks as IC
+from cardwatch.operators import ingestion as IC
 from cardwatch.operators import monitoring as M
 from cardwatch.operators import notify as N
 from cardwatch.operators import quality as Q

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from cardwatch.operators.ingest_checks import late_transactions
+from cardwatch.operators.ingestion import late_transactions
 from helpers import silver_rows
 
 BASE = dt.datetime(2026, 3, 2, 10, 0)
