@@ -326,6 +326,6 @@ __all__ = [
     "notification_delivery",
     "pending_notifications",
     "send_messages",
+    "status_from_state",
     "undelivered",
-    "_status",
 ]

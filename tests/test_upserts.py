@@ -77,3 +77,22 @@ def test_delivery_status_merges_new_attempts(spark):
     assert _rows(delivery_status_table(spark, out)) == _rows(alert_delivery_status(everything))
     a1 = next(r for r in delivery_status_table(spark, out).collect() if r.alert_id == "A1")
     assert a1.attempts == 2 and a1.delivered and a1.last_error is None
+
+
+def test_batch_merges_equal_full_recomputation(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    from cardwatch.operators.delivery import delivery_state, merge_delivery_state, status_from_state
+    from cardwatch.operators.watchlist import merge_watchlist_state, watchlist_state
+    from cardwatch.plans.layers import Layers
+
+    L = Layers(spark, small_tables)
+    entries = L.watchlist_entries
+    first, second = entries.where(F.col("line_number") % 2 == 0), entries.where(F.col("line_number") % 2 == 1)
+    merged = merge_watchlist_state(watchlist_state(first), watchlist_state(second)).drop("winner")
+    assert _rows(merged) == _rows(watchlist_state(entries).drop("winner"))
+
+    log = L.delivery_log
+    old, new = log.where(F.col("batch_id") % 2 == 0), log.where(F.col("batch_id") % 2 == 1)
+    merged = status_from_state(merge_delivery_state(delivery_state(old), new))
+    assert _rows(merged) == _rows(alert_delivery_status(log))
