@@ -15,12 +15,14 @@ MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``None``.
 
-    The row count is measured with a Spark job (over the small side only), so
-    the broadcast rests on a proven size, not on an estimate.
+    The row count is measured with a Spark job over the small side only, so the
+    broadcast rests on a proven size, not on an estimate. The count stops after
+    ``max_rows + 1`` rows, so checking a side far above the bound costs no more
+    than the bound.
     """
     if df.isStreaming:
         return None
-    return F.broadcast(df) if df.count() <= max_rows else None
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else None
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

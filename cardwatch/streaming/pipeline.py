@@ -11,6 +11,7 @@ together.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -144,6 +145,8 @@ class StreamingPipeline:
         self.now = now
         self.join_salt_buckets = join_salt_buckets
         self._schemas: dict[str, T.StructType] = {}
+        # query names must be unique among a session's active queries
+        self._tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:8]
 
     # Schemas of the tables follow from the operators applied to empty input.
     def schema(self, name: str) -> T.StructType:
@@ -168,7 +171,7 @@ class StreamingPipeline:
             .option("checkpointLocation", self.lake.checkpoint_path(name))
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.queryName(f"cardwatch_{name}").start()
+        return writer.queryName(f"cardwatch_{name}_{self._tag}").start()
 
     def queries(self) -> dict[str, Callable[[], DataFrame]]:
         """Every table's streaming query, by table name (each reads the table before it)."""
