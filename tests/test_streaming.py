@@ -250,3 +250,41 @@ def test_continuous_pipeline_picks_up_new_input(spark, small_tables):
     assert lake.count("silver_transactions") == jobs.silver_transactions(spark, small_tables).count()
     assert lake.count("high_value_alerts") == jobs.high_value_alerts(spark, small_tables).count()
     assert lake.count("fraud_card_alerts") == jobs.fraud_card_alerts(spark, small_tables).count()
+
+
+def test_stopped_run_resumes_without_loss_or_duplicates(spark, small_tables):
+    import time
+
+    from cardwatch.operators.bronze import bronze_transactions
+
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    src = os.path.join(root, "envelopes")
+    env = TableFolder(spark, small_tables).card_envelopes()
+    for n in range(4):
+        add_file(spark, src, env.where(f"offset % 4 = {n}").collect(), ENVELOPE_SCHEMA, n)
+    out, ckpt = os.path.join(root, "bronze"), os.path.join(root, "ckpt")
+
+    def stream():
+        return bronze_transactions(
+            spark.readStream.schema(ENVELOPE_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", 1)
+            .parquet(src)
+        )
+
+    query = (
+        stream().writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+        .trigger(processingTime="1 second").start()
+    )
+    try:
+        while not query.recentProgress or query.lastProgress["numInputRows"] == 0:
+            time.sleep(0.2)
+    finally:
+        query.stop()  # stopped after its first micro-batch, midway through the input
+    partial = spark.read.parquet(out).count()
+    assert 0 < partial < env.count()
+
+    run_available(stream(), out, ckpt)
+    done = spark.read.parquet(out)
+    assert done.count() == env.count()
+    assert done.select("partition", "offset").distinct().count() == env.count()
