@@ -17,6 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +46,7 @@ TABLES = (
     "transaction_count_by_minute_sliding_window",
 )
 QUARANTINE = "rejected_transactions"
+WRITTEN = "rows_written_"  # prefix of the observed per-table output counts
 RULE_METRICS = "silver_transaction_rules"
 
 
@@ -164,8 +166,9 @@ class StreamingPipeline:
         return self._schemas[name]
 
     def _sink(self, name: str, df: DataFrame, every: str | None = None) -> StreamingQuery:
+        counted = df.observe(f"{WRITTEN}{name}", F.count(F.lit(1)).alias("rows"))
         writer = (
-            df.writeStream.format("parquet")
+            counted.writeStream.format("parquet")
             .outputMode("append")
             .option("path", self.lake.table_path(name))
             .option("checkpointLocation", self.lake.checkpoint_path(name))
@@ -232,14 +235,15 @@ class StreamingPipeline:
                 for metric_name, row in (progress.observedMetrics or {}).items():
                     if metric_name == RULE_METRICS:
                         report.rule_metrics.append({"batch_id": progress.batchId, **row.asDict()})
+                    elif metric_name == f"{WRITTEN}{name}":
+                        report.rows_written[name] = report.rows_written.get(name, 0) + int(row["rows"])
             if dropped or state:
                 report.late_rows_dropped[name] = dropped
                 report.state_rows[name] = state
 
     def run_once(self) -> RunReport:
         """One triggered update of every layer, in order; returns the rows each table received."""
-        report = RunReport()
-        before = {name: self.lake.count(name) for name in TABLES}
+        report = RunReport(rows_written={name: 0 for name in TABLES})
         build = self.queries()
         layers = (
             ("bronze_transactions", "bronze_watchlist"),
@@ -253,6 +257,4 @@ class StreamingPipeline:
         )
         for layer in layers:
             self._await({name: self._sink(name, build[name]()) for name in layer}, report)
-        after = {name: self.lake.count(name) for name in TABLES}
-        report.rows_written = {name: after[name] - before[name] for name in TABLES}
         return report

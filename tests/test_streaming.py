@@ -109,10 +109,12 @@ def test_pipeline_run_matches_batch_and_rerun_adds_nothing(spark, small_tables):
         "transaction_count_by_minute": jobs.tumbling_count(spark, small_tables).count(),
         "transaction_count_by_minute_sliding_window": jobs.sliding_count(spark, small_tables).count(),
     }
+    expected["rejected_transactions"] = jobs.rejected_transactions(spark, small_tables).count()
     assert first.rows_written == expected
     assert sum(m["rows"] for m in first.rule_metrics) == expected["bronze_transactions"]
     second = pipeline.run_once()
-    assert second.rows_written == {name: 0 for name in TABLES}
+    assert all(second.rows_written[name] == 0 for name in TABLES)
+    assert second.rows_written["rejected_transactions"] == 0
 
 
 def test_kafka_options_from_settings():
