@@ -243,7 +243,7 @@ class StreamingPipeline:
 
     def run_once(self) -> RunReport:
         """One triggered update of every layer, in order; returns the rows each table received."""
-        report = RunReport(rows_written={name: 0 for name in TABLES})
+        report = RunReport(rows_written={name: 0 for name in (*TABLES, QUARANTINE)})
         build = self.queries()
         layers = (
             ("bronze_transactions", "bronze_watchlist"),
