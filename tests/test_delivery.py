@@ -119,3 +119,48 @@ def test_delivery_stream_sends_once_and_replay_sends_nothing(spark, small_tables
     handler(spark.read.parquet(alerts_dir), run.batches[0] + 1)
     failed = {r.alert_id for r in log.where("NOT sent").collect()}
     assert read_log(spark, log_path).count() == len(ids) + len(failed)
+
+
+def test_smtp_transport_builds_messages_without_a_server(monkeypatch):
+    import smtplib
+
+    from cardwatch.operators import delivery as D
+
+    sent = []
+
+    class FakeSMTP:
+        """Made-up stand-in for an SMTP connection; no network is used."""
+
+        def __init__(self, host, port, timeout):
+            self.host, self.port = host, port
+
+        def starttls(self, context=None):
+            sent.append("starttls")
+
+        def login(self, user, password):
+            sent.append(("login", user))
+
+        def send_message(self, mail):
+            if mail["To"] == "bounce@example.com":
+                raise smtplib.SMTPRecipientsRefused({"bounce@example.com": (550, b"no such user")})
+            sent.append(mail)
+
+        def quit(self):
+            sent.append("quit")
+
+    monkeypatch.setattr(D.smtplib, "SMTP", FakeSMTP)
+    # made-up credentials and addresses for the test
+    transport = D.SmtpTransport("mail.example.com", 587, "alerts@example.com", "user", "secret")
+    transport.open()
+    message = {"alert_id": "ALERT-T1", "recipient": " ann@example.com ", "subject": "s", "body_html": "<p>x</p>"}
+    transport.send(message)
+    try:
+        transport.send({**message, "recipient": "bounce@example.com"})
+        raise AssertionError("a refused recipient must raise")
+    except D.TransportError as exc:
+        assert str(exc)
+    transport.close()
+    mails = [m for m in sent if not isinstance(m, (str, tuple))]
+    assert len(mails) == 1 and mails[0]["To"] == "ann@example.com"
+    assert mails[0]["Message-ID"] == D.message_id("ALERT-T1", "example.com")
+    assert sent[0] == "starttls" and sent[1] == ("login", "user") and sent[-1] == "quit"
