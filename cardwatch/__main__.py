@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--tables", required=True, help="folder of raw tables")
     rep.add_argument("--out", help="write the result as Parquet here (default: print it)")
+    rep.add_argument("--pipeline-root", help="read silver and gold from the pipeline's stored tables here")
     ref = sub.add_parser("refresh", help="one triggered update of every layer")
     ref.add_argument("--tables", required=True, help="folder of raw tables (cardholders; replay sources)")
     ref.add_argument("--root", required=True, help="shared folder for the pipeline's tables and checkpoints")
@@ -52,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"cardwatch-{args.command}")
     if args.command == "report":
+        if args.pipeline_root:
+            spark.conf.set(jobs.PIPELINE_ROOT_CONF, args.pipeline_root)
         result = getattr(jobs, args.name)(spark, args.tables)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)

@@ -20,13 +20,25 @@ from cardwatch.operators import notify as N
 from cardwatch.operators import quality as Q
 from cardwatch.operators import watchlist as WL
 from cardwatch.operators import windows as W
-from cardwatch.plans.layers import Layers
+from cardwatch.plans.layers import Layers, MaterializedLayers
 from cardwatch.schemas import ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
 from cardwatch.session import work_root
 from cardwatch.sources.kafka import replay_topic
 from cardwatch.sources.tables import TableFolder
 from cardwatch.streaming.pipeline import StreamingPipeline
 
+# Session setting naming a pipeline root: when set, reports read the silver and
+# gold tables the streaming pipeline stored there instead of re-deriving them.
+PIPELINE_ROOT_CONF = "cardwatch.pipeline.root"
+
+
+def layers(spark: SparkSession, tables_dir: str) -> Layers:
+    """The layers a report reads: stored pipeline tables when the session names a
+    pipeline root (``cardwatch.pipeline.root``), else derived from the raw tables."""
+    root = spark.conf.get(PIPELINE_ROOT_CONF, None)
+    return MaterializedLayers(spark, tables_dir, root) if root else Layers(spark, tables_dir)
+
+
 # The instant the "last 24 hours" and "last hour" monitoring widgets look back from.
 DEFAULT_AS_OF = "2026-03-20T00:00:00Z"
 # Validity of a watchlist entry after it takes effect, for the time-bounded match.
@@ -37,38 +49,38 @@ DEFAULT_VALIDITY = "7 days"
 
 def bronze_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Kafka record of the card topic as text with its metadata."""
-    return Layers(spark, tables_dir).bronze_transactions
+    return layers(spark, tables_dir).bronze_transactions
 
 
 def bronze_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank watchlist line: eleven text fields, rescued extras, source file."""
-    return Layers(spark, tables_dir).bronze_watchlist
+    return layers(spark, tables_dir).bronze_watchlist
 
 
 def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed transactions with all four ids present, with Kafka lineage."""
-    return Layers(spark, tables_dir).silver_transactions
+    return layers(spark, tables_dir).silver_transactions
 
 
 def silver_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised watchlist rows."""
-    return Layers(spark, tables_dir).silver_watchlist
+    return layers(spark, tables_dir).silver_watchlist
 
 
 def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passed and failed counts per data-quality rule, scored before dropping."""
-    return Q.expectation_metrics(Layers(spark, tables_dir).parsed_transactions)
+    return Q.expectation_metrics(layers(spark, tables_dir).parsed_transactions)
 
 
 def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the silver layer drops, with the drop rules each one failed."""
-    rejected = Q.failing_rows(Layers(spark, tables_dir).parsed_transactions)
+    rejected = Q.failing_rows(layers(spark, tables_dir).parsed_transactions)
     return rejected.select("kafka_partition", "kafka_offset", "failed_rules", "value")
 
 
 def rejected_transaction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, rejected records and rejected share per topic partition and broker hour."""
-    return Q.rejection_rates(Layers(spark, tables_dir).parsed_transactions)
+    return Q.rejection_rates(layers(spark, tables_dir).parsed_transactions)
 
 
 def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_every: str = "15 minutes") -> DataFrame:
@@ -78,7 +90,7 @@ def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_
     (arrival) time; each update reports, per rule, the passed and failed counts
     of the records it picked up, as ``expectation_metrics`` does for all records.
     """
-    parsed = Layers(spark, tables_dir).parsed_transactions
+    parsed = layers(spark, tables_dir).parsed_transactions
     update = F.window("kafka_timestamp", trigger_every)
     per_update = Q.expectation_metrics(parsed.withColumn("u", update), group_by=["u"])
     return per_update.select(
@@ -117,17 +129,17 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose amount exceeds their customer's per-transaction limit."""
-    return Layers(spark, tables_dir).high_value_alerts
+    return layers(spark, tables_dir).high_value_alerts
 
 
 def fraud_card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose card is on the fraud watchlist, for known customers."""
-    return Layers(spark, tables_dir).fraud_card_alerts
+    return layers(spark, tables_dir).fraud_card_alerts
 
 
 def active_effective_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts from active entries already effective at the transaction time."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return A.fraud_card_alerts(
         L.silver_transactions, L.silver_watchlist, L.cardholders, L.now, active_only=True, effective_only=True
     )
@@ -135,30 +147,30 @@ def active_effective_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataF
 
 def time_bounded_fraud_alerts(spark: SparkSession, tables_dir: str, validity: str = DEFAULT_VALIDITY) -> DataFrame:
     """Fraud alerts whose transaction falls within ``validity`` after the entry takes effect."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return A.fraud_card_alerts(L.silver_transactions, L.silver_watchlist, L.cardholders, L.now, validity=validity)
 
 
 def watchlist_card_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All card matches before the customer join, flagging unknown customers."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return A.watchlist_card_matches(L.silver_transactions, L.watchlist_entries, L.cardholders)
 
 
 def distinct_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per fraud alert id with its number of rows."""
-    return A.distinct_fraud_alerts(Layers(spark, tables_dir).fraud_card_alerts)
+    return A.distinct_fraud_alerts(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both alert types in one shape."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return A.all_alerts(L.high_value_alerts, L.fraud_card_alerts)
 
 
 def unmatched_watchlist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist ids that matched no transaction."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return A.unmatched_watchlist_entries(L.silver_watchlist, L.silver_transactions)
 
 
@@ -166,22 +178,22 @@ def unmatched_watchlist_entries(spark: SparkSession, tables_dir: str) -> DataFra
 
 def watchlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per watchlist id; the latest-arriving file wins."""
-    return WL.watchlist_current(Layers(spark, tables_dir).watchlist_entries)
+    return WL.watchlist_current(layers(spark, tables_dir).watchlist_entries)
 
 
 def watchlist_rescued_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undeclared or wrongly cased fields of the watchlist lines."""
-    return WL.watchlist_rescued_fields(Layers(spark, tables_dir).watchlist_lines)
+    return WL.watchlist_rescued_fields(layers(spark, tables_dir).watchlist_lines)
 
 
 def watchlist_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type per top-level field of the watchlist lines."""
-    return WL.watchlist_schema_inference(Layers(spark, tables_dir).watchlist_lines)
+    return WL.watchlist_schema_inference(layers(spark, tables_dir).watchlist_lines)
 
 
 def timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose time text is present but unreadable."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return IC.timestamp_parse_failures(L.silver_transactions, L.watchlist_records)
 
 
@@ -189,22 +201,22 @@ def timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts of the windows a 5-minute watermark has closed."""
-    return W.tumbling_count(Layers(spark, tables_dir).timed_transactions)
+    return W.tumbling_count(layers(spark, tables_dir).timed_transactions)
 
 
 def sliding_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute sliding counts of the windows a 5-minute watermark has closed."""
-    return W.sliding_count(Layers(spark, tables_dir).timed_transactions)
+    return W.sliding_count(layers(spark, tables_dir).timed_transactions)
 
 
 def tumbling_count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts over all history."""
-    return W.tumbling_count_all(Layers(spark, tables_dir).timed_transactions)
+    return W.tumbling_count_all(layers(spark, tables_dir).timed_transactions)
 
 
 def sliding_count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute sliding counts over all history."""
-    return W.sliding_count_all(Layers(spark, tables_dir).timed_transactions)
+    return W.sliding_count_all(layers(spark, tables_dir).timed_transactions)
 
 
 def transactions_per_minute(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -216,150 +228,150 @@ def transactions_per_minute(spark: SparkSession, tables_dir: str, as_of: str = D
 
 def volume_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counters: transactions, total and mean amount, distinct customers."""
-    return M.volume_counters(Layers(spark, tables_dir).silver_transactions)
+    return M.volume_counters(layers(spark, tables_dir).silver_transactions)
 
 
 def volume_counters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counters with a sketch-based distinct-customer count (within a few percent)."""
-    return M.volume_counters(Layers(spark, tables_dir).silver_transactions, approx=True)
+    return M.volume_counters(layers(spark, tables_dir).silver_transactions, approx=True)
 
 
 def active_alert_counters(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Fraud and high-value alerts for transactions in the 24 hours up to ``as_of``."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.active_alert_counters(L.fraud_card_alerts, L.high_value_alerts, as_of)
 
 
 def alert_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts per watchlist risk level."""
-    return M.alert_severity(Layers(spark, tables_dir).fraud_card_alerts)
+    return M.alert_severity(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def alert_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and their share per alert type, across both alert outputs."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.alert_distribution(L.high_value_alerts, L.fraud_card_alerts)
 
 
 def merchant_category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions and amount per merchant category."""
-    return M.merchant_category_volume(Layers(spark, tables_dir).silver_transactions)
+    return M.merchant_category_volume(layers(spark, tables_dir).silver_transactions)
 
 
 def payment_channel_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, amount and share of transactions per payment channel."""
-    return M.payment_channel_breakdown(Layers(spark, tables_dir).silver_transactions)
+    return M.payment_channel_breakdown(layers(spark, tables_dir).silver_transactions)
 
 
 def international_vs_domestic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions and amount for international, domestic and unknown transactions."""
-    return M.international_vs_domestic(Layers(spark, tables_dir).silver_transactions)
+    return M.international_vs_domestic(layers(spark, tables_dir).silver_transactions)
 
 
 def amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of amounts over fixed edges, with negative and missing buckets."""
-    return M.amount_distribution(Layers(spark, tables_dir).silver_transactions)
+    return M.amount_distribution(layers(spark, tables_dir).silver_transactions)
 
 
 def top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten merchants with the largest amount (ties by merchant id)."""
-    return M.top_merchants(Layers(spark, tables_dir).silver_transactions)
+    return M.top_merchants(layers(spark, tables_dir).silver_transactions)
 
 
 def fraud_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts, amount and distinct cards per transaction country and city."""
-    return M.fraud_hotspots(Layers(spark, tables_dir).fraud_card_alerts)
+    return M.fraud_hotspots(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def top_watchlist_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten watchlist ids with the most fraud alerts (ties by id)."""
-    return M.top_watchlist_matches(Layers(spark, tables_dir).fraud_card_alerts)
+    return M.top_watchlist_matches(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def device_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts and distinct cards per device, exposing devices shared across cards."""
-    return M.device_alerts(Layers(spark, tables_dir).fraud_card_alerts)
+    return M.device_alerts(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def device_alerts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts per device with a sketch-based distinct-card count."""
-    return M.device_alerts(Layers(spark, tables_dir).fraud_card_alerts, approx=True)
+    return M.device_alerts(layers(spark, tables_dir).fraud_card_alerts, approx=True)
 
 
 def fraud_alerts_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts and distinct alert ids per event-time hour."""
-    return M.fraud_alerts_over_time(Layers(spark, tables_dir).fraud_card_alerts)
+    return M.fraud_alerts_over_time(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cardholders per 10-point risk band."""
-    return M.risk_score_distribution(Layers(spark, tables_dir).cardholders)
+    return M.risk_score_distribution(layers(spark, tables_dir).cardholders)
 
 
 def high_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cardholders scoring 80 or more, with their alert counts of each type."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.high_risk_customers(L.cardholders, L.fraud_card_alerts, L.high_value_alerts)
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, mean risk, transactions and amount per customer segment."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.customer_segments(L.cardholders, L.silver_transactions)
 
 
 def customer_transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: transactions, amount, first and last event time, alerts of each type."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.customer_transaction_summary(L.silver_transactions, L.high_value_alerts, L.fraud_card_alerts)
 
 
 def merchant_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant: transactions, alerts of each type and the alert rate."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.merchant_alert_rates(L.silver_transactions, L.over_limit, L.fraud_card_alerts)
 
 
 def unknown_customer_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose customer id is not in the cardholder snapshot, per id."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return M.unknown_customer_transactions(L.silver_transactions, L.cardholders)
 
 
 def duplicate_cardholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids with several snapshot rows, their versions and limit conflicts."""
-    return CH.duplicate_cardholders(Layers(spark, tables_dir).cardholders)
+    return CH.duplicate_cardholders(layers(spark, tables_dir).cardholders)
 
 
 # Ingestion checks ------------------------------------------------------------
 
 def kafka_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and gaps, time range, keyless records."""
-    return IC.kafka_partition_progress(Layers(spark, tables_dir).envelopes)
+    return IC.kafka_partition_progress(layers(spark, tables_dir).envelopes)
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions more than five minutes behind the newest event time already seen."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     broker_times = L.tables.read("card_envelopes").select(F.col("timestamp").alias("kafka_timestamp"))
     return IC.late_transactions(L.silver_transactions, times=broker_times)
 
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids reaching silver more than once, and how the copies differ."""
-    return IC.duplicate_transaction_ids(Layers(spark, tables_dir).silver_transactions)
+    return IC.duplicate_transaction_ids(layers(spark, tables_dir).silver_transactions)
 
 
 # Notifications ---------------------------------------------------------------
 
 def fraud_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rendered e-mail per fraud alert id."""
-    return N.fraud_notifications(Layers(spark, tables_dir).fraud_card_alerts)
+    return N.fraud_notifications(layers(spark, tables_dir).fraud_card_alerts)
 
 
 def high_value_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rendered e-mail per high-value alert id."""
-    return N.high_value_notifications(Layers(spark, tables_dir).high_value_alerts)
+    return N.high_value_notifications(layers(spark, tables_dir).high_value_alerts)
 
 
 def all_messages(L: Layers) -> DataFrame:
@@ -370,7 +382,7 @@ def all_messages(L: Layers) -> DataFrame:
 def notification_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send pending messages through the stand-in transport that refuses suppressed
     and missing recipients; one result row per alert not yet delivered."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return D.notification_delivery(
         all_messages(L), L.delivery_log, D.SuppressionListTransport, suppressed=L.suppressed_recipients
     )
@@ -378,16 +390,16 @@ def notification_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery batch: alerts attempted, attempts, sent and failed."""
-    return D.delivery_summary(Layers(spark, tables_dir).delivery_log)
+    return D.delivery_summary(layers(spark, tables_dir).delivery_log)
 
 
 def pending_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert ids still awaiting a successful delivery, with failed attempts so far."""
-    L = Layers(spark, tables_dir)
+    L = layers(spark, tables_dir)
     return D.pending_notifications(L.alert_feed(), L.delivery_log)
 
 
 def alert_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delivery status row per alert id from the attempt log."""
-    return D.alert_delivery_status(Layers(spark, tables_dir).delivery_log)
+    return D.alert_delivery_status(layers(spark, tables_dir).delivery_log)
 

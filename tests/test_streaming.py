@@ -290,3 +290,26 @@ def test_stopped_run_resumes_without_loss_or_duplicates(spark, small_tables):
     done = spark.read.parquet(out)
     assert done.count() == env.count()
     assert done.select("partition", "offset").distinct().count() == env.count()
+
+
+def test_jobs_read_stored_tables_when_a_pipeline_root_is_set(spark, small_tables):
+    tables = TableFolder(spark, small_tables)
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    StreamingPipeline(
+        spark,
+        root,
+        envelopes=lambda: tables.stream("card_envelopes", ENVELOPE_SCHEMA),
+        watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
+        cardholders=tables.cardholders,
+    ).run_once()
+    raw = rounded(jobs.customer_transaction_summary(spark, small_tables))
+    spark.conf.set(jobs.PIPELINE_ROOT_CONF, root)
+    try:
+        stored_df = jobs.customer_transaction_summary(spark, small_tables)
+        files = stored_df.inputFiles()
+        stored = rounded(stored_df)
+    finally:
+        spark.conf.unset(jobs.PIPELINE_ROOT_CONF)
+    assert stored == raw
+    assert any("silver_transactions" in f for f in files)
+    assert not any("card_envelopes" in f for f in files)
