@@ -25,7 +25,6 @@ def test_late_rows_match_brute_force(spark):
             for i, (_, e) in enumerate(rows)
         ],
     )
-    from pyspark.sql import functions as F
 
     arrivals = spark.createDataFrame([(i, a) for i, (a, _) in enumerate(rows)], "kafka_offset long, arrival timestamp")
     silver = silver.drop("kafka_timestamp").join(arrivals, "kafka_offset").withColumnRenamed("arrival", "kafka_timestamp")
