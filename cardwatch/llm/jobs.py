@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.decontaminate import benchmark_overlap
+from cardwatch.llm.html_text import extract_main_text
 from cardwatch.llm.line_dedup import drop_site_boilerplate
 from cardwatch.llm.packing import pack_pieces, token_pieces
+from cardwatch.llm.quality import RULES, judge_quality, quality_features
 from cardwatch.llm.shards import kd_shards, text_place
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.token_files import read_token_files, write_token_files
@@ -90,3 +92,15 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every captured page."""
+    found = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality figures, and whether it passes the base rules and the calibrated ones."""
+    docs = quality_features(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")).drop("text")
+    return judge_quality(docs, _table(spark, tables_dir, "labels")).drop("text_key", "lang", *RULES)
