@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.cutting_stock import patterns
 from cardwatch.llm.tables import number_rows, stored
-from cardwatch.llm.tokens import shared_encoder, with_end
+from cardwatch.llm.tokens import binary_rows, shared_encoder, with_end
 from cardwatch.session import ship_package
 
 
@@ -35,9 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                 doc = np.repeat(np.arange(len(totals)), cuts)
                 start = capacity * (np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts))
                 length = np.minimum(capacity, totals[doc] - start)
-                at = (ends - totals)[doc] + start
-                blobs = [ids[a : a + n].tobytes() for a, n in zip(at, length, strict=True)]
-                columns = [batch["doc_id"].take(pa.array(first + doc)), *(pa.array(x, pa.int64()) for x in (start, length, totals[doc])), pa.array(blobs, pa.binary())]
+                columns = [batch["doc_id"].take(pa.array(first + doc)), *(pa.array(x, pa.int64()) for x in (start, length, totals[doc])), binary_rows(ids, np.cumsum(length))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
                 first += len(counts)
 

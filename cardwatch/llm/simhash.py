@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.tables import stored
+from cardwatch.llm.tables import broadcast_if_bounded, stored
 from cardwatch.session import ship_package
 
 BITS = 64
@@ -99,3 +99,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = stored(rooted.join(named, "root").select("fingerprint", "component_id"), "members")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the first as the table is stored.
+
+    Rows are told apart by position, so missing and repeated doc_ids are no matter.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    extra = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "extra")
+    return rows.join(broadcast_if_bounded(extra, F.lit(8)), "_row", "left_anti").drop("_row")

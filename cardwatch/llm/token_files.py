@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.tables import stored
-from cardwatch.llm.tokens import shared_encoder, with_end
+from cardwatch.llm.tokens import binary_rows, joined_rows, shared_encoder, with_end
 from cardwatch.session import ship_package
 
 # Bytes of the four ids that a control byte describes, two bits each, low bits first.
@@ -18,23 +18,30 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
-    """``(control, data)``: a two-bit length code for every id, and the ids' low bytes."""
-    ids = np.asarray(ids, "<u4")
+def pack_ids(ids: np.ndarray, ends: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """``(control, data)`` of rows of ids that end at ``ends``: two bits per id for its length, and its low bytes."""
+    ids, counts = np.ascontiguousarray(ids, "<u4"), np.diff(ends, prepend=0)
     lengths = 1 + (ids > 0xFF).astype(np.uint8) + (ids > 0xFFFF) + (ids > 0xFFFFFF)
-    codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
-    codes[: len(ids)] = lengths - 1
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    return control.astype(np.uint8).tobytes(), ids.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]].tobytes()
-
-
-def unpack_ids(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` ids that :func:`pack_ids` wrote."""
-    lengths = _LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    raw = np.frombuffer(data + b"\0\0\0", np.uint8)
+    groups = -(-counts // 4)  # every row starts a control byte of its own
+    codes = np.zeros(4 * groups.sum(), np.uint8)
+    codes[np.arange(len(ids)) + np.repeat(4 * (np.cumsum(groups) - groups) - (ends - counts), counts)] = lengths - 1
+    control = (codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)).astype(np.uint8)
+    data = ids.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
+    return binary_rows(control, np.cumsum(groups)), binary_rows(data, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[ends])
+
+
+def unpack_ids(control: pa.BinaryArray, data: pa.BinaryArray, counts: np.ndarray) -> np.ndarray:
+    """The ids that :func:`pack_ids` wrote, all rows joined; ``counts`` are the rows' numbers of ids."""
+    codes, _ = joined_rows(control)
+    groups = -(-counts // 4)
+    used = np.arange(counts.sum()) + np.repeat(4 * (np.cumsum(groups) - groups) - (np.cumsum(counts) - counts), counts)
+    lengths = _LENGTHS[codes].reshape(-1)[used]
+    raw = np.concatenate([joined_rows(data)[0], np.zeros(3, np.uint8)])
     at = np.cumsum(lengths) - lengths
-    words = np.stack([raw[at + i] for i in range(4)], axis=1) if count else np.empty((0, 4), np.uint8)
-    return np.ascontiguousarray(words).view("<u4").reshape(-1) & _MASKS[lengths]
+    words = np.empty((len(at), 4), np.uint8)
+    for i in range(4):
+        words[:, i] = raw[at + i]
+    return words.view("<u4").reshape(-1) & _MASKS[lengths]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -56,8 +63,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             for ids, counts in encoder.encode(batch["text"]):
                 ids, ends = with_end(ids, counts, end_id)
                 starts = before + ends - counts - 1
-                before, blobs = before + len(ids), [x.tobytes() for x in np.split(ids, ends[:-1])]
-                columns = [batch["doc_id"].slice(first, len(counts)), *(pa.array(x, pa.int64()) for x in (starts, counts + 1)), pa.array(blobs, pa.binary())]
+                before += len(ids)
+                columns = [batch["doc_id"].slice(first, len(counts)), *(pa.array(x, pa.int64()) for x in (starts, counts + 1)), binary_rows(ids, ends)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
                 first += len(counts)
 
@@ -67,11 +74,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for blob in batch["ids"]:
-                own = np.bincount(np.frombuffer(blob.as_buffer(), "<u4"))
-                if len(own) > len(total):
-                    own, total = total, own
-                total[: len(own)] += own
+            own = np.bincount(joined_rows(batch["ids"])[0].view("<u4"))
+            if len(own) > len(total):
+                own, total = total, own
+            total[: len(own)] += own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "uses"])
 
@@ -86,8 +92,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [pack_ids(rank[np.frombuffer(blob.as_buffer(), "<u4")]) for blob in batch["ids"]]
-            columns = [batch["doc_id"], batch["start"], batch["n_tokens"], pa.array([c for c, _ in pairs], pa.binary()), pa.array([d for _, d in pairs], pa.binary()), batch["part"]]
+            ids, ends = joined_rows(batch["ids"])
+            columns = [batch["doc_id"], batch["start"], batch["n_tokens"], *pack_ids(rank[ids.view("<u4")], ends // 4), batch["part"]]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "control", "data", "part"])
 
     # one row per range of doc_ids, however many documents there are
@@ -105,8 +111,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch["control"], batch["data"], batch["n_tokens"], strict=True)
-            blobs = [ids[unpack_ids(c.as_py(), d.as_py(), n.as_py())].tobytes() for c, d, n in texts]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(blobs, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+            counts = batch["n_tokens"].to_numpy()
+            found = ids[unpack_ids(batch["control"], batch["data"], counts)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], binary_rows(found, np.cumsum(counts))], ["doc_id", "start", "n_tokens", "ids"])
 
     return spark.read.parquet(f"{path}/documents").drop("part").mapInArrow(rows, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +13,22 @@ from tokenizers import Tokenizer
 
 # White space as tokenizers define it (Unicode White_Space).
 _SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _SLICE_BYTES = 4 << 20
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file that never joins characters across the start of a space.
+    """Encodes texts with a ``tokenizers`` file that splits words before it looks for tokens.
 
-    A text is cut before its spaces, each distinct piece is encoded once and kept,
-    and the pieces' ids are put together. Texts in which a space stands between
-    other white space, where a cut could change the ids, are encoded whole.
+    A text is cut before its spaces, and where a mark follows a letter; no token
+    spans such a cut. Each distinct piece is encoded once and kept, and the pieces'
+    ids are put together. Texts in which a space stands between other white space,
+    where a cut could change the ids, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids uint32, ids per text)`` for slices of ``texts`` in order; NULL counts as empty."""
@@ -42,7 +43,8 @@ class TextEncoder:
 
     def _encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         whole = pc.or_(pc.match_substring_regex(texts, f"{_SPACE} {_SPACE}"), pc.match_substring(texts, "\0"))
-        cut = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\0")
+        spaced = pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 ")
+        cut = pc.split_pattern(pc.replace_substring_regex(spaced, r"([A-Za-z])([.,;:!?#$%&*\n])", "\\1\0\\2"), "\0")
         pieces = cut.values.dictionary_encode()
         ids = self._lookup(pieces.dictionary.to_pylist())
         order, ends = pieces.indices.to_numpy(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
@@ -50,24 +52,43 @@ class TextEncoder:
             order = order.copy()
             for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
                 order[ends[i]] = len(ids)
-                ids.append(self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+                ids.append(_as_bytes(self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         taken = lengths[order]
         done = np.concatenate([[0], np.cumsum(taken)])
         source = np.repeat((np.cumsum(lengths) - lengths)[order] - done[:-1], taken) + np.arange(done[-1])
         return flat[source], np.diff(done[ends])
 
-    def _lookup(self, words: list[str]) -> list[list[int]]:
+    def _lookup(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         new = [w for w in words if w not in self._known]
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
-            self._known.update(zip(part, (e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self._known.update(zip(part, (_as_bytes(e.ids) for e in found), strict=True))
         return [self._known[w] for w in words]
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+def binary_rows(values: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """One binary value per row: the bytes of ``values`` up to each of ``ends``, without copying row by row."""
+    offsets = np.concatenate([[0], ends * values.itemsize]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def joined_rows(rows: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all rows in one array, and where each row ends."""
+    if not len(rows):
+        return np.empty(0, np.uint8), np.empty(0, np.int64)
+    offsets = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1].astype(np.int64)
+    return np.frombuffer(rows.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets[1:] - offsets[0]
+
+
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """``end_id`` put behind each text's ids; returns the ids and where each text ends."""
     return np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32), np.cumsum(counts + 1)
