@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def json_object_members(text: Column) -> Column:
-    """``map<string, variant>`` of the members when the text is one JSON object, else NULL."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    """``map<string, variant>`` of the members when the text is one JSON object, else NULL.
+
+    The parser stops after the first value, so the text is read as the first of
+    two array members: whatever follows the object breaks the pair.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when((F.size(pair) == 2), F.try_variant_get(F.get(pair, F.lit(0)), "$", "map<string,variant>"))
 
 
 def rescued_members(text: Column, declared: Iterable[str]) -> Column:

@@ -3,21 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardwatch.schemas import PAYLOAD_SCHEMA
+from cardwatch.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 # ISO-8601 event time: date, 'T' or a space, time with optional fraction, and an
 # optional 'Z' or +-HH:MM offset. Text without a zone is read as UTC.
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Watchlist effective date: two-digit day, English month abbreviation in any
 # letter case, four-digit year, 24-hour time; read as UTC.
 EFFECTIVE_FROM_PATTERN = "dd-MMM-yyyy HH:mm:ss"
-EFFECTIVE_FROM_SHAPE = r"^\d{2}-[A-Za-z]{3}-\d{4} \d{2}:\d{2}:\d{2}$"
-
-# A payload whose amount is a JSON string: Spark reads the string "NaN" into a
-# double field as NaN, while only the bare NaN token is a NaN amount.
-_QUOTED_AMOUNT = r'"amount"\s*:\s*"'
+EFFECTIVE_FROM_SHAPE = r"^\d{2}-[A-Za-z]{3}-\d{4} \d{2}:\d{2}:\d{2}\z"
 
 
 def decode_utf8(raw: Column) -> Column:
@@ -26,24 +22,37 @@ def decode_utf8(raw: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse the JSON payload into a struct of the sixteen payload fields.
+    """Parse the JSON payload into a struct of its sixteen fields, each still a variant.
 
     Keys match case-sensitively and extra keys are ignored. Text that is not
-    one JSON object yields a struct of NULLs. A value of the wrong JSON type
-    makes only its own field NULL, except that a number read into a text field
-    keeps its digits. Pass the ``amount`` field through :func:`payload_amount`.
+    exactly one JSON object gives NULL. The text is read as the first of two array
+    members, because the parser stops after a first value whatever follows it.
+    Type the fields with :func:`payload_field`.
     """
-    return F.from_json(value, PAYLOAD_SCHEMA)
+    members = ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS)
+    pair = F.from_json(
+        F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), f"array<struct<{members}, _end: int>>", {"allowSingleQuotes": "false"}
+    )
+    # one-element transform: the pair is parsed once and looked at three times
+    whole = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == 1), F.get(p, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
-def payload_amount(parsed_amount: Column, value: Column) -> Column:
-    """The parsed amount, NULL when the payload sent it as a JSON string.
+def payload_field(name: str, value: Column) -> Column:
+    """The parsed field ``name`` in its type; NULL where the payload ``value`` has another JSON type.
 
-    Spark reads the string ``"NaN"`` into a double as NaN; only the bare NaN
-    token is a NaN amount. The text check runs only for NaN amounts.
+    A number in a text field keeps its digits as they were sent.
     """
-    return F.when(F.isnan(parsed_amount) & value.rlike(_QUOTED_AMOUNT), F.lit(None).cast("double")).otherwise(
-        parsed_amount
+    field, kind = F.col(name), F.schema_of_variant(F.col(name))
+    wanted = PAYLOAD_SCHEMA[name].dataType.simpleString()
+    if wanted == "boolean":
+        return F.when(kind == "BOOLEAN", field.cast("boolean"))
+    if wanted == "double":
+        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), field.cast("double"))
+    as_sent = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (
+        F.when(kind.isin("STRING", "BIGINT"), field.cast("string"))
+        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.nullif(as_sent, F.lit("")), field.cast("string")))
     )
 
 

@@ -47,7 +47,7 @@ def _document(title: str, greeting: Column, intro: str, sections: list[tuple[str
 def _amount_with_currency(amount: Column, currency: Column) -> Column:
     shown = money(amount)
     return F.when(shown.isNull(), F.lit(FALLBACK)).otherwise(
-        F.concat_ws(" ", html_escape(shown), html_escape(currency))
+        F.concat(html_escape(shown), F.lit(" "), or_fallback(currency))
     )
 
 
@@ -56,8 +56,7 @@ def _time_text(ts: Column) -> Column:
 
 
 def _place(city: Column, country: Column) -> Column:
-    joined = F.concat_ws(", ", F.nullif(F.trim(city), F.lit("")), F.nullif(F.trim(country), F.lit("")))
-    return or_fallback(F.nullif(joined, F.lit("")))
+    return F.concat(or_fallback(city), F.lit(", "), or_fallback(country))
 
 
 def fraud_notifications(fraud: DataFrame) -> DataFrame:

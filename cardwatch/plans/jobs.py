@@ -98,8 +98,8 @@ def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_
     )
 
 
-def kafka_subscribe(spark: SparkSession, tables_dir: str, topic: str = "card.authorizations") -> DataFrame:
-    """The card topic from the earliest offset, replayed from its captured records.
+def kafka_subscribe(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """The captured records from the earliest offset, or those of one ``topic``.
 
     A live subscription uses :func:`cardwatch.sources.subscribe` with a JSON
     settings document (SASL_SSL, PLAIN login); the records have the same shape.

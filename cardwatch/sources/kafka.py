@@ -37,7 +37,6 @@ def kafka_options(settings: str | Mapping[str, Any]) -> dict[str, str]:
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.sasl.jaas.config": jaas,
-        "failOnDataLoss": "false",
     }
     if doc.get("max_offsets_per_trigger"):
         options["maxOffsetsPerTrigger"] = str(doc["max_offsets_per_trigger"])

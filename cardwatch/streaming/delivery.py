@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import delivery as D
 from cardwatch.schemas import DELIVERY_LOG_SCHEMA
 from cardwatch.session import has_data_files
-from cardwatch.streaming.runs import StreamRun
+from cardwatch.streaming.runs import StreamRun, run_batches
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -57,15 +57,4 @@ def deliver_stream(
     suppressed: DataFrame | None = None,
 ) -> StreamRun:
     """Deliver every alert not yet processed by ``checkpoint``, then stop."""
-    query = (
-        alerts.writeStream.foreachBatch(delivery_handler(render, log_path, transport_factory, suppressed))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    run = StreamRun()
-    for progress in query.recentProgress:
-        run.batches.append(progress.batchId)
-        run.rows_written += max(int(progress.numInputRows or 0), 0)
-    return run
+    return run_batches(alerts, delivery_handler(render, log_path, transport_factory, suppressed), checkpoint)

@@ -15,6 +15,7 @@ import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from cardwatch.operators.silver import (
 )
 from cardwatch.operators.windows import MINUTE, SLIDE_STEP, SLIDE_WINDOW, WATERMARK_DELAY, stream_window_counts
 from cardwatch.schemas import ENVELOPE_SCHEMA
+from cardwatch.streaming.runs import run_queries
 
 # Tables in the order a run writes them: bronze, silver, gold.
 TABLES = (
@@ -224,22 +226,16 @@ class StreamingPipeline:
     def _read(self, name: str) -> DataFrame:
         return self.lake.stream(name, self.schema(name), self.max_files)
 
-    def _await(self, queries: dict[str, StreamingQuery], report: RunReport) -> None:
-        for name, query in queries.items():
-            query.awaitTermination()
-            dropped, state = 0, 0
-            for progress in query.recentProgress:
-                for op in progress.stateOperators or []:
-                    dropped += int(op.numRowsDroppedByWatermark or 0)
-                    state = int(op.numRowsTotal or 0)
-                for metric_name, row in (progress.observedMetrics or {}).items():
-                    if metric_name == RULE_METRICS:
-                        report.rule_metrics.append({"batch_id": progress.batchId, **row.asDict()})
-                    elif metric_name == f"{WRITTEN}{name}":
-                        report.rows_written[name] = report.rows_written.get(name, 0) + int(row["rows"])
-            if dropped or state:
-                report.late_rows_dropped[name] = dropped
-                report.state_rows[name] = state
+    def _run(self, starts: dict[str, Callable[[], StreamingQuery]], report: RunReport) -> None:
+        for name, run in run_queries(self.spark, starts).items():
+            for observed in run.observed:
+                if observed["name"] == RULE_METRICS:
+                    report.rule_metrics.append({k: v for k, v in observed.items() if k != "name"})
+                elif observed["name"] == f"{WRITTEN}{name}":
+                    report.rows_written[name] = report.rows_written.get(name, 0) + int(observed["rows"])
+            if run.late_rows_dropped or run.state_rows:
+                report.late_rows_dropped[name] = run.late_rows_dropped
+                report.state_rows[name] = run.state_rows
 
     def run_once(self) -> RunReport:
         """One triggered update of every layer, in order; returns the rows each table received."""
@@ -256,5 +252,5 @@ class StreamingPipeline:
             ),
         )
         for layer in layers:
-            self._await({name: self._sink(name, build[name]()) for name in layer}, report)
+            self._run({name: partial(self._sink, name, build[name]()) for name in layer}, report)
         return report

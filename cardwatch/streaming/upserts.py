@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import delivery as D
 from cardwatch.operators import watchlist as WL
-from cardwatch.streaming.runs import StreamRun
+from cardwatch.session import has_data_files
+from cardwatch.streaming.runs import StreamRun, run_batches
 
 
 def _write_delta(path: str):
@@ -29,24 +30,14 @@ def _write_delta(path: str):
 
 def upsert_stream(updates: DataFrame, path: str, checkpoint: str) -> StreamRun:
     """Run a streaming aggregation in update mode until its input is processed, writing deltas."""
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_write_delta(path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    run = StreamRun()
-    for progress in query.recentProgress:
-        run.batches.append(progress.batchId)
-        run.rows_written += max(int(progress.numInputRows or 0), 0)
-    return run
+    return run_batches(updates, _write_delta(path), checkpoint, "update")
 
 
-def current(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The latest emitted row per key across all deltas."""
+def current(spark: SparkSession, path: str, key: str, deltas_where: Column | None = None) -> DataFrame:
+    """The latest emitted row per key across all deltas, or those that ``deltas_where`` selects."""
     deltas = spark.read.parquet(path)
+    if deltas_where is not None:
+        deltas = deltas.where(deltas_where)
     cols = [c for c in deltas.columns if c not in (key, "batch_id")]
     return (
         deltas.groupBy(key)
@@ -71,16 +62,33 @@ def watchlist_current_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def delivery_status_updates(attempts: DataFrame, copies_within: str = "1 day") -> DataFrame:
-    """Streaming delivery state per alert id from appended attempt rows.
+def merge_delivery_status(attempts: DataFrame, path: str, checkpoint: str) -> StreamRun:
+    """Merge newly appended delivery attempts into the status table at ``path``, then stop.
 
-    Exact copies of an attempt (same ``attempt_id``, written again by a retry)
-    arrive close together; they are dropped within ``copies_within`` of their
-    attempt time, which bounds the de-duplication state.
+    An attempt counts once however late it or its copies arrive: the ids merged so
+    far are kept under ``path/attempts``, one folder per micro-batch. A replayed
+    micro-batch ignores and replaces what its first try wrote.
     """
-    unique = attempts.withWatermark("attempted_at", copies_within).dropDuplicatesWithinWatermark(["attempt_id"])
-    return D.delivery_state(unique, already_unique=True)
+    states, merged = os.path.join(path, "states"), os.path.join(path, "attempts")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = D.unique_attempts(batch)
+        before = F.col("batch_id") < batch_id
+        if has_data_files(spark, merged):
+            new = new.join(spark.read.parquet(merged).where(before).select("attempt_id"), "attempt_id", "left_anti")
+        # the log's own batch_id is not needed to merge, and would clash with the folder's
+        new = new.drop("batch_id").persist()
+        state = D.delivery_state(new, already_unique=True)
+        if has_data_files(spark, states):
+            stored = current(spark, states, "alert_id", before).join(new.select("alert_id").distinct(), "alert_id", "left_semi")
+            state = D.merge_delivery_state(stored, new)
+        _write_delta(states)(state, batch_id)
+        _write_delta(merged)(new.select("attempt_id"), batch_id)
+        new.unpersist()
+
+    return run_batches(attempts, merge, checkpoint)
 
 
 def delivery_status_table(spark: SparkSession, path: str) -> DataFrame:
-    return D.status_from_state(current(spark, path, "alert_id"))
+    return D.status_from_state(current(spark, os.path.join(path, "states"), "alert_id"))

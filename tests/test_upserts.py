@@ -9,7 +9,7 @@ from cardwatch.operators.watchlist import watchlist_current, watchlist_entries
 from cardwatch.schemas import DELIVERY_LOG_SCHEMA, WATCHLIST_LINE_SCHEMA
 from cardwatch.streaming.upserts import (
     delivery_status_table,
-    delivery_status_updates,
+    merge_delivery_status,
     upsert_stream,
     watchlist_current_table,
     watchlist_current_updates,
@@ -65,13 +65,14 @@ def test_delivery_status_merges_new_attempts(spark):
     second = [
         (1, 1, "A1", "HIGH_VALUE_TRANSACTION", "x@example.com", t, False, "421 try later"),  # a copy
         (3, 2, "A1", "HIGH_VALUE_TRANSACTION", "x@example.com", t + dt.timedelta(minutes=15), True, None),
+        (4, 0, "A2", "HIGH_VALUE_TRANSACTION", "y@example.com", t - dt.timedelta(days=3), False, "arrived days late"),
     ]
     stream = spark.readStream.schema(DELIVERY_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
     out, ckpt = os.path.join(root, "status"), os.path.join(root, "ckpt")
     _add(spark, src, first, DELIVERY_LOG_SCHEMA, 1)
-    upsert_stream(delivery_status_updates(stream), out, ckpt)
+    merge_delivery_status(stream, out, ckpt)
     _add(spark, src, second, DELIVERY_LOG_SCHEMA, 2)
-    upsert_stream(delivery_status_updates(stream), out, ckpt)
+    merge_delivery_status(stream, out, ckpt)
 
     everything = spark.createDataFrame(first + second, DELIVERY_LOG_SCHEMA)
     assert _rows(delivery_status_table(spark, out)) == _rows(alert_delivery_status(everything))
