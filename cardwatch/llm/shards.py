@@ -81,6 +81,8 @@ def _weighted_cuts(level: DataFrame, widest: dict[int, str], shares: dict[int, f
     Found digit by digit: each pass sums bytes by the key's next digit, so the
     driver sees at most 4096 sums per node, whatever the number of rows.
     """
+    if not widest:  # no rows
+        return {}
     key = F.coalesce(*(F.when(F.col("_node") == node, F.col(name)) for node, name in widest.items()))
     found, left = dict.fromkeys(widest, 0), dict(shares)
     for shift in range(_KEY_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
