@@ -286,3 +286,19 @@ def unmatched_watchlist_entries(silver_watchlist: DataFrame, silver: DataFrame)
             F.array_sort(F.collect_set("watch_type")).alias("watch_types"),
         )
     )
+
+
+def alert_dedup_feed(alerts: DataFrame) -> DataFrame:
+    """One row per ``alert_id`` of :func:`all_alerts` rows, with the number of rows it stands for.
+
+    The recipient is the least usable address of its rows, so every rerun and retry
+    writes to the same one; the other columns come from a row with that address.
+    """
+    usable = F.when(F.col("customer_email").rlike(r"(?U)\S"), F.col("customer_email"))
+    rest = ["alert_type", "transaction_id", "customer_id", "amount", "currency", "merchant_name", "event_time"]
+    chosen = F.min(F.struct(usable.isNull().alias("unusable"), usable.alias("customer_email"), *rest)).alias("row")
+    return (
+        alerts.groupBy("alert_id")
+        .agg(F.count(F.lit(1)).alias("alert_rows"), chosen)
+        .select("alert_id", "row.alert_type", "alert_rows", "row.customer_email", *(f"row.{c}" for c in rest[1:]))
+    )

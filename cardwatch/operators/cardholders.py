@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_VERSION_ORDER = ["updated_at", "risk_score", "transaction_limit"]
+_VERSION_ORDER = [
+    "updated_at", "risk_score", "transaction_limit", "email", "first_name", "last_name", "customer_segment", "country",
+]
 
 
 def current_cardholders(cardholders: DataFrame) -> DataFrame:
     """One row per ``customer_id``: the latest ``updated_at`` wins, then the greater
-    ``risk_score``, then the greater ``transaction_limit``.
+    ``risk_score``, ``transaction_limit``, e-mail, names, segment and country. NULL
+    ranks below every value. The order in which versions arrive does not matter, so
+    the same aggregation keeps a stored table current.
 
     A max over a struct whose leading fields are the ordering keys: a hash
     aggregate with a map-side partial step, so a customer with very many

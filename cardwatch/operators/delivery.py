@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from email.message import EmailMessage
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.session import ship_package
@@ -329,3 +329,32 @@ __all__ = [
     "status_from_state",
     "undelivered",
 ]
+
+
+def notification_latency(alerts: DataFrame, log: DataFrame) -> DataFrame:
+    """Seconds from a transaction to its first successful message, per alert type.
+
+    Percentiles are exact and always an occurring value: latencies are counted per
+    minute, running totals over minutes and within each minute give their ranks,
+    and so no alert type is ever sorted in one task.
+    """
+    happened = alerts.where(F.col("event_time").isNotNull()).groupBy("alert_id").agg(F.max("alert_type").alias("alert_type"), F.min("event_time").alias("happened_at"))
+    sent = log.where("sent").groupBy("alert_id").agg(F.min("attempted_at").alias("sent_at"))
+    micros = F.unix_micros("sent_at") - F.unix_micros("happened_at")
+    waits = happened.join(sent, "alert_id").select("alert_type", micros.alias("micros"), F.floor(micros / 60_000_000).alias("minute"))
+    counts = waits.groupBy("alert_type", "minute", "micros").agg(F.count(F.lit(1)).alias("n"))
+    minutes = counts.groupBy("alert_type", "minute").agg(F.sum("n").alias("n"))
+    by_type = Window.partitionBy("alert_type")
+    before = minutes.select("alert_type", "minute", (F.sum("n").over(by_type.orderBy("minute")) - F.col("n")).alias("before"), F.sum("n").over(by_type).alias("total"))
+    rank = F.col("before") + F.sum("n").over(Window.partitionBy("alert_type", "minute").orderBy("micros"))
+    ranked = counts.join(before, ["alert_type", "minute"]).withColumn("rank", rank)
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("rank") >= percent * F.col("total"), F.col("micros"))) / 1e6
+
+    return ranked.groupBy("alert_type").agg(
+        F.sum("n").alias("delivered_alerts"),
+        reached(50).alias("median_seconds"),
+        reached(95).alias("p95_seconds"),
+        (F.max("micros") / 1e6).alias("max_seconds"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import effective_from_time, event_time
+from cardwatch.schemas import PAYLOAD_FIELDS
 
 LATE_AFTER = "5 minutes"
 
@@ -159,3 +160,17 @@ def timestamp_parse_failures(silver: DataFrame, watchlist_records: DataFrame) ->
         F.col("effective_from").alias("raw_text"),
     )
     return tx.unionByName(wl)
+
+
+def transactions_current(silver: DataFrame) -> DataFrame:
+    """The latest record of each transaction by broker time, partition and offset, and its number of records.
+
+    Works on a stream in update mode as well, where it keeps a stored table current.
+    """
+    order = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
+    payload = [c for c in PAYLOAD_FIELDS if c != "transaction_id"]
+    return (
+        silver.groupBy("transaction_id")
+        .agg(F.max(F.struct(*order, *payload)).alias("row"), F.count(F.lit(1)).alias("records"))
+        .select("transaction_id", *(f"row.{c}" for c in [*payload, *order[1:], order[0]]), "records")
+    )

@@ -61,9 +61,9 @@ def active_alert_counters(fraud: DataFrame, high_value: DataFrame, as_of: dateti
         high_value.select(F.lit(False).alias("is_fraud"), event_time(F.col("transaction_timestamp")).alias("t"))
     )
     in_range = (F.col("t") > start) & (F.col("t") <= end)
-    return times.agg(
-        F.count_if(in_range & F.col("is_fraud")).alias("fraud_alerts"),
-        F.count_if(in_range & ~F.col("is_fraud")).alias("high_value_alerts"),
+    return times.where(in_range).agg(
+        F.count_if("is_fraud").alias("fraud_alerts"),
+        F.count_if(~F.col("is_fraud")).alias("high_value_alerts"),
     )
 
 
@@ -267,3 +267,24 @@ def unknown_customer_transactions(silver: DataFrame, cardholders: DataFrame) ->
     per_customer = silver.groupBy("customer_id").agg(_rows("transactions"), _amount_sum())
     known = cardholders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return per_customer.join(known, "customer_id", "left_anti")
+
+
+def common_purchase_points(timed: DataFrame, silver_watchlist: DataFrame) -> DataFrame:
+    """Merchants where cards were used before they were listed: where card data may have been stolen.
+
+    A card counts once per merchant, by its first use there; its listing time is
+    the earliest of its watchlist entries. Hot merchants are combined before the join.
+    """
+    listed = (
+        silver_watchlist.where(F.col("effective_from").isNotNull() & F.col("watchlist_id").isNotNull())
+        .groupBy(F.col("watchlist_id").alias("card_number"))
+        .agg(F.min("effective_from").alias("listed_at"))
+    )
+    uses = timed.groupBy("merchant_id", "card_number").agg(F.min("event_time").alias("first_used"))
+    return (
+        uses.join(listed, "card_number", "left")
+        .groupBy("merchant_id")
+        .agg(_rows("cards"), F.count_if(F.col("first_used") < F.col("listed_at")).alias("later_listed_cards"))
+        .where("later_listed_cards > 0")
+        .withColumn("later_listed_share", F.col("later_listed_cards") / F.col("cards"))
+    )

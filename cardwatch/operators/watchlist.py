@@ -132,3 +132,20 @@ def watchlist_schema_inference(lines: DataFrame) -> DataFrame:
         .agg(F.schema_of_variant_agg("value").alias("variant_type"))
         .select("field_name", F.pandas_udf(_json_type_names, "string")("variant_type").alias("field_type"))
     )
+
+
+def watchlist_entry_timing(entries: DataFrame) -> DataFrame:
+    """Per file: entries effective before or after their line arrived, and by how many seconds."""
+    ahead = (F.unix_micros("effective_from") - F.unix_micros("arrived_at")) / 1e6
+    back, future = F.when(ahead < 0, -ahead), F.when(ahead > 0, ahead)
+    return entries.groupBy("source_file").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count(back).alias("back_dated"),
+        F.count(future).alias("future_dated"),
+        F.count_if(F.col("effective_from").isNull()).alias("undated"),
+        F.avg(back).alias("mean_back_dated_seconds"),
+        F.max(back).alias("max_back_dated_seconds"),
+        F.avg(future).alias("mean_future_dated_seconds"),
+        F.max(future).alias("max_future_dated_seconds"),
+    )

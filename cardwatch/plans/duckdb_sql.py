@@ -417,7 +417,7 @@ KAFKA_SUBSCRIBE = """
 SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
 FROM card_envelopes WHERE topic = 'card.authorizations'"""
 
-EXPECTATION_METRICS_PER_BATCH = _LAYERS + """
+EXPECTATION_METRICS_BY_ARRIVAL = _LAYERS + """
 SELECT update_start, update_start + INTERVAL 15 MINUTE AS update_end, rule, action,
     CAST(passed AS BIGINT) AS passed, CAST(n - passed AS BIGINT) AS failed
 FROM (
@@ -484,3 +484,64 @@ SELECT kafka_partition, time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS hour, c
     count_if(transaction_id IS NULL OR customer_id IS NULL OR card_number IS NULL OR merchant_id IS NULL)
         / count(*) AS rejected_share
 FROM parsed GROUP BY 1, 2"""
+
+_ALERTS = _LAYERS + """, alerts AS (
+    SELECT alert_id, alert_type, transaction_id, customer_id, customer_email, transaction_amount AS amount, currency,
+        merchant_name, event_time FROM hv
+    UNION ALL
+    SELECT alert_id, alert_type, transaction_id, customer_id, customer_email, amount, currency, merchant_name,
+        transaction_timestamp FROM fraud
+)"""
+
+# The columns that the definition fixes; the others come from any row with that address.
+ALERT_DEDUP_FEED = _ALERTS + """
+SELECT alert_id, max(alert_type) AS alert_type, count(*) AS alert_rows,
+    min(customer_email) FILTER (WHERE trim(customer_email) <> '') AS customer_email
+FROM alerts GROUP BY alert_id"""
+
+NOTIFICATION_LATENCY = _ALERTS + """, waits AS (
+    SELECT a.alert_type, epoch_us(l.sent_at) - epoch_us(a.happened_at) AS us
+    FROM (SELECT alert_id, max(alert_type) AS alert_type, min(event_time) AS happened_at
+          FROM alerts WHERE event_time IS NOT NULL GROUP BY alert_id) a
+    JOIN (SELECT alert_id, min(attempted_at) AS sent_at FROM log WHERE sent GROUP BY alert_id) l USING (alert_id)
+)
+SELECT alert_type, count(*) AS delivered_alerts, quantile_disc(us, 0.5) / 1e6 AS median_seconds,
+    quantile_disc(us, 0.95) / 1e6 AS p95_seconds, max(us) / 1e6 AS max_seconds
+FROM waits GROUP BY alert_type"""
+
+WATCHLIST_ENTRY_TIMING = _LAYERS + """, timed AS (
+    SELECT *, (epoch_us(effective_from) - epoch_us(arrived_at)) / 1e6 AS ahead FROM wl
+)
+SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS entries,
+    count(*) FILTER (WHERE ahead < 0) AS back_dated, count(*) FILTER (WHERE ahead > 0) AS future_dated,
+    count(*) FILTER (WHERE effective_from IS NULL) AS undated,
+    -avg(ahead) FILTER (WHERE ahead < 0) AS mean_back_dated_seconds,
+    -min(ahead) FILTER (WHERE ahead < 0) AS max_back_dated_seconds,
+    avg(ahead) FILTER (WHERE ahead > 0) AS mean_future_dated_seconds,
+    max(ahead) FILTER (WHERE ahead > 0) AS max_future_dated_seconds
+FROM timed GROUP BY source_file"""
+
+SILVER_CUSTOMERS = """
+SELECT customer_id, first_name, last_name, email, transaction_limit, risk_score, customer_segment, country,
+    timezone('UTC', updated_at) AS updated_at
+FROM cardholders
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, risk_score DESC NULLS LAST,
+    transaction_limit DESC NULLS LAST, email DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+    customer_segment DESC NULLS LAST, country DESC NULLS LAST) = 1"""
+
+TRANSACTIONS_CURRENT = _LAYERS + """
+SELECT transaction_id, customer_id, card_number, merchant_id, merchant_name, merchant_category, amount, currency,
+    transaction_type, payment_channel, device_id, city, country, transaction_timestamp, is_international, status,
+    kafka_partition, kafka_offset, kafka_timestamp, count(*) OVER (PARTITION BY transaction_id) AS records
+FROM silver
+QUALIFY row_number() OVER (PARTITION BY transaction_id
+    ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC) = 1"""
+
+COMMON_PURCHASE_POINTS = _LAYERS + """, listed AS (
+    SELECT watchlist_id, min(effective_from) AS listed_at FROM wl WHERE effective_from IS NOT NULL GROUP BY watchlist_id
+)
+SELECT merchant_id, count(DISTINCT card_number) AS cards,
+    count(DISTINCT card_number) FILTER (WHERE event_time < listed_at) AS later_listed_cards,
+    later_listed_cards / cards AS later_listed_share
+FROM silver LEFT JOIN listed ON card_number = watchlist_id
+GROUP BY merchant_id HAVING later_listed_cards > 0"""

@@ -20,12 +20,15 @@ from cardwatch.operators import notify as N
 from cardwatch.operators import quality as Q
 from cardwatch.operators import watchlist as WL
 from cardwatch.operators import windows as W
+from cardwatch.operators.bronze import bronze_transactions as bronze_from_envelopes
+from cardwatch.operators.silver import silver_transactions as silver_from_bronze
 from cardwatch.plans.layers import Layers, MaterializedLayers
-from cardwatch.schemas import ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
+from cardwatch.schemas import CARDHOLDER_SCHEMA, DELIVERY_LOG_SCHEMA, ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
 from cardwatch.session import work_root
 from cardwatch.sources.kafka import replay_topic
 from cardwatch.sources.tables import TableFolder
-from cardwatch.streaming.pipeline import StreamingPipeline
+from cardwatch.streaming import upserts as U
+from cardwatch.streaming.pipeline import Lakehouse, StreamingPipeline
 
 # Session setting naming a pipeline root: when set, reports read the silver and
 # gold tables the streaming pipeline stored there instead of re-deriving them.
@@ -45,26 +48,49 @@ DEFAULT_AS_OF = "2026-03-20T00:00:00Z"
 DEFAULT_VALIDITY = "7 days"
 
 
+def _pipeline(spark: SparkSession, tables_dir: str) -> StreamingPipeline:
+    """A pipeline from empty state that reads the raw tables as file streams."""
+    tables = TableFolder(spark, tables_dir)
+    return StreamingPipeline(
+        spark,
+        work_root(spark, "refresh"),
+        envelopes=lambda: tables.stream("card_envelopes", ENVELOPE_SCHEMA),
+        watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
+        cardholders=tables.cardholders,
+    )
+
+
+def _refreshed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A pipeline table: the stored one when the session names a pipeline root, else
+    written now by one triggered update of the streams that lead to it."""
+    root = spark.conf.get(PIPELINE_ROOT_CONF, None)
+    if root:
+        return spark.read.parquet(Lakehouse(spark, root).table_path(table))
+    pipeline = _pipeline(spark, tables_dir)
+    pipeline.run_once(table)
+    return spark.read.parquet(pipeline.lake.table_path(table))
+
+
 # Bronze and silver -----------------------------------------------------------
 
 def bronze_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Kafka record of the card topic as text with its metadata."""
-    return layers(spark, tables_dir).bronze_transactions
+    return _refreshed(spark, tables_dir, "bronze_transactions")
 
 
 def bronze_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank watchlist line: eleven text fields, rescued extras, source file."""
-    return layers(spark, tables_dir).bronze_watchlist
+    return _refreshed(spark, tables_dir, "bronze_watchlist")
 
 
 def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed transactions with all four ids present, with Kafka lineage."""
-    return layers(spark, tables_dir).silver_transactions
+    return _refreshed(spark, tables_dir, "silver_transactions")
 
 
 def silver_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised watchlist rows."""
-    return layers(spark, tables_dir).silver_watchlist
+    return _refreshed(spark, tables_dir, "silver_watchlist")
 
 
 def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +100,7 @@ def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the silver layer drops, with the drop rules each one failed."""
-    rejected = Q.failing_rows(layers(spark, tables_dir).parsed_transactions)
-    return rejected.select("kafka_partition", "kafka_offset", "failed_rules", "value")
+    return _refreshed(spark, tables_dir, "rejected_transactions")
 
 
 def rejected_transaction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +108,9 @@ def rejected_transaction_rates(spark: SparkSession, tables_dir: str) -> DataFram
     return Q.rejection_rates(layers(spark, tables_dir).parsed_transactions)
 
 
-def expectation_metrics_per_batch(spark: SparkSession, tables_dir: str, trigger_every: str = "15 minutes") -> DataFrame:
-    """Rule counts per triggered update, for updates every ``trigger_every`` of broker time.
-
-    A record is processed by the update whose interval holds its broker
-    (arrival) time; each update reports, per rule, the passed and failed counts
-    of the records it picked up, as ``expectation_metrics`` does for all records.
+def expectation_metrics_by_arrival(spark: SparkSession, tables_dir: str, trigger_every: str = "15 minutes") -> DataFrame:
+    """Rule counts of the records that arrived in each ``trigger_every`` of broker time,
+    as ``expectation_metrics`` gives them for all records.
     """
     parsed = layers(spark, tables_dir).parsed_transactions
     update = F.window("kafka_timestamp", trigger_every)
@@ -114,27 +136,19 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh folder under the session's checkpoint folder. Returns the rows
     written per table.
     """
-    tables = TableFolder(spark, tables_dir)
-    pipeline = StreamingPipeline(
-        spark,
-        work_root(spark, "incremental-refresh"),
-        envelopes=lambda: tables.stream("card_envelopes", ENVELOPE_SCHEMA),
-        watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
-        cardholders=tables.cardholders,
-    )
-    return pipeline.run_once().rows_written_frame(spark)
+    return _pipeline(spark, tables_dir).run_once().rows_written_frame(spark)
 
 
 # Alerts ----------------------------------------------------------------------
 
 def high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose amount exceeds their customer's per-transaction limit."""
-    return layers(spark, tables_dir).high_value_alerts
+    return _refreshed(spark, tables_dir, "high_value_alerts")
 
 
 def fraud_card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose card is on the fraud watchlist, for known customers."""
-    return layers(spark, tables_dir).fraud_card_alerts
+    return _refreshed(spark, tables_dir, "fraud_card_alerts")
 
 
 def active_effective_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,6 +182,11 @@ def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.all_alerts(L.high_value_alerts, L.fraud_card_alerts)
 
 
+def alert_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per alert id across both types: what delivery sends from."""
+    return A.alert_dedup_feed(all_alerts(spark, tables_dir))
+
+
 def unmatched_watchlist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist ids that matched no transaction."""
     L = layers(spark, tables_dir)
@@ -178,7 +197,15 @@ def unmatched_watchlist_entries(spark: SparkSession, tables_dir: str) -> DataFra
 
 def watchlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per watchlist id; the latest-arriving file wins."""
-    return WL.watchlist_current(layers(spark, tables_dir).watchlist_entries)
+    lines = TableFolder(spark, tables_dir).stream("watchlist_lines", WATCHLIST_LINE_SCHEMA)
+    path = f"{work_root(spark, 'watchlist-current')}/table"
+    U.upsert_stream(U.watchlist_current_updates(WL.watchlist_entries(lines)), path, f"{path}-checkpoint")
+    return U.watchlist_current_table(spark, path)
+
+
+def watchlist_entry_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watchlist file: entries dated before or after the file's arrival, and by how much."""
+    return WL.watchlist_entry_timing(layers(spark, tables_dir).watchlist_entries)
 
 
 def watchlist_rescued_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,12 +228,12 @@ def timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts of the windows a 5-minute watermark has closed."""
-    return W.tumbling_count(layers(spark, tables_dir).timed_transactions)
+    return _refreshed(spark, tables_dir, "transaction_count_by_minute")
 
 
 def sliding_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute sliding counts of the windows a 5-minute watermark has closed."""
-    return W.sliding_count(layers(spark, tables_dir).timed_transactions)
+    return _refreshed(spark, tables_dir, "transaction_count_by_minute_sliding_window")
 
 
 def tumbling_count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +248,9 @@ def sliding_count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transactions_per_minute(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The per-minute series of the hour before ``as_of``."""
-    return W.transactions_per_minute(tumbling_count(spark, tables_dir), as_of)
+    if spark.conf.get(PIPELINE_ROOT_CONF, None):
+        return W.transactions_per_minute(tumbling_count(spark, tables_dir), as_of)
+    return W.transactions_per_minute(W.tumbling_count(layers(spark, tables_dir).timed_transactions), as_of)
 
 
 # Monitoring ------------------------------------------------------------------
@@ -338,6 +367,28 @@ def unknown_customer_transactions(spark: SparkSession, tables_dir: str) -> DataF
     return M.unknown_customer_transactions(L.silver_transactions, L.cardholders)
 
 
+def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where cards were used before they were listed as compromised."""
+    L = layers(spark, tables_dir)
+    return M.common_purchase_points(L.timed_transactions, L.silver_watchlist)
+
+
+def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension: each customer's newest version, merged from the snapshot by customer id."""
+    updates = CH.current_cardholders(TableFolder(spark, tables_dir).stream("cardholders", CARDHOLDER_SCHEMA))
+    path = f"{work_root(spark, 'silver-customers')}/table"
+    U.upsert_stream(updates, path, f"{path}-checkpoint")
+    return U.current(spark, path, "customer_id")
+
+
+def transactions_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest record of each transaction, merged from the stream of silver transactions."""
+    silver = silver_from_bronze(bronze_from_envelopes(TableFolder(spark, tables_dir).stream("card_envelopes", ENVELOPE_SCHEMA)))
+    path = f"{work_root(spark, 'transactions-current')}/table"
+    U.upsert_stream(IC.transactions_current(silver), path, f"{path}-checkpoint")
+    return U.current(spark, path, "transaction_id")
+
+
 def duplicate_cardholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids with several snapshot rows, their versions and limit conflicts."""
     return CH.duplicate_cardholders(layers(spark, tables_dir).cardholders)
@@ -401,5 +452,12 @@ def pending_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delivery status row per alert id from the attempt log."""
-    return D.alert_delivery_status(layers(spark, tables_dir).delivery_log)
+    path = work_root(spark, "delivery-status")
+    U.merge_delivery_status(TableFolder(spark, tables_dir).stream("delivery_log", DELIVERY_LOG_SCHEMA), path, f"{path}-checkpoint")
+    return U.delivery_status_table(spark, path)
+
+
+def notification_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds between a transaction and its delivered alert, per alert type."""
+    return D.notification_latency(all_alerts(spark, tables_dir), layers(spark, tables_dir).delivery_log)
 

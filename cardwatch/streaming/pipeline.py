@@ -48,6 +48,16 @@ TABLES = (
     "transaction_count_by_minute_sliding_window",
 )
 QUARANTINE = "rejected_transactions"
+# The stored tables that each table is made from.
+MADE_FROM = {
+    "silver_transactions": ("bronze_transactions",),
+    QUARANTINE: ("bronze_transactions",),
+    "silver_watchlist": ("bronze_watchlist",),
+    "high_value_alerts": ("silver_transactions",),
+    "fraud_card_alerts": ("silver_transactions", "silver_watchlist"),
+    "transaction_count_by_minute": ("silver_transactions",),
+    "transaction_count_by_minute_sliding_window": ("silver_transactions",),
+}
 WRITTEN = "rows_written_"  # prefix of the observed per-table output counts
 RULE_METRICS = "silver_transaction_rules"
 
@@ -100,6 +110,13 @@ class RunReport:
     late_rows_dropped: dict[str, int] = field(default_factory=dict)
     rule_metrics: list[dict] = field(default_factory=list)
     state_rows: dict[str, int] = field(default_factory=dict)
+    state_batches: list[dict] = field(default_factory=list)
+
+    def state_frame(self, spark: SparkSession) -> DataFrame:
+        """Per table, micro-batch and stateful operator: state rows, state bytes and rows dropped as late."""
+        schema = "table_name string, batch_id bigint, started_at timestamp, operator string, state_rows bigint, state_bytes bigint, late_rows_dropped bigint"
+        columns = [c.split()[0] for c in schema.split(", ")]
+        return spark.createDataFrame([tuple(row[c] for c in columns) for row in self.state_batches], schema)
 
     def rows_written_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(name, int(self.rows_written.get(name, 0))) for name in TABLES]
@@ -233,12 +250,19 @@ class StreamingPipeline:
                     report.rule_metrics.append({k: v for k, v in observed.items() if k != "name"})
                 elif observed["name"] == f"{WRITTEN}{name}":
                     report.rows_written[name] = report.rows_written.get(name, 0) + int(observed["rows"])
+            report.state_batches += [{"table_name": name, **row} for row in run.state_batches]
             if run.late_rows_dropped or run.state_rows:
                 report.late_rows_dropped[name] = run.late_rows_dropped
                 report.state_rows[name] = run.state_rows
 
-    def run_once(self) -> RunReport:
-        """One triggered update of every layer, in order; returns the rows each table received."""
+    def run_once(self, *tables: str) -> RunReport:
+        """One triggered update of every layer, in order; returns the rows each table received.
+
+        With ``tables``, only those and the tables they are made from are updated.
+        """
+        wanted = set(tables or (*TABLES, QUARANTINE))
+        while missing := {source for name in wanted for source in MADE_FROM.get(name, ())} - wanted:
+            wanted |= missing
         report = RunReport(rows_written={name: 0 for name in (*TABLES, QUARANTINE)})
         build = self.queries()
         layers = (
@@ -252,5 +276,5 @@ class StreamingPipeline:
             ),
         )
         for layer in layers:
-            self._run({name: partial(self._sink, name, build[name]()) for name in layer}, report)
+            self._run({name: partial(self._sink, name, build[name]()) for name in layer if name in wanted}, report)
         return report

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,23 @@ class StreamRun:
     state_rows: int = 0
     rows_read: int = 0
     observed: list[dict] = field(default_factory=list)
+    state_batches: list[dict] = field(default_factory=list)
 
     def add(self, progress: StreamingQueryProgress) -> None:
         self.batches.append(progress.batchId)
         self.rows_read += max(int(progress.numInputRows or 0), 0)
         for op in progress.stateOperators or []:
             self.late_rows_dropped += int(op.numRowsDroppedByWatermark or 0)
+            self.state_batches.append(
+                {
+                    "batch_id": progress.batchId,
+                    "started_at": datetime.fromisoformat(progress.timestamp),
+                    "operator": op.operatorName,
+                    "state_rows": int(op.numRowsTotal or 0),
+                    "state_bytes": int(op.memoryUsedBytes or 0),
+                    "late_rows_dropped": int(op.numRowsDroppedByWatermark or 0),
+                }
+            )
         if progress.stateOperators:
             self.state_rows = sum(int(op.numRowsTotal or 0) for op in progress.stateOperators)
         for name, row in (progress.observedMetrics or {}).items():

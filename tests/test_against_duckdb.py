@@ -6,14 +6,22 @@ from cardwatch.plans import jobs
 from cardwatch.plans import duckdb_sql as sql
 from oracle import compare
 
+FEED_COLUMNS = ["alert_id", "alert_type", "alert_rows", "customer_email"]
+
 PAIRS = {
+    "alert_dedup_feed": (lambda spark, path: jobs.alert_dedup_feed(spark, path).select(*FEED_COLUMNS), sql.ALERT_DEDUP_FEED),
+    "notification_latency": (jobs.notification_latency, sql.NOTIFICATION_LATENCY),
+    "watchlist_entry_timing": (jobs.watchlist_entry_timing, sql.WATCHLIST_ENTRY_TIMING),
+    "silver_customers": (jobs.silver_customers, sql.SILVER_CUSTOMERS),
+    "transactions_current": (jobs.transactions_current, sql.TRANSACTIONS_CURRENT),
+    "common_purchase_points": (jobs.common_purchase_points, sql.COMMON_PURCHASE_POINTS),
     "rejected_transaction_rates": (jobs.rejected_transaction_rates, sql.REJECTED_TRANSACTION_RATES),
     "notification_delivery": (jobs.notification_delivery, sql.NOTIFICATION_DELIVERY),
     "bronze_watchlist": (jobs.bronze_watchlist, sql.BRONZE_WATCHLIST),
     "watchlist_rescued_fields": (jobs.watchlist_rescued_fields, sql.WATCHLIST_RESCUED_FIELDS),
     "kafka_subscribe": (jobs.kafka_subscribe, sql.KAFKA_SUBSCRIBE),
     "incremental_refresh": (jobs.incremental_refresh, sql.INCREMENTAL_REFRESH),
-    "expectation_metrics_per_batch": (jobs.expectation_metrics_per_batch, sql.EXPECTATION_METRICS_PER_BATCH),
+    "expectation_metrics_by_arrival": (jobs.expectation_metrics_by_arrival, sql.EXPECTATION_METRICS_BY_ARRIVAL),
     "bronze_transactions": (jobs.bronze_transactions, sql.BRONZE_TRANSACTIONS),
     "silver_transactions": (jobs.silver_transactions, sql.SILVER_TRANSACTIONS),
     "silver_watchlist": (jobs.silver_watchlist, sql.SILVER_WATCHLIST),
