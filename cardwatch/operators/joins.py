@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast for the narrow sides used here (ids, or a
-# customer id with a name, e-mail and limit): a few hundred bytes per row, so
-# well under the executors' broadcast budget. Larger sides are shuffle-joined,
-# with adaptive execution splitting hot keys.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest side broadcast, in bytes of its values; it takes a few times that in memory.
+# Larger sides are shuffle-joined, with adaptive execution splitting hot keys.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``None``.
+def broadcast_if_small(df: DataFrame) -> DataFrame | None:
+    """``df`` marked for broadcast when its values take at most :data:`MAX_BROADCAST_BYTES`, else ``None``.
 
-    The row count is measured with a Spark job over the small side only, so the
-    broadcast rests on a proven size, not on an estimate. The count stops after
-    ``max_rows + 1`` rows, so checking a side far above the bound costs no more
-    than the bound.
+    The size is summed by a Spark job over the small side only, so the broadcast
+    rests on a proven bound, not on an estimate, however long its texts are.
     """
     if df.isStreaming:
         return None
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else None
+    size = F.lit(16)
+    for name in df.columns:
+        size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 8
+    total = df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if total <= MAX_BROADCAST_BYTES else None
 
 
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``large`` to ``small``, broadcasting ``small`` only when its measured size allows."""
-    side = broadcast_if_small(small, max_rows)
+    side = broadcast_if_small(small)
     return large.join(side if side is not None else small, on, how)

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from cardwatch.operators import joins
 from cardwatch.operators.alerts import distinct_fraud_alerts, fraud_card_alerts, high_value_alerts
+from cardwatch.plans.layers import Layers
 from helpers import cardholder_rows, silver_rows, watchlist_rows
 
 TS = "2026-03-10T12:00:00Z"
@@ -89,7 +91,6 @@ def test_fraud_match_rules(spark):
 
 
 def test_salted_join_gives_the_same_alerts(spark, small_tables):
-    from cardwatch.plans.layers import Layers
 
     L = Layers(spark, small_tables)
     plain = fraud_card_alerts(L.silver_transactions, L.silver_watchlist, L.cardholders).drop("alert_timestamp")
@@ -98,3 +99,13 @@ def test_salted_join_gives_the_same_alerts(spark, small_tables):
     ).drop("alert_timestamp")
     assert plain.count() > 0
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+
+
+def test_alerts_are_the_same_without_any_broadcast(spark, small_tables, monkeypatch):
+    def alert_ids():
+        L = Layers(spark, small_tables)
+        return [sorted(r[0] for r in df.select("alert_id").collect()) for df in (L.high_value_alerts, L.fraud_card_alerts)]
+
+    broadcast = alert_ids()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert alert_ids() == broadcast
