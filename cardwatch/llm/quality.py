@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.tables import broadcast_if_bounded, stored
 
-#: Share of a document that each rule looks at, as SQL over the feature columns; higher is worse.
+#: What each rule looks at, from 0 to 1 and higher for worse, as SQL over the feature columns. Characters per
+#: word go by their square root: good text has few, so their cutoffs lie closer together near 0.
 RULES = {
-    "symbol_share": "n_symbols / n_words",
-    "shout_share": "n_shouts / n_words",
-    "dup_line_share": "n_dup_lines / n_lines",
-    "repeat_share": "n_repeat_words / n_words",
+    "symbol_share": "sqrt(try_divide(n_symbols, n_words))",
+    "shout_share": "sqrt(try_divide(n_shouts, n_words))",
+    "dup_line_share": "try_divide(n_dup_lines, n_lines)",
+    "repeat_share": "try_divide(n_repeat_words, n_words)",
 }
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_shouts", "n_lines", "n_dup_lines", "n_repeat_words")
 
 _BLANK = r"[\x20\x09-\x0D]+"
 _WINDOW = 8  # words
-_LEVELS = 20  # cutoffs tried per rule, evenly spaced from 0 to 1
+_LEVELS = 20  # cutoffs tried, evenly spaced from 0 to 1
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -107,48 +108,55 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, at_k * F.aggregate(down, first, add, lambda state: state["total"])).otherwise(1.0)
 
 
-def _level(share: str) -> Column:
-    """The first of the evenly spaced cutoffs that the share does not exceed."""
-    return F.least(F.lit(_LEVELS), F.coalesce(F.ceil(F.expr(share) * _LEVELS), F.lit(0))).cast("int")
+def _level() -> Column:
+    """The first of the evenly spaced cutoffs that no rule's share exceeds."""
+    return F.greatest(*(F.least(F.lit(_LEVELS), F.coalesce(F.ceil(F.expr(share) * _LEVELS), F.lit(0))) for share in RULES.values())).cast("int")
 
 
 def calibrated_cutoffs(good: DataFrame, stratum: str, max_false_rejection: float, error: float) -> DataFrame:
-    """``(stratum, cutoffs map<rule, level>)``: the strictest cutoffs proven safe on ``good`` documents.
+    """``(stratum, cutoff)``: the strictest cutoff for all rules together that is proven safe on ``good`` documents.
 
-    A cutoff is safe if, were its true rate of rejected good documents above its
-    share of ``max_false_rejection``, so few rejections on the holdout would be less
-    likely than ``error`` divided by all cutoffs tried in all strata (exact
-    binomial test, Bonferroni correction). A rule without a safe cutoff in a
-    stratum is left out there.
+    Cutoffs are tested from loose to strict until one fails, so they share one error
+    probability: ``error`` divided by the strata and their pool. A cutoff fails unless
+    so few rejections would be less likely than that, were more than
+    ``max_false_rejection`` of good documents rejected (exact binomial test).
+
+    A stratum with too few documents to prove any cutoff takes the one proven on all
+    strata together, or the next looser one that rejects at most
+    ``max_false_rejection`` of the stratum's own. Strata without a cutoff have no row.
     """
-    tests = max(1, good.select(stratum).distinct().count()) * len(RULES) * _LEVELS
-    levels = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), _level(share).alias("level")) for rule, share in RULES.items())))
-    counts = good.select(stratum, levels.alias("r")).groupBy(stratum, "r.rule", "r.level").agg(F.count("*").alias("docs"))
-    per_rule = counts.groupBy(stratum, "rule").agg(F.sum("docs").alias("n"), F.collect_list(F.struct("level", "docs")).alias("levels"))
-    tried = per_rule.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
-    above = F.aggregate(F.filter("levels", lambda x: x["level"] > F.col("cutoff")), F.lit(0).cast("bigint"), lambda total, x: total + x["docs"])
-    safe = tried.withColumn("above", above).where(binomial_tail(F.col("above"), F.col("n"), max_false_rejection / len(RULES)) <= error / tests)
-    strictest = safe.groupBy(stratum, "rule").agg(F.min("cutoff").alias("cutoff"))
-    return strictest.groupBy(stratum).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    counts = stored(good.groupBy(stratum, _level().alias("level")).agg(F.count("*").alias("docs")), "levels")
+    error /= counts.select(stratum).distinct().count() + 1
+
+    def tried(levels: DataFrame, *keys: str) -> DataFrame:
+        """Every cutoff with the documents above it; stricter ones reject no fewer, so the strictest proven one ends the sequence."""
+        totals = levels.groupBy(*keys).agg(F.sum("docs").alias("n"), F.collect_list(F.struct("level", "docs")).alias("levels"))
+        each = totals.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
+        above = F.aggregate(F.filter("levels", lambda x: x["level"] > F.col("cutoff")), F.lit(0).cast("bigint"), lambda total, x: total + x["docs"])
+        return each.withColumn("above", above)
+
+    proven = binomial_tail(F.col("above"), F.col("n"), max_false_rejection) <= error
+    pooled = tried(counts.groupBy("level").agg(F.sum("docs").alias("docs"))).where(proven).agg(F.min("cutoff")).first()[0]
+    too_few = F.pow(F.lit(1 - max_false_rejection), F.col("n")) > error
+    borrowed = too_few & (F.col("cutoff") >= F.lit(pooled).cast("int")) & (F.col("above") <= max_false_rejection * F.col("n"))
+    return tried(counts, stratum).where(proven | borrowed).groupBy(stratum).agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge_quality(featured: DataFrame, labels: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.01, error: float = 0.05) -> DataFrame:
     """``featured`` (from :func:`quality_features`) with ``kept``: false if a base rule or a calibrated rule rejects it.
 
     ``labels (doc_id, quality)`` calibrates the rules per ``stratum`` so that, with
-    probability 1 - ``error``, none rejects more than ``max_false_rejection`` of its
-    good documents (quality 1) that pass the base rules. Copies of a text count
-    once, since they are no independent evidence; a document also labelled bad is
-    not good. Strata with too few labels, or none, are held to the base rules
-    only. Rows without a stratum form one.
+    probability 1 - ``error``, they reject at most ``max_false_rejection`` of its good
+    documents (quality 1) that pass the base rules. Copies of a text count once,
+    since they are no independent evidence; a document also labelled bad is not
+    good. For strata with too few labels this holds over all strata together;
+    those with none are held to the base rules only. Rows without a stratum form one.
     """
     featured = stored(featured.drop("kept"), "quality")
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality")).where("_quality = 1")
     holdout = featured.where("not base_failed").join(good, "doc_id", "left_semi").select(stratum, "text_key", *FEATURES).dropDuplicates([stratum, "text_key"])
-    cutoffs = stored(calibrated_cutoffs(holdout, stratum, max_false_rejection, error).withColumnRenamed(stratum, "_stratum"), "cutoffs")
-    known = broadcast_if_bounded(cutoffs, F.coalesce(F.octet_length(F.col("_stratum").cast("string")), F.lit(0)) + 64 * len(RULES))
+    cutoffs = stored(calibrated_cutoffs(holdout, stratum, max_false_rejection, error).select(F.col(stratum).alias("_stratum"), F.col("cutoff").alias("_cutoff")), "cutoffs")
+    known = broadcast_if_bounded(cutoffs, F.coalesce(F.octet_length(F.col("_stratum").cast("string")), F.lit(0)) + 16)
     judged = featured.join(known, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-    rejected = F.lit(False)
-    for rule, share in RULES.items():
-        rejected |= F.coalesce(_level(share) > F.col("cutoffs")[rule], F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("_stratum", "cutoffs")
+    rejected = F.coalesce(_level() > F.col("_cutoff"), F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("_stratum", "_cutoff")

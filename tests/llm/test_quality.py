@@ -56,3 +56,15 @@ def test_calibrated_rules_reject_bad_documents_and_keep_good_ones(spark):
     assert sorted(kept) == [*range(600), 800, 801]  # no labels in the other languages: base rules only
     assert judge_quality(docs, labels.limit(0)).where("kept").count() == 702
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_languages_with_few_labels_take_the_pooled_cutoff(spark):
+    rng = random.Random(3)
+    text = lambda mark: " ".join("".join(rng.choices("abcdefghij", k=6)) + mark for _ in range(25))
+    good = [(i, text(""), "en" if i < 1000 else "es", 0) for i in range(1060)]
+    loud_by_habit = [(i, text("!"), "fr", 0) for i in (2000, 2001)]
+    unlabelled = [(3000, text("!"), "en", 0), (3001, text("!"), "es", 0), (3002, text("!"), "fr", 0), (3003, text("!"), "de", 0)]
+    docs = quality_features(spark.createDataFrame(good + loud_by_habit + unlabelled, SCHEMA))
+    labels = spark.createDataFrame([(row[0], 1) for row in good + loud_by_habit], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in judge_quality(docs, labels).where("kept").collect()}
+    assert kept == {*range(1060), 2000, 2001, 3002, 3003}  # French labels speak against the cutoff, German has none
