@@ -48,7 +48,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines their source repeats over its pages, and how many lines went."""
-    return drop_site_boilerplate(_table(spark, tables_dir, "documents")).select("doc_id", "source", "n_lines", "n_dropped", "text")
+    return drop_site_boilerplate(_table(spark, tables_dir, "documents"), language="lang").select("doc_id", "source", "n_lines", "n_dropped", "text")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

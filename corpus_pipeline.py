@@ -30,7 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats over its pages."""
-    return drop_site_boilerplate(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    return drop_site_boilerplate(docs, language="lang").withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
