@@ -20,7 +20,6 @@ def drop_site_boilerplate(docs: DataFrame, site: str = "source", language: str |
     language of a site counts as a site, since templates are translated. Pages with
     the same text count as one page, so a much-copied article is not mistaken for a
     template. Lines are compared without surrounding blanks; blank lines always stay.
-    Sites of fewer than 20 pages keep all lines.
 
     No row is dropped: a page of boilerplate alone keeps an empty text. NULL texts
     stay NULL with 0 lines. Rows without a site form one site. Repeated rows stay.
@@ -30,7 +29,7 @@ def drop_site_boilerplate(docs: DataFrame, site: str = "source", language: str |
     keys = F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), _line_key))
     place = F.struct(F.col(site).cast("string").alias("site"), (F.col(language) if language else F.lit(None)).cast("string").alias("language"))
     pages = docs.where(F.col("text").isNotNull()).select(place.alias("_site"), F.xxhash64("text").alias("_page"), keys.alias("_keys"))
-    totals = pages.select("_site", "_page").distinct().groupBy("_site").agg(F.count("*").alias("_pages")).where(F.col("_pages") >= 20)
+    totals = pages.select("_site", "_page").distinct().groupBy("_site").agg(F.count("*").alias("_pages"))
     found = pages.select("_site", "_page", F.explode("_keys").alias("_line")).distinct().groupBy("_site", "_line").agg(F.count("*").alias("_found")).where(F.col("_found") >= min_pages)
     # a site has at most (its lines per page) / max_share such lines
     frequent = found.alias("f").join(totals.alias("t"), F.col("f._site").eqNullSafe(F.col("t._site"))).where(F.col("_found") > max_share * F.col("_pages"))
