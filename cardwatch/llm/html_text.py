@@ -29,15 +29,21 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NEVER_TEXT = frozenset(
-    "aside button canvas datalist dialog footer form head iframe math menu nav noscript object script select style svg template textarea title".split()
+    "aside button canvas datalist dialog footer head iframe math menu nav noscript object script select style svg template textarea title".split()
 )
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _ARTICLE = frozenset({"article", "main"})
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Names that sites give to what surrounds an article, as whole words of a class or id.
+# Names that sites give to what surrounds an article.
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr login menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promoted promotion recommended related replies share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# What a class or id may say besides, as in "cookie-bar"; with other words, as in "has-sidebar", it names something else.
+_NAME_FILLERS = frozenset(
+    "area bar block bottom box btn button buttons card center column container form global header icons inner item items left link links list main mobile module "
+    "overlay panel posts primary right row secondary section site slot sticky stories text title top unit wrap wrapper".split()
+)
 
 
 @dataclass
@@ -53,59 +59,79 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool]] = []  # element, whether its text is left out
-        self._left_out = self._links = self._articles = self._linked = 0
-        self._parts: list[str] = []
+        self._blocks: list[tuple[list[tuple[str, bool, tuple[int, ...]]], bool, bool]] = []
+        self._open: list[tuple[str, bool, tuple[int, ...]]] = []  # element, whether its text is left out, doubtful elements around it
+        self._around: tuple[int, ...] = ()  # numbers of the open elements that are left out unless the article is in them
+        self._doubtful = 0
+        self._holders: dict[str, list[tuple[int, ...]]] = {"main": [], "article": []}
+        self._left_out = self._links = self._articles = 0
+        self._parts: list[tuple[str, bool, tuple[int, ...]]] = []  # text, whether linked, doubtful elements around it
         self._heading = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self._open and self._open[-1][0] == "head" and tag not in _IN_HEAD):
+            self._end("head")
         if tag in _BLOCKS:
             self._end_block()
             self._close_implied(tag)
         elif tag == "br":
-            self._parts.append(" ")
+            self._parts.append((" ", False, ()))
         if tag in _VOID:
             return
-        out = _is_furniture(tag, dict(attrs), self._articles > 0)
-        self._open.append((tag, out))
+        found = dict(attrs)
+        out = _is_furniture(tag, found, self._articles > 0)
+        self._open.append((tag, out, self._around))
         self._count(tag, out, 1)
+        if tag in _ARTICLE and not self._left_out:
+            self._holders[tag].append(self._around)
+        elif _may_be_furniture(tag, found):
+            self._doubtful += 1
+            self._around += (self._doubtful,)
         if re.fullmatch("h[1-6]", tag):
             self._heading = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        if any(name == tag for name, _ in self._open):
-            while self._pop() != tag:
-                pass
+        self._end(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes void elements only
 
     def handle_data(self, data: str) -> None:
         if not self._left_out:
-            self._parts.append(data)
-            if self._links:
-                self._linked += len(data)
+            self._parts.append((data, self._links > 0, self._around))
 
     def finish(self) -> list[Block]:
         self.close()
         self._end_block()
-        return self.blocks
+        # comments and teasers may be articles too, so only the outermost articles count
+        articles = self._holders["article"]
+        holders = self._holders["main"] or [x for x in articles if len(x) == min(map(len, articles))]
+        kept = {number for around in holders for number in around}
+        blocks = []
+        for parts, inside, heading in self._blocks:
+            shown = [(data, linked) for data, linked, around in parts if kept.issuperset(around)]
+            if text := " ".join("".join(data for data, _ in shown).split()):
+                blocks.append(Block(text, sum(len(data) for data, linked in shown if linked), inside, heading))
+        return blocks
+
+    def _end(self, tag: str) -> None:
+        """Close the innermost open element of this name, if any, and what is open inside it."""
+        if any(opened[0] == tag for opened in self._open):
+            while self._pop() != tag:
+                pass
 
     def _close_implied(self, tag: str) -> None:
         """End the paragraph or list item that this start tag ends without saying so."""
         while self._open and (self._open[-1][0] in ("p", "a") or self._open[-1][0] in _CLOSED_BY_NEXT.get(tag, ())):
-            if self._open[-1][0] == "a" and not any(name == "p" for name, _ in self._open):
+            if self._open[-1][0] == "a" and not any(opened[0] == "p" for opened in self._open):
                 break
             self._pop()
-        if any(name == "p" for name, _ in self._open):  # inline elements left open in the paragraph
-            while self._pop() != "p":
-                pass
+        self._end("p")  # with inline elements left open in the paragraph
 
     def _pop(self) -> str:
-        tag, out = self._open.pop()
+        tag, out, self._around = self._open.pop()
         self._count(tag, out, -1)
         return tag
 
@@ -115,10 +141,9 @@ class _Blocks(HTMLParser):
         self._articles += by * (tag in _ARTICLE)
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text:
-            self.blocks.append(Block(text, self._linked, self._articles > 0, self._heading))
-        self._parts, self._linked, self._heading = [], 0, False
+        if self._parts:
+            self._blocks.append((self._parts, self._articles > 0, self._heading))
+        self._parts, self._heading = [], False
 
 
 def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
@@ -126,9 +151,17 @@ def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> b
         return True
     if tag in ("html", "body") or tag in _ARTICLE:
         return False
-    names = re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
-    return hidden or attrs.get("role") in _FURNITURE_ROLES or not _FURNITURE_NAMES.isdisjoint(names)
+    return hidden or attrs.get("role") in _FURNITURE_ROLES
+
+
+def _may_be_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
+    """Forms, and elements with a furniture name; some sites put such an element around the whole page."""
+    if tag in ("html", "body") or tag in _ARTICLE:
+        return False
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+    words = (set(re.findall(r"[^\W\d_]+", name)) for name in names)
+    return tag == "form" or any(not _FURNITURE_NAMES.isdisjoint(w) and w <= _FURNITURE_NAMES | _NAME_FILLERS for w in words)
 
 
 def _first_pass(block: Block, stop_density: float, link_density: float, long_chars: int) -> bool | None:
@@ -148,7 +181,8 @@ def main_text(html: str | None, stop_density: float = 0.15, link_density: float
     """The article of a page, one block per line; empty if there is none.
 
     Navigation, headers, footers, side bars, notices, adverts, forms, comments and
-    hidden elements are left out by element, role or name. The other blocks pass
+    hidden elements are left out by element, role or name; forms and elements known
+    by name alone are not if they contain the article. The other blocks pass
     two rules. First, a block mostly of links is furniture; one in an ``article``
     or ``main`` element, or a long one with many stop words, is text; a long one
     without them is furniture. Then each short block still undecided takes the
