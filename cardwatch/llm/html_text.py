@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from cardwatch.session import ship_package
 
-# Function words of the languages that pages are written in; running text is full of them.
+# Function words of these languages; running text is full of them.
+STOP_WORD_LANGUAGES = frozenset({"en", "de", "fr", "es"})
 STOP_WORDS = frozenset(
     (
         "a an and are as at be by for from had has have he in is it its not of on or that the their they this to was were which will with "
@@ -67,6 +68,7 @@ class _Blocks(HTMLParser):
         self._left_out = self._links = self._articles = 0
         self._parts: list[tuple[str, bool, tuple[int, ...]]] = []  # text, whether linked, doubtful elements around it
         self._heading = False
+        self.language = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (self._open and self._open[-1][0] == "head" and tag not in _IN_HEAD):
@@ -79,6 +81,8 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             return
         found = dict(attrs)
+        if tag == "html":
+            self.language = re.split("[-_]", (found.get("lang") or "").strip().lower())[0]
         out = _is_furniture(tag, found, self._articles > 0)
         self._open.append((tag, out, self._around))
         self._count(tag, out, 1)
@@ -164,17 +168,21 @@ def _may_be_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
     return tag == "form" or any(not _FURNITURE_NAMES.isdisjoint(w) and w <= _FURNITURE_NAMES | _NAME_FILLERS for w in words)
 
 
-def _first_pass(block: Block, stop_density: float, link_density: float, long_chars: int) -> bool | None:
-    """Text, furniture, or None where the block is too short to tell."""
-    if block.linked > link_density * len(block.text):
-        return False
-    if block.inside:
-        return True
-    words = block.text.lower().split()
-    running = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if len(block.text) >= long_chars:
-        return running >= stop_density
-    return None
+def _runs(text: str, stop_density: float) -> bool:
+    """Whether so many of the words are stop words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= stop_density * len(words)
+
+
+def _first_pass(blocks: list[Block], language: str, stop_density: float, link_density: float, long_chars: int) -> list[bool | None]:
+    """For each block: text, furniture, or None where it is too short to tell or its language has no stop words here."""
+    labels: list[bool | None] = [True if b.inside else False if b.linked > link_density * len(b.text) else None for b in blocks]
+    running = {i: _runs(b.text, stop_density) for i, b in enumerate(blocks) if labels[i] is None and len(b.text) >= long_chars}
+    # a page may name no language, or a wrong one: then no long block has stop words
+    if language in STOP_WORD_LANGUAGES | {""} and any(running.values()):
+        for i, label in running.items():
+            labels[i] = label
+    return labels
 
 
 def main_text(html: str | None, stop_density: float = 0.15, link_density: float = 0.5, long_chars: int = 80) -> str:
@@ -183,16 +191,17 @@ def main_text(html: str | None, stop_density: float = 0.15, link_density: float
     Navigation, headers, footers, side bars, notices, adverts, forms, comments and
     hidden elements are left out by element, role or name; forms and elements known
     by name alone are not if they contain the article. The other blocks pass
-    two rules. First, a block mostly of links is furniture; one in an ``article``
-    or ``main`` element, or a long one with many stop words, is text; a long one
-    without them is furniture. Then each short block still undecided takes the
-    label of its nearest decided neighbours: text if either side is (a heading: if
-    the following one is). A page without any decided text keeps its short blocks.
+    two rules. First, a block in an ``article`` or ``main`` element is text; elsewhere
+    one mostly of links is furniture, a long one with many stop words is text, and a
+    long one without them is furniture if the page's language has a stop-word list.
+    Then each block still undecided takes the label of its nearest decided
+    neighbours: text if either side is (a heading: if the following one is). A page
+    without any decided text keeps its undecided blocks.
     """
     parser = _Blocks()
     parser.feed(html or "")
     blocks = parser.finish()
-    labels = [_first_pass(b, stop_density, link_density, long_chars) for b in blocks]
+    labels = _first_pass(blocks, parser.language, stop_density, link_density, long_chars)
     before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
     kept = []
     for block, label, left, right in zip(blocks, labels, before, after, strict=True):
