@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.tables import broadcast_if_bounded, stored
 
+# What is assigned to a password, token, secret or key: all between quotes, or up to a blank without closing marks.
+_ASSIGNED = r"""(?<=[=:>\s"'])(?<=(?i:password|passwd|passphrase|pwd|token|secret|key)["']?\s{0,2}(?:=>|:=|=|:)\s{0,2}"""
+_VALUE = rf"""{_ASSIGNED}["'])[^"'\r\n]++(?=["'])|{_ASSIGNED})[^\s"'=>:](?:[^\s"']*[^\s"',;.)\]}}])?"""
+# Keys that providers mark by how they start.
+_PREFIXED = r"(?<![A-Za-z0-9+/_-])(?:A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9+/_-])|(?:gh[opsur]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abeprs]-|AIza)[A-Za-z0-9_-]{16,}+)"
 # A run of 16 or more key characters with a digit among them.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+_KEY_LIKE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+_CANDIDATE = f"{_VALUE}|{_PREFIXED}|{_KEY_LIKE}"
 _CONTEXT_CHARS = 60
 _SHAPE = ["length", "from_lower", "from_upper", "from_digit", "variety", "dictionary_share"]
 
@@ -20,6 +26,8 @@ _SHAPE = ["length", "from_lower", "from_upper", "from_digit", "variety", "dictio
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every run of characters in ``text`` that could be a credential, with what stands around it.
 
+    These are values assigned to a password, token, secret or key, keys with a
+    provider's prefix, and long runs of key characters with a digit.
     Columns: doc_id, path, ``nth`` (0 for the document's first), candidate,
     ``before`` and ``after`` (up to 60 characters). NULL texts have none.
     """
