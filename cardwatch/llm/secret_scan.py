@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.tables import broadcast_if_bounded, stored
 
 # What is assigned to a password, token, secret or key: all between quotes, or up to a blank without closing marks.
-_ASSIGNED = r"""(?<=[=:>\s"'])(?<=(?i:password|passwd|passphrase|pwd|token|secret|key)["']?\s{0,2}(?:=>|:=|=|:)\s{0,2}"""
+_ASSIGNED = r"""(?<=[=:>\s"'])(?<=[=:>]\s{0,2}["']?)(?<=(?i:password|passwd|passphrase|pwd|token|secret|key)["']?\s{0,2}(?:=>|:=|=|:)\s{0,2}"""
 _VALUE = rf"""{_ASSIGNED}["'])[^"'\r\n]++(?=["'])|{_ASSIGNED})[^\s"'=>:](?:[^\s"']*[^\s"',;.)\]}}])?"""
 # Keys that providers mark by how they start.
 _PREFIXED = r"(?<![A-Za-z0-9+/_-])(?:A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9+/_-])|(?:gh[opsur]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abeprs]-|AIza)[A-Za-z0-9_-]{16,}+)"
