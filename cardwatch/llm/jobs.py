@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.decontaminate import benchmark_overlap
+from cardwatch.llm.genetic_packing import document_pieces, pack_documents
 from cardwatch.llm.html_text import extract_main_text
 from cardwatch.llm.line_dedup import drop_site_boilerplate
 from cardwatch.llm.packing import pack_pieces, token_pieces
@@ -16,6 +17,7 @@ from cardwatch.llm.shards import kd_shards, text_place
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.token_files import read_token_files, write_token_files
 from cardwatch.llm.warc import header_value, read_archive, sha1_base32, write_archive
+from cardwatch.llm.whitening import whitened_components
 from cardwatch.session import work_root
 
 END_ID = 2
@@ -104,3 +106,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality figures, and whether it passes the base rules and the calibrated ones."""
     docs = quality_features(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")).drop("text")
     return judge_quality(docs, _table(spark, tables_dir, "labels")).drop("text_key", "lang", *RULES)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitened_components(_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def whole_documents_packed(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies in as few sequences of 2048 tokens as possible, cut only if it is longer."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = document_pieces(_table(spark, tables_dir, "documents"), tokenizer, 0, 2048)
+    return pack_documents(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
