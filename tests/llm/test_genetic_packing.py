@@ -30,9 +30,9 @@ def _fewest_by_trying_all(sizes, capacity):
     return best
 
 
-def _check(sequences, sizes, capacity):
-    assert sorted(i for s in sequences for i in s) == list(range(len(sizes)))
-    assert all(0 < sum(sizes[i] for i in s) <= capacity for s in sequences)
+def _check(packing, sizes, capacity):
+    assert sorted(i for _, own in packing for i in own) == list(range(len(sizes)))
+    assert all(0 < filled == sum(sizes[i] for i in own) <= capacity for filled, own in packing)
 
 
 def test_small_packings_are_best():
