@@ -6,6 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_STRING = r'("(?:[^"\\]|\\.)*+")'
+_FRACTION = r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
+_MARK = "\x01"  # JSON text cannot hold it unescaped
+
+
+def numbers_as_text(json: Column) -> Column:
+    """The JSON text with every number turned into a string of its digits as they were sent."""
+    marked = F.regexp_replace(json, rf"{_STRING}|({_FRACTION}|-?[0-9]++)", f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+
+
+def fractions_marked(json: Column) -> Column:
+    """The JSON text with 0.5 for every number written with a point or exponent, so that 2.0 is not read as a whole number."""
+    marked = F.regexp_replace(json, f"{_STRING}|{_FRACTION}", f"$1{_MARK}")
+    return F.replace(F.replace(marked, F.lit('"' + _MARK), F.lit('"')), F.lit(_MARK), F.lit("0.5"))
+
+
 def json_object_members(text: Column) -> Column:
     """``map<string, variant>`` of the members when the text is one JSON object, else NULL.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardwatch.functions.json_members import numbers_as_text
 from cardwatch.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 # ISO-8601 event time: date, 'T' or a space, time with optional fraction, and an
@@ -49,11 +50,8 @@ def payload_field(name: str, value: Column) -> Column:
         return F.when(kind == "BOOLEAN", field.cast("boolean"))
     if wanted == "double":
         return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), field.cast("double"))
-    as_sent = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return (
-        F.when(kind.isin("STRING", "BIGINT"), field.cast("string"))
-        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.nullif(as_sent, F.lit("")), field.cast("string")))
-    )
+    as_sent = F.from_json(numbers_as_text(value), f"{name} string")[name]
+    return F.when(kind.isin("STRING", "BIGINT"), field.cast("string")).when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), as_sent)
 
 
 def event_time(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import processing_time
-from cardwatch.functions.json_members import json_object_members, rescued_members
+from cardwatch.functions.json_members import json_object_members, numbers_as_text, rescued_members
 from cardwatch.functions.parsing import decode_utf8
 from cardwatch.schemas import BRONZE_TRANSACTION_COLUMNS, BRONZE_WATCHLIST_COLUMNS, WATCHLIST_FIELDS, WATCHLIST_SCHEMA
 
@@ -33,6 +33,12 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.trim(line, F.lit(" \t\r\n\f\u000b")) == "")
 
 
+def _as_given(name: str) -> Column:
+    """A field's text; a number keeps its digits, which the plain reading may have rewritten."""
+    parsed = F.col(f"record.parsed.{name}")
+    return F.when(parsed.rlike("^-?[0-9]"), F.col(f"record.exact.{name}")).otherwise(parsed)
+
+
 def watchlist_records(lines: DataFrame) -> DataFrame:
     """Parse watchlist lines into the eleven text fields plus ``_rescued_data``.
 
@@ -41,13 +47,13 @@ def watchlist_records(lines: DataFrame) -> DataFrame:
     keep their JSON text. Extra columns of ``lines`` are carried along.
     """
     members = json_object_members(F.col("line"))
-    parsed = F.from_json(F.col("line"), WATCHLIST_SCHEMA)
-    record = F.when(members.isNotNull(), parsed)
+    parsed, exact = (F.from_json(line, WATCHLIST_SCHEMA) for line in (F.col("line"), numbers_as_text(F.col("line"))))
+    record = F.when(members.isNotNull(), F.struct(parsed.alias("parsed"), exact.alias("exact")))
     extra = [c for c in lines.columns if c != "line"]
     return (
         lines.where(~is_blank(F.col("line")))
         .select(record.alias("record"), rescued_members(F.col("line"), WATCHLIST_FIELDS).alias("_rescued_data"), *extra)
-        .select(*[F.col("record").getField(n).alias(n) for n in WATCHLIST_FIELDS], "_rescued_data", *extra)
+        .select(*[_as_given(n).alias(n) for n in WATCHLIST_FIELDS], "_rescued_data", *extra)
     )
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.json_members import json_object_members
+from cardwatch.functions.json_members import fractions_marked, json_object_members
 from cardwatch.operators.bronze import watchlist_records
 from cardwatch.operators.silver import normalise_watchlist
 from cardwatch.schemas import WATCHLIST_FIELDS
@@ -70,20 +70,24 @@ def watchlist_rescued_fields(lines: DataFrame) -> DataFrame:
 _DECIMAL = re.compile(r"DECIMAL\((\d+),(\d+)\)")
 
 
+_MEMBER = re.compile(r"(?:`((?:[^`]|``)*)`|([^`:<>, ]+)): ")
+
+
 def _split_members(body: str) -> list[tuple[str, str]]:
-    """Split ``a: T, b: OBJECT<...>`` at top-level commas into (name, type) pairs."""
-    out, depth, start = [], 0, 0
-    for i, ch in enumerate(body + ","):
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            part = body[start:i].strip()
-            if part:
-                name, _, typ = part.partition(": ")
-                out.append((name, typ))
-            start = i + 1
+    """Split ``a: T, `b c`: OBJECT<...>`` into (name, type) pairs; names with other characters stand in backticks."""
+    out, at = [], 0
+    while name := _MEMBER.match(body, at):
+        start = at = name.end()
+        depth = 0
+        while at < len(body) and (depth or body[at] != ","):
+            if body[at] == "`":  # a quoted name may hold any character
+                at = _MEMBER.match(body, at).end()
+                continue
+            depth += (body[at] in "<(") - (body[at] in ">)")
+            at += 1
+        quoted, plain = name.groups()
+        out.append((plain if quoted is None else quoted.replace("``", "`"), body[start:at]))
+        at += len(", ")
     return out
 
 
@@ -125,7 +129,7 @@ def watchlist_schema_inference(lines: DataFrame) -> DataFrame:
     distinct key, goes through the small naming helper.
     """
     ship_package(lines.sparkSession)
-    members = json_object_members(F.col("line"))
+    members = json_object_members(fractions_marked(F.col("line")))
     return (
         lines.select(F.explode(members).alias("field_name", "value"))
         .groupBy("field_name")

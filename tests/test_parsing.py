@@ -55,6 +55,13 @@ def test_payload_field_rules(spark):
     assert rows[5].transaction_id == "1234567890123" and rows[5].card_number == "4000"
 
 
+def test_text_fields_keep_the_digits_of_their_own_member(spark):
+    # made-up payload for the test
+    value = '{"extra":{"customer_id":5.10},"note":"\\"customer_id\\": 1.10","transaction_id":"T1","customer_id":7.20,"card_number":4e3,"merchant_id":12345678901234567890123}'
+    row = silver_transactions(bronze_transactions(envelopes(spark, [value]))).first()
+    assert (row.transaction_id, row.customer_id, row.card_number, row.merchant_id) == ("T1", "7.20", "4e3", "12345678901234567890123")
+
+
 def test_malformed_payloads_are_dropped_and_counted(spark):
     # made-up payloads for the test, deliberately corrupted
     values = [

@@ -94,3 +94,20 @@ def test_json_type_names():
     assert json_type_name("VARIANT") == "string"
     assert json_type_name("VOID") == "string"
     assert json_type_name("INT") == "bigint"
+
+
+def test_numbers_keep_their_digits(spark):
+    # made-up line for the test
+    line = '{"watchlist_id":5.10,"risk_level":1e2,"action":"7.0, \\"x\\": 8.10","city":{"zip":1.50},"country":-0.0,"status":true}'
+    row = bronze_watchlist(spark.createDataFrame([("/l/a.json", line)], "source_file string, line string")).first()
+    assert (row.watchlist_id, row.risk_level, row.action, row.country, row.status) == ("5.10", "1e2", '7.0, "x": 8.10', "-0.0", "true")
+    assert json.loads(row.city) == {"zip": 1.5}
+
+
+def test_inferred_members_of_any_name(spark):
+    # made-up lines for the test
+    lines = ['{"m":{"x,y":1,"k: v":"a","a`b":true,"p":2,"<":{"c>d":1}},"n":1,"i":3}', '{"m":{"p":2.0},"n":2.0,"i":4,"t":"5.0"}']
+    found = watchlist_schema_inference(spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_number int, line string"))
+    assert {r.field_name: r.field_type for r in found.collect()} == {
+        "m": "struct<<:struct<c>d:bigint>,a`b:boolean,k: v:string,p:double,x,y:bigint>", "n": "double", "i": "bigint", "t": "string",
+    }
