@@ -20,7 +20,9 @@ _PREFIXED = r"(?<![A-Za-z0-9+/_-])(?:A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9+/_-])|(?:g
 _KEY_LIKE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 _CANDIDATE = f"{_VALUE}|{_PREFIXED}|{_KEY_LIKE}"
 _CONTEXT_CHARS = 60
-_SHAPE = ["length", "from_lower", "from_upper", "from_digit", "variety", "dictionary_share"]
+_KINDS = {"lower": "a-z", "upper": "A-Z", "digit": "0-9", "mark": "^a-zA-Z0-9"}
+_TRANSITIONS = {f"{one}_{next_}": f"(?<=[{_KINDS[one]}])[{_KINDS[next_]}]" for one in _KINDS for next_ in _KINDS}
+_SHAPE = ["length", "variety", "dictionary_share", *_TRANSITIONS]
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -63,7 +65,6 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     parts = findings.select("candidate").distinct().select("candidate", F.explode(_word_parts("candidate")).alias("word"))
     covered = parts.join(dictionary, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("_covered"))
     length = F.length("candidate").cast("double")
-    follows = {"from_lower": "[a-z](?=[^a-z])", "from_upper": "[A-Z](?=[^A-Z])", "from_digit": "[0-9](?=[^0-9])"}
     context = F.concat(
         F.transform(F.split(F.coalesce(F.col("path").cast("string"), F.lit("")), "[/.]"), lambda part: F.concat(F.lit("path "), part)),
         F.transform(F.slice(F.reverse(F.array_remove(F.split(F.lower("before"), r"[^\p{L}]+"), "")), 1, 2), lambda word: F.concat(F.lit("before "), word)),
@@ -71,15 +72,15 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     return findings.join(covered, "candidate", "left").withColumns(
         {"length": length, "variety": F.size(F.array_distinct(F.split("candidate", ""))) / length, "dictionary_share": F.coalesce(F.col("_covered") / length, F.lit(0.0)), "context": context}
-        | {name: F.regexp_count("candidate", F.lit(pattern)) / length for name, pattern in follows.items()}
+        | {name: F.regexp_count("candidate", F.lit(pattern)) / length for name, pattern in _TRANSITIONS.items()}
     ).drop("_covered")
 
 
 def train_filter(labelled: DataFrame, dictionary: DataFrame, max_per_class: int = 10_000, trees: int = 30, seed: int = 7) -> PipelineModel:
     """A random forest on ``labelled`` findings: columns of :func:`find_candidates` and ``is_secret``.
 
-    Looks at the candidate's length, how often its characters change class, how
-    much of it dictionary words cover, its path, and the words beside it. At most
+    Looks at the candidate's length, how often a character of one kind follows one of
+    another, how much of it dictionary words cover, its path, and the words beside it. At most
     ``max_per_class`` findings of each class are used, chosen by hash.
     """
     by_hash = [F.xxhash64("candidate", "doc_id", "nth"), "candidate"]
@@ -95,11 +96,16 @@ def train_filter(labelled: DataFrame, dictionary: DataFrame, max_per_class: int
 def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source", min_probability: float = 0.5) -> DataFrame:
     """Every candidate in ``docs (doc_id, text, <path>)`` with ``probability`` and ``is_secret``.
 
-    ``labelled`` findings train the filter and must have both classes. Documents
-    without candidates have no row; repeated documents repeat theirs.
+    ``labelled`` findings train the filter. If they lack secrets or harmless findings
+    there is nothing to learn: every candidate is taken for a secret, its probability NULL.
+    Documents without candidates have no row; repeated documents repeat theirs.
     """
-    found = stored(find_candidates(docs, path), "candidates")
+    found, labelled = stored(find_candidates(docs, path), "candidates"), stored(labelled, "labelled")
+    shown = ["doc_id", "path", "nth", "candidate", "before", "after"]
+    classes = labelled.agg(F.count_if("is_secret"), F.count_if(~F.col("is_secret"))).first()
+    if not all(classes):
+        return found.select(*shown, F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     dictionary = stored(dictionary_words(docs, found.select("candidate").union(labelled.select("candidate"))), "dictionary")
     scored = train_filter(labelled, dictionary).transform(_with_features(found, dictionary))
     probability = F.get(vector_to_array("probability"), F.lit(1))
-    return scored.select("doc_id", "path", "nth", "candidate", "before", "after", probability.alias("probability"), (probability >= min_probability).alias("is_secret"))
+    return scored.select(*shown, probability.alias("probability"), (probability >= min_probability).alias("is_secret"))

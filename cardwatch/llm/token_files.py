@@ -115,4 +115,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             found = ids[unpack_ids(batch["control"], batch["data"], counts)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], binary_rows(found, np.cumsum(counts))], ["doc_id", "start", "n_tokens", "ids"])
 
-    return spark.read.parquet(f"{path}/documents").drop("part").mapInArrow(rows, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    stored_columns = "doc_id bigint, start bigint, n_tokens bigint, control binary, data binary"  # a folder without documents has no schema
+    return spark.read.schema(stored_columns).parquet(f"{path}/documents").mapInArrow(rows, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

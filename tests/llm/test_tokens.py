@@ -41,6 +41,11 @@ def test_token_files_round_trip(spark, tmp_path):
     assert found == sorted((i or 0, _ids("byte_bpe_50k.json", t)) for i, t in docs)
 
 
+def test_token_files_of_an_empty_table(spark, tmp_path):
+    write_token_files(spark.createDataFrame([], SCHEMA), str(tmp_path / "ids"), _file("byte_bpe_50k.json"), 2)
+    assert read_token_files(spark, str(tmp_path / "ids")).collect() == []
+
+
 @pytest.mark.parametrize("capacity", [64, 4096])
 def test_packed_pieces_hold_every_id_once(spark, capacity):
     docs = list(enumerate(ODD))
