@@ -288,13 +288,24 @@ def unmatched_watchlist_entries(silver_watchlist: DataFrame, silver: DataFrame)
     )
 
 
+def _usable_address() -> Column:
+    return F.when(F.col("customer_email").rlike(r"(?U)\S"), F.col("customer_email"))
+
+
+def one_address_per_alert(alerts: DataFrame) -> DataFrame:
+    """The rows of each ``alert_id`` with the address that :func:`alert_dedup_feed` chooses; NULL where none is usable."""
+    chosen = alerts.groupBy("alert_id").agg(F.min(_usable_address()).alias("_address"))
+    same = F.col("_address").isNull() | (_usable_address() == F.col("_address"))
+    return alerts.join(chosen, "alert_id").where(same).withColumn("customer_email", F.col("_address")).drop("_address")
+
+
 def alert_dedup_feed(alerts: DataFrame) -> DataFrame:
     """One row per ``alert_id`` of :func:`all_alerts` rows, with the number of rows it stands for.
 
     The recipient is the least usable address of its rows, so every rerun and retry
     writes to the same one; the other columns come from a row with that address.
     """
-    usable = F.when(F.col("customer_email").rlike(r"(?U)\S"), F.col("customer_email"))
+    usable = _usable_address()
     rest = ["alert_type", "transaction_id", "customer_id", "amount", "currency", "merchant_name", "event_time"]
     chosen = F.min(F.struct(usable.isNull().alias("unusable"), usable.alias("customer_email"), *rest)).alias("row")
     return (

@@ -21,11 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.schemas import FRAUD_ALERT_TYPE, HIGH_VALUE_ALERT_TYPE
 from cardwatch.session import ship_package
 
-RESULT_SCHEMA = "alert_id string, recipient string, sent boolean, error string"
-
-
 class TransportError(Exception):
     """The transport refused or failed to send one message."""
 
@@ -134,7 +132,7 @@ def flag_suppressed(messages: DataFrame, suppressed: DataFrame) -> DataFrame:
     ).drop("_address")
 
 
-def _send_partitions(transport_factory: Callable[[], Transport]):
+def _send_partitions(transport_factory: Callable[[], Transport], carried: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         opened = False
@@ -159,9 +157,7 @@ def _send_partitions(transport_factory: Callable[[], Transport]):
                     except Exception as exc:
                         sent.append(False)
                         errors.append(str(exc) or type(exc).__name__)
-                yield pd.DataFrame(
-                    {"alert_id": batch["alert_id"], "recipient": batch["recipient"], "sent": sent, "error": errors}
-                )
+                yield batch[carried].assign(sent=sent, error=errors)
         finally:
             if opened:
                 transport.close()
@@ -170,13 +166,15 @@ def _send_partitions(transport_factory: Callable[[], Transport]):
 
 
 def send_messages(messages: DataFrame, transport_factory: Callable[[], Transport]) -> DataFrame:
-    """``(alert_id, recipient, sent, error)`` per message, sent from the executors.
+    """``(alert_id, recipient, sent, error)`` per message, sent from the executors, and its ``alert_type`` if it has one.
 
     Evaluate the result once (write it to the delivery log): every evaluation
     sends again.
     """
     ship_package(messages.sparkSession)
-    return messages.mapInPandas(_send_partitions(transport_factory), RESULT_SCHEMA)
+    carried = ["alert_id", "recipient", *(["alert_type"] if "alert_type" in messages.columns else [])]
+    schema = ", ".join([*(f"{name} string" for name in carried), "sent boolean", "error string"])
+    return messages.mapInPandas(_send_partitions(transport_factory, carried), schema)
 
 
 def delivered_alert_ids(log: DataFrame) -> DataFrame:
@@ -202,11 +200,15 @@ def notification_delivery(
     return send_messages(pending, transport_factory)
 
 
-def attempt_rows(results: DataFrame, batch_id: int, alert_types: DataFrame, now: Column | None = None) -> DataFrame:
+def attempt_rows(results: DataFrame, batch_id: int, alert_types: DataFrame | None = None, now: Column | None = None) -> DataFrame:
     """Delivery-log rows for one batch's results; ``attempt_id`` is derived from
-    (batch, alert), so a retried write of the same attempt is a copy, not a new attempt."""
+    (batch, alert), so a retried write of the same attempt is a copy, not a new attempt.
+
+    Messages sent with their ``alert_type`` need no ``alert_types``. Prefer that: a join behind the
+    sending can repeat it if an executor is lost."""
     clock = F.current_timestamp() if now is None else now
-    return results.join(alert_types, "alert_id", "left").select(
+    typed = results if alert_types is None else results.join(alert_types, "alert_id", "left")
+    return typed.select(
         F.abs(F.xxhash64(F.lit(batch_id), F.col("alert_id"))).alias("attempt_id"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "alert_id",
@@ -261,6 +263,30 @@ def pending_notifications(alerts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def delivery_report(alerts: DataFrame, log: DataFrame, batch_id: int) -> DataFrame:
+    """What delivery run ``batch_id`` did with the alert ids in ``alerts (alert_id, alert_type)``, per alert type.
+
+    ``already_delivered`` ids were sent in an earlier run; the others were attempted in this one,
+    for the first time or again, and ``sent`` or ``failed``.
+    """
+    now, sent = F.col("batch_id") == batch_id, F.col("sent")
+    per_alert = log.groupBy("alert_id").agg(
+        F.max(~now).alias("tried_before"), F.max(~now & sent).alias("delivered_before"), F.max(now).alias("tried"), F.max(now & sent).alias("sent_now")
+    )
+    ids = alerts.groupBy("alert_id").agg(F.max("alert_type").alias("alert_type")).join(per_alert, "alert_id", "left")
+    counts = {
+        "alerts": F.lit(True),
+        "already_delivered": F.col("delivered_before"),
+        "first_attempts": F.col("tried") & ~F.col("tried_before"),
+        "retries": F.col("tried") & F.col("tried_before"),
+        "sent": F.col("sent_now"),
+        "failed": F.col("tried") & ~F.col("sent_now"),
+    }
+    found = ids.groupBy("alert_type").agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
+    types = alerts.sparkSession.createDataFrame([(HIGH_VALUE_ALERT_TYPE,), (FRAUD_ALERT_TYPE,)], "alert_type string")
+    return types.join(found, "alert_type", "left").fillna(0)
+
+
 def delivery_state(log: DataFrame, already_unique: bool = False) -> DataFrame:
     """Mergeable per-alert state of the attempts in ``log`` (see :func:`merge_delivery_state`)."""
     latest = F.struct("attempted_at", "attempt_id", "error", "sent")
@@ -312,13 +338,13 @@ def merge_delivery_state(stored: DataFrame, new_attempts: DataFrame) -> DataFram
 
 
 __all__ = [
-    "RESULT_SCHEMA",
     "SmtpTransport",
     "SuppressionListTransport",
     "Transport",
     "TransportError",
     "alert_delivery_status",
     "attempt_rows",
+    "delivery_report",
     "delivery_state",
     "delivery_summary",
     "flag_suppressed",

@@ -545,3 +545,19 @@ SELECT merchant_id, count(DISTINCT card_number) AS cards,
     later_listed_cards / cards AS later_listed_share
 FROM silver LEFT JOIN listed ON card_number = watchlist_id
 GROUP BY merchant_id HAVING later_listed_cards > 0"""
+
+ALERT_DELIVERY_REFRESH = _ALERTS + """, feed AS (
+    SELECT alert_id, max(alert_type) AS alert_type, min(customer_email) FILTER (WHERE trim(customer_email) <> '') AS address
+    FROM alerts GROUP BY alert_id
+), tried AS (SELECT alert_id, bool_or(sent) AS sent FROM delivery_log GROUP BY alert_id),
+refused AS (SELECT DISTINCT lower(trim(email)) AS address FROM suppressed_recipients WHERE email IS NOT NULL),
+judged AS (
+    SELECT f.alert_type, coalesce(t.sent, false) AS done, t.alert_id IS NOT NULL AS before,
+        f.address IS NOT NULL AND r.address IS NULL AS accepted
+    FROM feed f LEFT JOIN tried t USING (alert_id) LEFT JOIN refused r ON r.address = lower(trim(f.address))
+)
+SELECT type AS alert_type, count(alert_type) AS alerts, count_if(done) AS already_delivered,
+    count_if(NOT done AND NOT before) AS first_attempts, count_if(NOT done AND before) AS retries,
+    count_if(NOT done AND accepted) AS sent, count_if(NOT done AND NOT accepted) AS failed
+FROM (VALUES ('HIGH_VALUE_TRANSACTION'), ('FRAUD_WATCHLIST_MATCH')) types(type) LEFT JOIN judged ON alert_type = type
+GROUP BY type"""

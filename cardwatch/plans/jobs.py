@@ -23,10 +23,18 @@ from cardwatch.operators import windows as W
 from cardwatch.operators.bronze import bronze_transactions as bronze_from_envelopes
 from cardwatch.operators.silver import silver_transactions as silver_from_bronze
 from cardwatch.plans.layers import Layers, MaterializedLayers
-from cardwatch.schemas import CARDHOLDER_SCHEMA, DELIVERY_LOG_SCHEMA, ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
+from cardwatch.schemas import (
+    CARDHOLDER_SCHEMA,
+    DELIVERY_LOG_SCHEMA,
+    ENVELOPE_SCHEMA,
+    FRAUD_ALERT_TYPE,
+    HIGH_VALUE_ALERT_TYPE,
+    WATCHLIST_LINE_SCHEMA,
+)
 from cardwatch.session import work_root
 from cardwatch.sources.kafka import replay_topic
 from cardwatch.sources.tables import TableFolder
+from cardwatch.streaming import delivery as SD
 from cardwatch.streaming import upserts as U
 from cardwatch.streaming.pipeline import Lakehouse, StreamingPipeline
 
@@ -426,17 +434,28 @@ def high_value_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_messages(L: Layers) -> DataFrame:
-    """Rendered messages of both alert types."""
-    return N.fraud_notifications(L.fraud_card_alerts).unionByName(N.high_value_notifications(L.high_value_alerts))
+    """Rendered messages of both alert types, with their type."""
+    fraud, high_value = N.fraud_notifications(L.fraud_card_alerts), N.high_value_notifications(L.high_value_alerts)
+    return fraud.withColumn("alert_type", F.lit(FRAUD_ALERT_TYPE)).unionByName(high_value.withColumn("alert_type", F.lit(HIGH_VALUE_ALERT_TYPE)))
 
 
 def notification_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send pending messages through the stand-in transport that refuses suppressed
-    and missing recipients; one result row per alert not yet delivered."""
+    and missing recipients; one logged attempt per alert not yet delivered."""
     L = layers(spark, tables_dir)
-    return D.notification_delivery(
-        all_messages(L), L.delivery_log, D.SuppressionListTransport, suppressed=L.suppressed_recipients
-    )
+    path = f"{work_root(spark, 'delivery')}/attempts"
+    batch_id = (L.delivery_log.agg(F.max("batch_id")).first()[0] or 0) + 1
+    SD.deliver_messages(all_messages(L), L.delivery_log, path, batch_id, D.SuppressionListTransport, L.suppressed_recipients)
+    return SD.read_log(spark, path).select("alert_id", "recipient", "sent", "error")
+
+
+def alert_delivery_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every layer once and e-mail the alerts of both types; per type, what was sent, retried and refused.
+
+    The transport is the stand-in that refuses suppressed and missing recipients.
+    """
+    tables = TableFolder(spark, tables_dir)
+    return SD.refresh_and_deliver(_pipeline(spark, tables_dir), tables.delivery_log, D.SuppressionListTransport, tables.suppressed_recipients)
 
 
 def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

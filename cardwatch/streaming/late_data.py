@@ -21,7 +21,9 @@ from cardwatch.operators import alerts as A
 from cardwatch.operators.bronze import bronze_transactions, bronze_watchlist
 from cardwatch.operators.silver import silver_transactions, silver_watchlist, with_event_time
 from cardwatch.operators.windows import MINUTE, WATERMARK_DELAY, stream_window_counts
-from cardwatch.streaming.runs import StreamRun, run_available
+from cardwatch.streaming.runs import StreamRun, run_available, run_batches
+
+RECOVERED = -1  # stands for a micro-batch number on alerts that no micro-batch raised
 
 
 def late_data_windows(
@@ -52,14 +54,35 @@ def late_data_join(
     delay: str = WATERMARK_DELAY,
     validity: str | None = None,
 ) -> tuple[DataFrame, StreamRun]:
-    """The fraud alert join of two watermarked streams, written to ``<root>/alerts``."""
+    """The fraud alert join of two watermarked streams, written to ``<root>/alerts``, one folder per micro-batch."""
     silver = silver_transactions(bronze_transactions(envelope_stream))
     watchlist = silver_watchlist(bronze_watchlist(watchlist_line_stream.select("source_file", "line")))
     alerts = A.fraud_card_alerts(silver, watchlist, cardholders, validity=validity, watermark=delay)
-    path = os.path.join(root, "alerts")
-    run = run_available(alerts, path, os.path.join(root, "checkpoints", "alerts"))
-    spark = envelope_stream.sparkSession
-    return spark.read.parquet(path), run
+    path, spark = os.path.join(root, "alerts"), envelope_stream.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # overwritten when a micro-batch is replayed
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    run = run_batches(alerts, store, os.path.join(root, "checkpoints", "alerts"))
+    return spark.read.parquet(path).drop("batch_id"), run
+
+
+def recover_late_alerts(expected: DataFrame, root: str) -> DataFrame:
+    """Append to the alerts that :func:`late_data_join` stored under ``root`` every row of ``expected`` that they lack.
+
+    ``expected`` are the fraud alerts of a batch join over the same input, late rows included. Rows are
+    compared without ``alert_timestamp``, repeats counted: a row that is expected three times and stored once is appended twice. So a
+    second run appends nothing, and one after a stop midway only what is still missing.
+    Returns ``(alert_id, alert_rows, recovered_rows)`` of the repaired table.
+    """
+    spark, path = expected.sparkSession, os.path.join(root, "alerts")
+    compared = [name for name in expected.columns if name != "alert_timestamp"]
+    missing = expected.select(compared).exceptAll(spark.read.parquet(path).select(compared))
+    missing.withColumn("alert_timestamp", F.current_timestamp()).select(expected.columns).write.mode("append").parquet(f"{path}/batch_id={RECOVERED}")
+    return (
+        spark.read.parquet(path).groupBy("alert_id").agg(F.count(F.lit(1)).alias("alert_rows"), F.count_if(F.col("batch_id") == RECOVERED).alias("recovered_rows"))
+    )
 
 
 def with_run_columns(df: DataFrame, run: StreamRun) -> DataFrame:

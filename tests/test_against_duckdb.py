@@ -10,6 +10,7 @@ FEED_COLUMNS = ["alert_id", "alert_type", "alert_rows", "customer_email"]
 
 PAIRS = {
     "alert_dedup_feed": (lambda spark, path: jobs.alert_dedup_feed(spark, path).select(*FEED_COLUMNS), sql.ALERT_DEDUP_FEED),
+    "alert_delivery_refresh": (jobs.alert_delivery_refresh, sql.ALERT_DELIVERY_REFRESH),
     "notification_latency": (jobs.notification_latency, sql.NOTIFICATION_LATENCY),
     "watchlist_entry_timing": (jobs.watchlist_entry_timing, sql.WATCHLIST_ENTRY_TIMING),
     "silver_customers": (jobs.silver_customers, sql.SILVER_CUSTOMERS),

@@ -164,3 +164,28 @@ def test_smtp_transport_builds_messages_without_a_server(monkeypatch):
     assert len(mails) == 1 and mails[0]["To"] == "ann@example.com"
     assert mails[0]["Message-ID"] == D.message_id("ALERT-T1", "example.com")
     assert sent[0] == "starttls" and sent[1] == ("login", "user") and sent[-1] == "quit"
+
+
+def test_second_update_sends_only_what_failed(spark, small_tables):
+    from cardwatch.streaming.delivery import ATTEMPTS, read_log, refresh_and_deliver
+
+    class FullMailbox(Transport):
+        """Made-up transport for the test: refuses some addresses."""
+
+        def send(self, message):
+            if not message["recipient"] or message["recipient"] < "f":
+                raise TransportError("552 mailbox full")
+
+    pipeline = jobs._pipeline(spark, small_tables)
+    history = lambda: log_frame(spark, [])
+    first = {r.alert_type: r for r in refresh_and_deliver(pipeline, history, FullMailbox).collect()}
+    second = {r.alert_type: r for r in refresh_and_deliver(pipeline, history, SuppressionListTransport).collect()}
+    assert len(first) == 2 and sum(r.failed for r in first.values()) > 0
+    for kind, r in second.items():
+        before = first[kind]
+        assert (before.first_attempts, before.retries, before.already_delivered) == (before.alerts, 0, 0)
+        assert (r.alerts, r.already_delivered, r.first_attempts, r.retries) == (before.alerts, before.sent, 0, before.failed)
+        assert r.sent + r.failed == r.retries
+    log = read_log(spark, pipeline.lake.table_path(ATTEMPTS))
+    assert log.groupBy("batch_id", "alert_id").count().where("count > 1").count() == 0
+    assert log.where("sent").groupBy("alert_id").count().where("count > 1").count() == 0

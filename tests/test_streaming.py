@@ -313,3 +313,46 @@ def test_jobs_read_stored_tables_when_a_pipeline_root_is_set(spark, small_tables
     assert stored == raw
     assert any("silver_transactions" in f for f in files)
     assert not any("card_envelopes" in f for f in files)
+
+
+def test_late_rows_are_dropped_by_the_join_and_recovered_once(spark):
+    import json
+
+    from cardwatch.operators.bronze import bronze_transactions, bronze_watchlist
+    from cardwatch.operators.silver import silver_transactions, silver_watchlist
+    from cardwatch.streaming.late_data import late_data_join, recover_late_alerts
+
+    root = tempfile.mkdtemp(prefix="cardwatch-test-")
+    tx_dir, wl_dir = os.path.join(root, "tx"), os.path.join(root, "wl")
+    os.makedirs(tx_dir)
+    os.makedirs(wl_dir)
+    people = cardholder_rows(spark, [{"customer_id": "C1", "email": "a@example.com"}])
+    streams = [spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path) for schema, path in ((ENVELOPE_SCHEMA, tx_dir), (WATCHLIST_LINE_SCHEMA, wl_dir))]
+
+    def record(n, time):  # made-up transaction
+        payload = {"transaction_id": f"T{n}", "customer_id": "C1", "card_number": "4000", "merchant_id": "M1", "transaction_timestamp": time.isoformat()}
+        return (b"C1", json.dumps(payload).encode(), "card.authorizations", 0, n, time, 0)
+
+    def listed(n, card, time):  # made-up watchlist line
+        line = {"watchlist_id": card, "effective_from": time.strftime("%d-%b-%Y %H:%M:%S")}
+        return (f"/l/{n}.json", 1, D, json.dumps(line))
+
+    batches = [
+        ([record(1, at(10, 0)), record(1, at(10, 0))], [listed(1, "4000", at(10, 0))]),
+        ([record(2, at(12, 0))], [listed(2, "other", at(12, 0))]),
+        ([record(5, at(12, 1))], [listed(5, "other", at(12, 1))]),  # rows are judged by the watermark of the batch before
+        ([record(3, at(10, 30)), record(3, at(10, 30)), record(4, at(12, 5))], [listed(3, "4000", at(9, 0))]),  # T3 and the entry come too late
+    ]
+    dropped = 0
+    for n, (records, lines) in enumerate(batches):
+        add_file(spark, tx_dir, records, ENVELOPE_SCHEMA, n)
+        add_file(spark, wl_dir, lines, WATCHLIST_LINE_SCHEMA, n)
+        stored, run = late_data_join(*streams, people, root)
+        dropped += run.late_rows_dropped
+    assert sorted(r.transaction_id for r in stored.collect()) == ["T1", "T1", "T2", "T4", "T5"] and dropped >= 3
+
+    every = [spark.createDataFrame([row for batch in batches for row in batch[side]], schema) for side, schema in ((0, ENVELOPE_SCHEMA), (1, WATCHLIST_LINE_SCHEMA))]
+    expected = fraud_card_alerts(silver_transactions(bronze_transactions(every[0])), silver_watchlist(bronze_watchlist(every[1])), people)
+    for _ in range(2):  # the second time nothing is missing
+        found = {r.alert_id: (r.alert_rows, r.recovered_rows) for r in recover_late_alerts(expected, root).collect()}
+        assert found == {"FRAUD-T1-4000": (4, 2), "FRAUD-T2-4000": (2, 1), "FRAUD-T3-4000": (4, 4), "FRAUD-T4-4000": (2, 1), "FRAUD-T5-4000": (2, 1)}

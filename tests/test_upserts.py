@@ -97,3 +97,34 @@ def test_batch_merges_equal_full_recomputation(spark, small_tables):
     old, new = log.where(F.col("batch_id") % 2 == 0), log.where(F.col("batch_id") % 2 == 1)
     merged = status_from_state(merge_delivery_state(delivery_state(old), new))
     assert _rows(merged) == _rows(alert_delivery_status(log))
+
+
+def test_compacted_tables_take_later_merges(spark, small_tables):
+    from cardwatch.plans.layers import Layers
+    from cardwatch.streaming.upserts import compact, compact_delivery_status, read_deltas
+
+    root, L = tempfile.mkdtemp(prefix="cardwatch-test-"), Layers(spark, small_tables)
+    lines, log = L.watchlist_lines.collect(), L.delivery_log.collect()
+    src, out, status = (os.path.join(root, name) for name in ("in", "current", "status"))
+    for kind in ("lines", "log"):
+        os.makedirs(os.path.join(src, kind))
+    read = lambda kind, schema: spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(os.path.join(src, kind))
+    for n in range(4):
+        _add(spark, os.path.join(src, "lines"), lines[n::4], WATCHLIST_LINE_SCHEMA, n)
+        _add(spark, os.path.join(src, "log"), log[n::4], DELIVERY_LOG_SCHEMA, n)
+        if n % 2 == 0:
+            continue
+        merged = upsert_stream(watchlist_current_updates(watchlist_entries(read("lines", WATCHLIST_LINE_SCHEMA))), out, f"{out}-ckpt")
+        before = _rows(watchlist_current_table(spark, out))
+        files, left = compact(spark, out, "watchlist_id", merged)
+        assert left == 1 < files and _rows(watchlist_current_table(spark, out)) == before
+        attempts = merge_delivery_status(read("log", DELIVERY_LOG_SCHEMA), status, f"{status}-ckpt")
+        files, left = compact_delivery_status(spark, status, attempts)
+        assert left <= files
+    assert _rows(watchlist_current_table(spark, out)) == _rows(watchlist_current(watchlist_entries(L.watchlist_lines)))
+    assert _rows(delivery_status_table(spark, status)) == _rows(alert_delivery_status(L.delivery_log))
+
+    # a compaction that was stopped: some rows written, no mark of completion
+    read_deltas(spark, out).limit(1).drop("batch_id").write.parquet(f"{out}/through=99")
+    os.remove(f"{out}/through=99/_SUCCESS")
+    assert _rows(watchlist_current_table(spark, out)) == _rows(watchlist_current(watchlist_entries(L.watchlist_lines)))
