@@ -26,7 +26,6 @@ from cardwatch.plans.layers import Layers, MaterializedLayers
 from cardwatch.schemas import (
     CARDHOLDER_SCHEMA,
     DELIVERY_LOG_SCHEMA,
-    ENVELOPE_SCHEMA,
     FRAUD_ALERT_TYPE,
     HIGH_VALUE_ALERT_TYPE,
     WATCHLIST_LINE_SCHEMA,
@@ -62,7 +61,7 @@ def _pipeline(spark: SparkSession, tables_dir: str) -> StreamingPipeline:
     return StreamingPipeline(
         spark,
         work_root(spark, "refresh"),
-        envelopes=lambda: tables.stream("card_envelopes", ENVELOPE_SCHEMA),
+        envelopes=tables.envelope_stream,
         watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
         cardholders=tables.cardholders,
     )
@@ -391,7 +390,7 @@ def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transactions_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest record of each transaction, merged from the stream of silver transactions."""
-    silver = silver_from_bronze(bronze_from_envelopes(TableFolder(spark, tables_dir).stream("card_envelopes", ENVELOPE_SCHEMA)))
+    silver = silver_from_bronze(bronze_from_envelopes(TableFolder(spark, tables_dir).envelope_stream()))
     path = f"{work_root(spark, 'transactions-current')}/table"
     U.upsert_stream(IC.transactions_current(silver), path, f"{path}-checkpoint")
     return U.current(spark, path, "transaction_id")

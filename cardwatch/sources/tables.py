@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cardwatch.schemas import ENVELOPE_SCHEMA
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` (default: the cluster's
@@ -50,6 +52,13 @@ class TableFolder:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.stream_location(name))
 
+    def envelope_stream(self) -> DataFrame:
+        """Captured records as a stream, spread like :meth:`card_envelopes`: the tables that
+        later streams read then have several files, and so are parsed by several tasks."""
+        records = self.stream("card_envelopes", ENVELOPE_SCHEMA)
+        cores = self.spark.sparkContext.defaultParallelism
+        return records.repartition(cores) if self.read("card_envelopes").rdd.getNumPartitions() < cores else records
+
     def stream_location(self, name: str) -> str:
         """A path a file stream can watch: the table's folder, or for a table kept
         as one file, a glob that matches exactly that file."""
