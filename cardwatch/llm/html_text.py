@@ -40,10 +40,12 @@ _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr login menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promoted promotion recommended related replies share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, names that articles also use for parts of their own.
+_EVERYDAY_NAMES = frozenset("menu share sharing skip social".split())
 # What a class or id may say besides, as in "cookie-bar"; with other words, as in "has-sidebar", it names something else.
 _NAME_FILLERS = frozenset(
-    "area bar block bottom box btn button buttons card center column container form global header icons inner item items left link links list main mobile module "
-    "overlay panel posts primary right row secondary section site slot sticky stories text title top unit wrap wrapper".split()
+    "area article bar block bottom box btn button buttons card center column container entry form global header icons inner item items left link links list main mobile module "
+    "overlay page panel post posts primary reader right row secondary section site slot sticky stories text title top unit user visitor wrap wrapper".split()
 )
 
 
@@ -64,6 +66,7 @@ class _Blocks(HTMLParser):
         self._open: list[tuple[str, bool, tuple[int, ...]]] = []  # element, whether its text is left out, doubtful elements around it
         self._around: tuple[int, ...] = ()  # numbers of the open elements that are left out unless the article is in them
         self._doubtful = 0
+        self._everyday: set[int] = set()  # those inside an article whose name says little
         self._holders: dict[str, list[tuple[int, ...]]] = {"main": [], "article": []}
         self._left_out = self._links = self._articles = 0
         self._parts: list[tuple[str, bool, tuple[int, ...]]] = []  # text, whether linked, doubtful elements around it
@@ -88,8 +91,10 @@ class _Blocks(HTMLParser):
         self._count(tag, out, 1)
         if tag in _ARTICLE and not self._left_out:
             self._holders[tag].append(self._around)
-        elif _may_be_furniture(tag, found):
+        elif names := _furniture_names(tag, found):
             self._doubtful += 1
+            if self._articles and names <= _EVERYDAY_NAMES:
+                self._everyday.add(self._doubtful)
             self._around += (self._doubtful,)
         if re.fullmatch("h[1-6]", tag):
             self._heading = True
@@ -106,13 +111,17 @@ class _Blocks(HTMLParser):
         if not self._left_out:
             self._parts.append((data, self._links > 0, self._around))
 
-    def finish(self) -> list[Block]:
+    def finish(self, long_chars: int) -> list[Block]:
         self.close()
         self._end_block()
         # comments and teasers may be articles too, so only the outermost articles count
         articles = self._holders["article"]
         holders = self._holders["main"] or [x for x in articles if len(x) == min(map(len, articles))]
         kept = {number for around in holders for number in around}
+        # buttons to share a page are short or links; a long text is the article's own, whatever it is called
+        for parts, _, _ in self._blocks if self._everyday else ():
+            if sum(len(data) for data, linked, _ in parts if not linked) >= long_chars:
+                kept |= self._everyday.intersection(number for _, _, around in parts for number in around)
         blocks = []
         for parts, inside, heading in self._blocks:
             shown = [(data, linked) for data, linked, around in parts if kept.issuperset(around)]
@@ -159,13 +168,14 @@ def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> b
     return hidden or attrs.get("role") in _FURNITURE_ROLES
 
 
-def _may_be_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Forms, and elements with a furniture name; some sites put such an element around the whole page."""
+def _furniture_names(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    """The furniture names in an element's class and id, or that it is a form; some sites put such an element around the whole page."""
     if tag in ("html", "body") or tag in _ARTICLE:
-        return False
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+        return set()
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower().split()
     words = (set(re.findall(r"[^\W\d_]+", name)) for name in names)
-    return tag == "form" or any(not _FURNITURE_NAMES.isdisjoint(w) and w <= _FURNITURE_NAMES | _NAME_FILLERS for w in words)
+    found = {"form"} if tag == "form" else set()
+    return found.union(*(w & _FURNITURE_NAMES for w in words if w <= _FURNITURE_NAMES | _NAME_FILLERS))
 
 
 def _runs(text: str, stop_density: float) -> bool:
@@ -178,6 +188,8 @@ def _first_pass(blocks: list[Block], language: str, stop_density: float, link_de
     """For each block: text, furniture, or None where it is too short to tell or its language has no stop words here."""
     labels: list[bool | None] = [True if b.inside else False if b.linked > link_density * len(b.text) else None for b in blocks]
     running = {i: _runs(b.text, stop_density) for i, b in enumerate(blocks) if labels[i] is None and len(b.text) >= long_chars}
+    if sum(len(b.text) for b in blocks if b.inside) > sum(len(blocks[i].text) for i in running):
+        return [None if label is None and b.heading else bool(label) for b, label in zip(blocks, labels, strict=True)]
     # a page may name no language, or a wrong one: then no long block has stop words
     if language in STOP_WORD_LANGUAGES | {""} and any(running.values()):
         for i, label in running.items():
@@ -191,7 +203,8 @@ def main_text(html: str | None, stop_density: float = 0.15, link_density: float
     Navigation, headers, footers, side bars, notices, adverts, forms, comments and
     hidden elements are left out by element, role or name; forms and elements known
     by name alone are not if they contain the article. The other blocks pass
-    two rules. First, a block in an ``article`` or ``main`` element is text; elsewhere
+    two rules. First, a block in an ``article`` or ``main`` element is text, and if these hold
+    more than the long blocks elsewhere, all others but headings are furniture. If not,
     one mostly of links is furniture, a long one with many stop words is text, and a
     long one without them is furniture if the page's language has a stop-word list.
     Then each block still undecided takes the label of its nearest decided
@@ -200,7 +213,7 @@ def main_text(html: str | None, stop_density: float = 0.15, link_density: float
     """
     parser = _Blocks()
     parser.feed(html or "")
-    blocks = parser.finish()
+    blocks = parser.finish(long_chars)
     labels = _first_pass(blocks, parser.language, stop_density, link_density, long_chars)
     before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
     kept = []
