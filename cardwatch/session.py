@@ -45,11 +45,14 @@ def work_root(spark: SparkSession, name: str = "cardwatch") -> str:
     """A fresh folder for this run's tables and stream checkpoints.
 
     It lies under the shared folder the cluster names in ``spark.checkpoint.dir``.
-    Only where that setting is unset (a local session, as in tests) is a new
-    temporary folder made and registered as the checkpoint folder.
+    Only in a local session without that setting is a new temporary folder made and
+    registered as the checkpoint folder. On a cluster each executor would write to
+    its own disk there, so the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix=f"{name}-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
