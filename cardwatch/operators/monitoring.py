@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import event_time
 from cardwatch.operators.cardholders import current_cardholders
+from cardwatch.schemas import HIGH_VALUE_ALERT_TYPE
 
 AMOUNT_EDGES = (0, 25, 50, 100, 250)
 HIGH_RISK_THRESHOLD = 80
@@ -288,3 +289,25 @@ def common_purchase_points(timed: DataFrame, silver_watchlist: DataFrame) -> Dat
         .where("later_listed_cards > 0")
         .withColumn("later_listed_share", F.col("later_listed_cards") / F.col("cards"))
     )
+
+
+def alert_rollup(over_limit_rows: DataFrame, fraud: DataFrame) -> DataFrame:
+    """Alerts, customers and amount in total (level 0), per alert type (1), country (2) and city (3).
+
+    Columns that a level doesn't group by are NULL; ``level`` tells them from a missing country
+    or city. ``over_limit_rows`` are the high-value matches with all columns of their transaction.
+    Alerts are first added up per customer and city, so the subtotals are made from few rows.
+    """
+    place = ["alert_type", "country", "city"]
+    high_value = over_limit_rows.select(F.lit(HIGH_VALUE_ALERT_TYPE).alias("alert_type"), "country", "city", "customer_id", "amount")
+    alerts = high_value.unionByName(
+        fraud.select("alert_type", F.col("transaction_country").alias("country"), F.col("transaction_city").alias("city"), "customer_id", "amount")
+    )
+    per_customer = alerts.groupBy(*place, "customer_id").agg(_rows("alerts"), _amount_sum())
+    # a column left out sets its bit, the last column's being the lowest
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    return (
+        per_customer.groupingSets([[], place[:1], place[:2], place], *place)
+        .agg(level.cast("int").alias("level"), F.sum("alerts").alias("alerts"), F.count_distinct("customer_id").alias("customers"), F.sum("total_amount").alias("total_amount"))
+        .select("level", *place, "alerts", "customers", "total_amount")
+    )

@@ -561,3 +561,64 @@ SELECT type AS alert_type, count(alert_type) AS alerts, count_if(done) AS alread
     count_if(NOT done AND accepted) AS sent, count_if(NOT done AND NOT accepted) AS failed
 FROM (VALUES ('HIGH_VALUE_TRANSACTION'), ('FRAUD_WATCHLIST_MATCH')) types(type) LEFT JOIN judged ON alert_type = type
 GROUP BY type"""
+
+
+ALERT_ROLLUP = _LAYERS + f""", alerts AS (
+    SELECT alert_type, country, city, customer_id, transaction_amount AS amount FROM hv
+    UNION ALL
+    SELECT alert_type, transaction_country, transaction_city, customer_id, amount FROM fraud
+)
+SELECT 0 AS level, NULL AS alert_type, NULL AS country, NULL AS city, count(*) AS alerts, count(DISTINCT customer_id) AS customers,
+    sum({_AMOUNT}) AS total_amount
+FROM alerts HAVING count(*) > 0
+UNION ALL SELECT 1, alert_type, NULL, NULL, count(*), count(DISTINCT customer_id), sum({_AMOUNT}) FROM alerts GROUP BY alert_type
+UNION ALL SELECT 2, alert_type, country, NULL, count(*), count(DISTINCT customer_id), sum({_AMOUNT}) FROM alerts GROUP BY alert_type, country
+UNION ALL SELECT 3, alert_type, country, city, count(*), count(DISTINCT customer_id), sum({_AMOUNT}) FROM alerts GROUP BY alert_type, country, city"""
+
+HIGH_VALUE_ALERTS_AS_OF = _LAYERS + """, versions AS (
+    SELECT customer_id, timezone('UTC', updated_at) AS since, transaction_limit FROM cardholders
+    QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY risk_score DESC NULLS LAST, transaction_limit DESC NULLS LAST) = 1
+), judged AS (
+    SELECT s.rowid, s.*, v.since, v.transaction_limit FROM (SELECT *, row_number() OVER () AS rowid FROM silver) s JOIN versions v USING (customer_id)
+    QUALIFY row_number() OVER (PARTITION BY s.rowid ORDER BY coalesce(since <= event_time, true) DESC,
+        CASE WHEN coalesce(since <= event_time, true) THEN -epoch_us(since) ELSE epoch_us(since) END) = 1
+)
+SELECT kafka_partition, kafka_offset, 'ALERT-' || transaction_id AS alert_id, transaction_id, customer_id, amount AS transaction_amount,
+    transaction_limit, since AS limit_updated_at, event_time
+FROM judged WHERE amount > transaction_limit OR (isnan(amount) AND transaction_limit IS NOT NULL)"""
+
+CARD_COUNTRY_HOPS = _LAYERS + r""", uses AS (
+    SELECT card_number, transaction_id, country, event_time, lower(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS place FROM silver
+    WHERE payment_channel IN ('POS', 'CONTACTLESS', 'ATM') AND event_time IS NOT NULL AND trim(country) <> ''
+    QUALIFY row_number() OVER (PARTITION BY card_number, transaction_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset) = 1
+), pairs AS (
+    SELECT card_number, transaction_id AS from_transaction_id, lead(transaction_id) OVER w AS to_transaction_id, country AS from_country,
+        lead(country) OVER w AS to_country, event_time AS from_time, lead(event_time) OVER w AS to_time, place, lead(place) OVER w AS to_place
+    FROM uses WINDOW w AS (PARTITION BY card_number ORDER BY event_time, transaction_id)
+)
+SELECT card_number, from_transaction_id, to_transaction_id, from_country, to_country, from_time, to_time,
+    (epoch_us(to_time) - epoch_us(from_time)) / 1e6 AS seconds_apart
+FROM pairs WHERE place <> to_place AND to_time - from_time <= INTERVAL 60 MINUTE"""
+
+CARD_VELOCITY_ALERTS = _LAYERS + """, uses AS (
+    SELECT card_number, transaction_id, min(event_time) AS used_at FROM silver WHERE event_time IS NOT NULL GROUP BY ALL
+), rapid AS (
+    SELECT card_number, used_at FROM uses
+    QUALIFY count(*) OVER (PARTITION BY card_number ORDER BY used_at RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW) >= 3
+), bursts AS (
+    SELECT card_number, used_at AS alert_time FROM (SELECT *, lag(used_at) OVER (PARTITION BY card_number ORDER BY used_at) AS before FROM rapid)
+    WHERE before IS NULL OR used_at - before > INTERVAL 10 MINUTE
+)
+SELECT card_number, alert_time, count(*) AS uses, list_sort(list(transaction_id)) AS transaction_ids
+FROM bursts JOIN uses USING (card_number) WHERE used_at BETWEEN alert_time - INTERVAL 10 MINUTE AND alert_time
+GROUP BY card_number, alert_time"""
+
+CARD_SESSIONS = _LAYERS + "," + _MINUTES + f""", marked AS (
+    SELECT card_number, event_time, amount, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS first
+    FROM silver WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY card_number ORDER BY event_time)
+), numbered AS (
+    SELECT *, sum(first::INT) OVER (PARTITION BY card_number ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT card_number, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end, count(*) AS transactions,
+    sum({_AMOUNT}) AS total_amount
+FROM numbered, cut GROUP BY card_number, session, cut.w HAVING session_end <= cut.w"""

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import alerts as A
+from cardwatch.operators import amount_summaries as AS
+from cardwatch.operators import as_of as AO
+from cardwatch.operators import card_activity as CA
 from cardwatch.operators import cardholders as CH
 from cardwatch.operators import delivery as D
 from cardwatch.operators import ingestion as IC
@@ -22,17 +25,20 @@ from cardwatch.operators import watchlist as WL
 from cardwatch.operators import windows as W
 from cardwatch.operators.bronze import bronze_transactions as bronze_from_envelopes
 from cardwatch.operators.silver import silver_transactions as silver_from_bronze
+from cardwatch.operators.silver import with_event_time
 from cardwatch.plans.layers import Layers, MaterializedLayers
 from cardwatch.schemas import (
     CARDHOLDER_SCHEMA,
     DELIVERY_LOG_SCHEMA,
     FRAUD_ALERT_TYPE,
     HIGH_VALUE_ALERT_TYPE,
+    PAYLOAD_FIELDS,
     WATCHLIST_LINE_SCHEMA,
 )
 from cardwatch.session import work_root
 from cardwatch.sources.kafka import replay_topic
 from cardwatch.sources.tables import TableFolder
+from cardwatch.streaming import card_activity as SC
 from cardwatch.streaming import delivery as SD
 from cardwatch.streaming import upserts as U
 from cardwatch.streaming.pipeline import Lakehouse, StreamingPipeline
@@ -200,6 +206,43 @@ def unmatched_watchlist_entries(spark: SparkSession, tables_dir: str) -> DataFra
     return A.unmatched_watchlist_entries(L.silver_watchlist, L.silver_transactions)
 
 
+def high_value_alerts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions over the limit that their customer had when they happened."""
+    L = layers(spark, tables_dir)
+    return AO.high_value_alerts_as_of(L.timed_transactions, L.cardholders)
+
+
+# Card activity ---------------------------------------------------------------
+
+def _silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver_from_bronze(bronze_from_envelopes(TableFolder(spark, tables_dir).envelope_stream()))
+
+
+def card_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per burst of uses of a card: three or more within ten minutes."""
+    root = work_root(spark, "card-velocity")
+    SC.raise_velocity_alerts(with_event_time(_silver_stream(spark, tables_dir)), root)
+    return spark.read.parquet(f"{root}/alerts").drop("batch_id")
+
+
+def card_country_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards used on site in two countries within an hour."""
+    return CA.card_country_hops(layers(spark, tables_dir).timed_transactions)
+
+
+def card_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card's transactions in sessions of continuous use that a 5-minute watermark has closed."""
+    return _refreshed(spark, tables_dir, "card_sessions")
+
+
+def transactions_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction once an hour at most, however often its record was sent."""
+    root = work_root(spark, "first-seen")
+    columns = ["kafka_partition", "kafka_offset", "kafka_timestamp", *PAYLOAD_FIELDS]
+    SC.pass_first_seen(_silver_stream(spark, tables_dir).select(columns), root)
+    return spark.read.parquet(f"{root}/table").select(columns)
+
+
 # Watchlist -------------------------------------------------------------------
 
 def watchlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +411,19 @@ def merchant_alert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.merchant_alert_rates(L.silver_transactions, L.over_limit, L.fraud_card_alerts)
 
 
+def merchant_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of the amounts per merchant, from stored hourly summaries."""
+    path = f"{work_root(spark, 'amount-summaries')}/table"
+    U.upsert_stream(AS.hourly_summaries(with_event_time(_silver_stream(spark, tables_dir))), path, f"{path}-checkpoint")
+    return AS.merchant_amount_percentiles(U.current(spark, path, "period"))
+
+
+def alert_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts, customers and amount by alert type, country and city, with all subtotals."""
+    L = layers(spark, tables_dir)
+    return M.alert_rollup(L.over_limit, L.fraud_card_alerts)
+
+
 def unknown_customer_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose customer id is not in the cardholder snapshot, per id."""
     L = layers(spark, tables_dir)

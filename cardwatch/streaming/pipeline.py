@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators import alerts as A
 from cardwatch.operators.bronze import bronze_transactions, bronze_watchlist
+from cardwatch.operators.card_activity import card_sessions
 from cardwatch.operators.quality import TRANSACTION_RULES, failing_rows, observe_rules
 from cardwatch.operators.silver import (
     parsed_transactions,
@@ -48,6 +49,7 @@ TABLES = (
     "transaction_count_by_minute_sliding_window",
 )
 QUARANTINE = "rejected_transactions"
+SESSIONS = "card_sessions"  # written when a run names it, or continuously
 # The stored tables that each table is made from.
 MADE_FROM = {
     "silver_transactions": ("bronze_transactions",),
@@ -57,6 +59,7 @@ MADE_FROM = {
     "fraud_card_alerts": ("silver_transactions", "silver_watchlist"),
     "transaction_count_by_minute": ("silver_transactions",),
     "transaction_count_by_minute_sliding_window": ("silver_transactions",),
+    SESSIONS: ("silver_transactions",),
 }
 WRITTEN = "rows_written_"  # prefix of the observed per-table output counts
 RULE_METRICS = "silver_transaction_rules"
@@ -228,6 +231,7 @@ class StreamingPipeline:
             "transaction_count_by_minute_sliding_window": lambda: stream_window_counts(
                 with_event_time(silver()), size=SLIDE_WINDOW, slide=SLIDE_STEP, delay=self.watermark
             ),
+            SESSIONS: lambda: card_sessions(with_event_time(silver()), delay=self.watermark),
         }
 
     def start(self, every: str = "1 minute") -> dict[str, StreamingQuery]:
@@ -273,6 +277,7 @@ class StreamingPipeline:
                 "fraud_card_alerts",
                 "transaction_count_by_minute",
                 "transaction_count_by_minute_sliding_window",
+                SESSIONS,
             ),
         )
         for layer in layers:

@@ -9,6 +9,11 @@ from oracle import compare
 FEED_COLUMNS = ["alert_id", "alert_type", "alert_rows", "customer_email"]
 
 PAIRS = {
+    "alert_rollup": (jobs.alert_rollup, sql.ALERT_ROLLUP),
+    "high_value_alerts_as_of": (jobs.high_value_alerts_as_of, sql.HIGH_VALUE_ALERTS_AS_OF),
+    "card_country_hops": (jobs.card_country_hops, sql.CARD_COUNTRY_HOPS),
+    "card_velocity_alerts": (jobs.card_velocity_alerts, sql.CARD_VELOCITY_ALERTS),
+    "card_sessions": (jobs.card_sessions, sql.CARD_SESSIONS),
     "alert_dedup_feed": (lambda spark, path: jobs.alert_dedup_feed(spark, path).select(*FEED_COLUMNS), sql.ALERT_DEDUP_FEED),
     "alert_delivery_refresh": (jobs.alert_delivery_refresh, sql.ALERT_DELIVERY_REFRESH),
     "notification_latency": (jobs.notification_latency, sql.NOTIFICATION_LATENCY),
