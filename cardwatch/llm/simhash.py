@@ -53,31 +53,44 @@ def near_links(prints: DataFrame, max_bits: int = 3, segments: int = 16) -> Data
     Pigeonring filtering: cut the ring of 64 bits into ``segments``. If two values
     differ in at most ``max_bits`` bits, then from some segment on, every chain of
     consecutive segments stays within its proportional share of the differences
-    (chain length x max_bits / segments). The longest chain whose share is below
-    one bit must match exactly and is the join key; longer chains are checked on
-    the joined rows before the full distance. No pair is lost.
+    (chain length x max_bits / segments). The longest chain whose share is below one
+    bit must match exactly. The longest whose share is below two goes on from it with
+    at most one difference, so one half of what it adds matches too. Values are joined
+    on the exact chain and either half; longer chains are checked on the joined rows
+    before the full distance. No pair is lost.
     """
     if not 0 < max_bits < segments or BITS % segments:
         raise ValueError("segments must divide 64 and exceed max_bits")
     width = BITS // segments
-    exact = -(-segments // max_bits) - 1
+
+    def chain_bits(allowed: int) -> int:
+        """Bits in the longest chain whose share of differences is below ``allowed`` + 1."""
+        return width * min(segments, -(-segments * (allowed + 1) // max_bits) - 1)
 
     def turned(start: int) -> Column:
         value, bits = F.col("fingerprint"), start * width
         return value if not bits else F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, BITS - bits))
 
-    starts = F.explode(F.array(*(F.struct(F.lit(s).alias("start"), turned(s).alias("ring")) for s in range(segments))))
-    chains = prints.select("fingerprint").distinct().select("fingerprint", starts.alias("chain")).select(
-        "fingerprint", "chain.start", "chain.ring", F.shiftrightunsigned("chain.ring", BITS - exact * width).alias("head")
-    )
+    def first_bits(count: int) -> int:
+        return (1 << BITS) - (1 << BITS - count)
+
+    exact, more = chain_bits(0), chain_bits(1)
+    middle = (exact + more) // 2
+    halves = [first_bits(middle), first_bits(exact) | first_bits(more) ^ first_bits(middle)]
+    masks = [F.lit(mask - (1 << BITS)) for mask in halves]  # as signed integers; the first bit is always set
+    keys = [
+        F.struct(F.lit(2 * s + half).alias("part"), turned(s).alias("ring"), turned(s).bitwiseAND(mask).alias("head"))
+        for s in range(segments)
+        for half, mask in enumerate(masks)
+    ]
+    chains = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
     a, b = chains.alias("a"), chains.alias("b")
     differing = F.col("a.ring").bitwiseXOR(F.col("b.ring"))
     within = F.col("a.fingerprint") < F.col("b.fingerprint")
     for allowed in range(1, max_bits + 1):
-        # the longest chain whose share of differences is still below allowed + 1 bits
-        length = min(segments, -(-segments * (allowed + 1) // max_bits) - 1)
-        within &= F.bit_count(F.shiftrightunsigned(differing, BITS - length * width) if length < segments else differing) <= allowed
-    same_head = (F.col("a.start") == F.col("b.start")) & (F.col("a.head") == F.col("b.head"))
+        rest = BITS - chain_bits(allowed)
+        within &= F.bit_count(F.shiftrightunsigned(differing, rest) if rest else differing) <= allowed
+    same_head = (F.col("a.part") == F.col("b.part")) & (F.col("a.head") == F.col("b.head"))
     return a.join(b, same_head & within).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 

@@ -2,19 +2,22 @@
 
 import random
 
+import pytest
+
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.simhash import fingerprint, near_duplicates, near_links, one_of_each_group
 
 SCHEMA = "doc_id bigint, text string"
 
 
-def test_no_link_within_the_distance_is_lost(spark):
+@pytest.mark.parametrize("bits", [1, 2, 3, 5])
+def test_no_link_within_the_distance_is_lost(spark, bits):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(12)]
     values = {c ^ sum(1 << b for b in rng.sample(range(64), n)) for c in centres for n in (0, 1, 2, 3, 4, 5) for _ in range(6)}
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    found = {tuple(r) for r in near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint")).collect()}
-    expected = {(a, b) for a in signed for b in signed if a < b and bin((a ^ b) & (1 << 64) - 1).count("1") <= 3}
+    found = {tuple(r) for r in near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), bits).collect()}
+    expected = {(a, b) for a in signed for b in signed if a < b and bin((a ^ b) & (1 << 64) - 1).count("1") <= bits}
     assert expected and found == expected
 
 
