@@ -61,7 +61,7 @@ DEFAULT_AS_OF = "2026-03-20T00:00:00Z"
 DEFAULT_VALIDITY = "7 days"
 
 
-def _pipeline(spark: SparkSession, tables_dir: str) -> StreamingPipeline:
+def _pipeline(spark: SparkSession, tables_dir: str, validity: str | None = None) -> StreamingPipeline:
     """A pipeline from empty state that reads the raw tables as file streams."""
     tables = TableFolder(spark, tables_dir)
     return StreamingPipeline(
@@ -70,6 +70,7 @@ def _pipeline(spark: SparkSession, tables_dir: str) -> StreamingPipeline:
         envelopes=tables.envelope_stream,
         watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
         cardholders=tables.cardholders,
+        validity=validity,
     )
 
 
@@ -173,9 +174,17 @@ def active_effective_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def time_bounded_fraud_alerts(spark: SparkSession, tables_dir: str, validity: str = DEFAULT_VALIDITY) -> DataFrame:
-    """Fraud alerts whose transaction falls within ``validity`` after the entry takes effect."""
-    L = layers(spark, tables_dir)
-    return A.fraud_card_alerts(L.silver_transactions, L.silver_watchlist, L.cardholders, L.now, validity=validity)
+    """Fraud alerts whose transaction falls within ``validity`` after the entry takes effect.
+
+    Written by the pipeline's own stream, whose join then keeps rows only for that time and
+    the watermarks; over stored pipeline tables it is a batch join.
+    """
+    if spark.conf.get(PIPELINE_ROOT_CONF, None):
+        L = layers(spark, tables_dir)
+        return A.fraud_card_alerts(L.silver_transactions, L.silver_watchlist, L.cardholders, L.now, validity=validity)
+    pipeline = _pipeline(spark, tables_dir, validity)
+    pipeline.run_once("fraud_card_alerts")
+    return spark.read.parquet(pipeline.lake.table_path("fraud_card_alerts"))
 
 
 def watchlist_card_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,8 +476,7 @@ def kafka_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions more than five minutes behind the newest event time already seen."""
     L = layers(spark, tables_dir)
-    broker_times = L.tables.read("card_envelopes").select(F.col("timestamp").alias("kafka_timestamp"))
-    return IC.late_transactions(L.silver_transactions, times=broker_times)
+    return IC.late_transactions(L.silver_transactions, times=L.broker_times)
 
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ class Layers:
         self.tables = TableFolder(spark, tables_dir)
         self.now = now
 
-
     @cached_property
     def envelopes(self) -> DataFrame:
         return self.tables.card_envelopes()
@@ -52,6 +51,11 @@ class Layers:
     def bronze_transactions(self) -> DataFrame:
         return bronze_transactions(self.envelopes, self.now)
 
+    @cached_property
+    def broker_times(self) -> DataFrame:
+        """``kafka_timestamp`` of every record, without reading its payload."""
+        return self.tables.read("card_envelopes").select(F.col("timestamp").alias("kafka_timestamp"))
+
     @cached_property
     def parsed_transactions(self) -> DataFrame:
         return parsed_transactions(self.bronze_transactions)
@@ -126,6 +130,10 @@ class MaterializedLayers(Layers):
     def bronze_transactions(self) -> DataFrame:
         return self._table("bronze_transactions")
 
+    @cached_property
+    def broker_times(self) -> DataFrame:
+        return self.bronze_transactions.select(F.col("timestamp").alias("kafka_timestamp"))
+
     @cached_property
     def silver_transactions(self) -> DataFrame:
         return self._table("silver_transactions")
