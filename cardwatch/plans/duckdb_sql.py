@@ -617,7 +617,7 @@ CARD_SESSIONS = _LAYERS + "," + _MINUTES + f""", marked AS (
     SELECT card_number, event_time, amount, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS first
     FROM silver WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY card_number ORDER BY event_time)
 ), numbered AS (
-    SELECT *, sum(first::INT) OVER (PARTITION BY card_number ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM marked
+    SELECT *, sum(first::INT) OVER (PARTITION BY card_number ORDER BY event_time) AS session FROM marked
 )
 SELECT card_number, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end, count(*) AS transactions,
     sum({_AMOUNT}) AS total_amount
