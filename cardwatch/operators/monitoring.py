@@ -20,6 +20,7 @@ AMOUNT_EDGES = (0, 25, 50, 100, 250)
 HIGH_RISK_THRESHOLD = 80
 TOP_K = 10
 APPROX_RSD = 0.01  # relative standard deviation of the HyperLogLog++ sketches
+SKETCH_BITS = 14  # sketches of 2^14 registers have a relative standard deviation of about 0.8%
 
 
 def countable_amount(amount: Column) -> Column:
@@ -145,7 +146,14 @@ def top_watchlist_matches(fraud: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def device_alerts(fraud: DataFrame, approx: bool = False) -> DataFrame:
-    cards = F.approx_count_distinct("card_number", APPROX_RSD) if approx else F.count_distinct("card_number")
+    """Alerts and distinct cards per device.
+
+    The approximate count takes sketches that grow with the cards they hold: most devices have
+    few, and ``approx_count_distinct`` would take its full 26 KB for each of them. The cards are
+    hashed, as the sketches skip empty texts.
+    """
+    card = F.when(F.col("card_number").isNotNull(), F.xxhash64("card_number"))
+    cards = F.hll_sketch_estimate(F.hll_sketch_agg(card, SKETCH_BITS)) if approx else F.count_distinct("card_number")
     return fraud.groupBy("device_id").agg(_rows("alerts"), cards.alias("distinct_cards"))
 
 
