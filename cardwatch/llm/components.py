@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.tables import stored
+from cardwatch.operators.joins import shuffled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
     lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-    return both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+    return both.join(shuffled(lowest), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
-    hung = edges.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    hung = edges.join(shuffled(lowest), "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return hung.union(lowest).where("u <> v").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.tables import broadcast_if_bounded, stored
+from cardwatch.operators.joins import shuffled
 from cardwatch.session import ship_package
 
 BITS = 64
@@ -91,7 +92,7 @@ def near_links(prints: DataFrame, max_bits: int = 3, segments: int = 16) -> Data
         rest = BITS - chain_bits(allowed)
         within &= F.bit_count(F.shiftrightunsigned(differing, rest) if rest else differing) <= allowed
     same_head = (F.col("a.part") == F.col("b.part")) & (F.col("a.head") == F.col("b.head"))
-    return a.join(b, same_head & within).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
+    return a.join(shuffled(b), same_head & within).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -106,12 +107,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
     linked = connected_components(near_links(classes, max_bits))
-    rooted = classes.join(linked, classes["fingerprint"] == linked["node"], "left").select(
+    rooted = classes.join(shuffled(linked), classes["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = stored(rooted.join(named, "root").select("fingerprint", "component_id"), "members")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = stored(rooted.join(shuffled(named), "root").select("fingerprint", "component_id"), "members")
+    return prints.join(shuffled(members), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators.joins import shuffled
 from cardwatch.session import work_root
 
 # A table is broadcast only up to this size, counted and not estimated.
@@ -23,9 +24,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def broadcast_if_bounded(table: DataFrame, row_bytes: Column) -> DataFrame:
-    """Mark a stored table for broadcast if its rows, ``row_bytes`` each, sum to at most :data:`BROADCAST_BYTES`."""
+    """Mark a stored table for broadcast if its rows, ``row_bytes`` each, sum to at most :data:`BROADCAST_BYTES`, else for a shuffle."""
     total = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_BYTES else table
+    return F.broadcast(table) if total <= BROADCAST_BYTES else shuffled(table)
 
 
 def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

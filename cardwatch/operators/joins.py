@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 << 20
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a side that grows with the input to be joined by a shuffle.
+
+    Spark guesses what a stored table takes from its compressed files, and takes no account of
+    the rows an ``explode`` adds. By such a guess it would gather a large table in the driver to broadcast it.
+    """
+    return table.hint("merge")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame | None:
     """``df`` marked for broadcast when its values take at most :data:`MAX_BROADCAST_BYTES`, else ``None``.
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.simhash import fingerprint, near_duplicates, near_links, one_of_each_group
@@ -27,6 +28,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)}
 
 
+def test_large_sides_are_never_broadcast(spark, capsys, tmp_path):
+    """Spark takes these few and well compressed files for a table small enough to broadcast."""
+    path = str(tmp_path / "prints")
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    near_links(spark.read.parquet(path)).explain()
+    near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "e f g h")], SCHEMA)).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(30_000))
     rows = [(5, "one two three four"), (2, "ONE two  three\nfour"), (None, "one two three four"), (9, None), (8, ""), (7, " \n"), (4, "two"), (4, "two"), (3, long)]
