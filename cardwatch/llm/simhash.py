@@ -123,4 +123,5 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
     extra = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "extra")
-    return rows.join(broadcast_if_bounded(extra, F.lit(8)), "_row", "left_anti").drop("_row")
+    # a broadcast row number takes about 64 bytes in the table it is looked up in
+    return rows.join(broadcast_if_bounded(extra, F.lit(64)), "_row", "left_anti").drop("_row")
