@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import effective_from_time, event_time
+from cardwatch.operators.joins import shuffled
 from cardwatch.schemas import PAYLOAD_FIELDS
 
 LATE_AFTER = "5 minutes"
@@ -123,7 +124,7 @@ def late_transactions(
     )
     return (
         timed.where(F.col("event_time").isNotNull())
-        .join(newest_before, "kafka_timestamp", "inner")
+        .join(shuffled(newest_before), "kafka_timestamp", "inner")
         .where(F.col("event_time") < F.col("max_event_time_before") - F.expr(f"INTERVAL {delay}"))
         .select(
             "kafka_partition",

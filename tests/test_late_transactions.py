@@ -42,3 +42,12 @@ def test_late_rows_match_brute_force(spark):
             for r in late_transactions(silver, ranges=ranges).select("kafka_offset", "lateness_seconds").collect()
         }
         assert got == expected
+
+
+def test_broker_times_are_never_broadcast(spark, capsys, tmp_path):
+    """Spark takes a few well compressed files for a table small enough to broadcast."""
+    path = str(tmp_path / "silver")
+    silver_rows(spark, [{"transaction_id": "T", "transaction_timestamp": "2026-03-02T10:00:00Z"}]).write.parquet(path)
+    late_transactions(spark.read.parquet(path), ranges=1).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [kafka_timestamp" in plan and "BroadcastHashJoin [kafka_timestamp" not in plan
