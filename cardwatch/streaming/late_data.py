@@ -21,7 +21,7 @@ from cardwatch.operators import alerts as A
 from cardwatch.operators.bronze import bronze_transactions, bronze_watchlist
 from cardwatch.operators.silver import silver_transactions, silver_watchlist, with_event_time
 from cardwatch.operators.windows import MINUTE, WATERMARK_DELAY, stream_window_counts
-from cardwatch.streaming.runs import StreamRun, run_available, run_batches
+from cardwatch.streaming.runs import StreamRun, run_available, run_batches, stateful_streams
 
 RECOVERED = -1  # stands for a micro-batch number on alerts that no micro-batch raised
 
@@ -41,8 +41,9 @@ def late_data_windows(
     timed = with_event_time(silver_transactions(bronze_transactions(envelope_stream)))
     counts = stream_window_counts(timed, size=size, slide=slide, delay=delay)
     path = os.path.join(root, "windows")
-    run = run_available(counts, path, os.path.join(root, "checkpoints", "windows"))
     spark = envelope_stream.sparkSession
+    with stateful_streams(spark):
+        run = run_available(counts, path, os.path.join(root, "checkpoints", "windows"))
     return spark.read.parquet(path), run
 
 
@@ -64,7 +65,8 @@ def late_data_join(
         # overwritten when a micro-batch is replayed
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    run = run_batches(alerts, store, os.path.join(root, "checkpoints", "alerts"))
+    with stateful_streams(spark):
+        run = run_batches(alerts, store, os.path.join(root, "checkpoints", "alerts"))
     return spark.read.parquet(path).drop("batch_id"), run
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -13,6 +14,35 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryListener, StreamingQueryProgress
 
 
+# Keeps state on local disk, so that it may outgrow an executor's memory, and stores per micro-batch only what changed.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def stateful_streams(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, in at most one partition per core.
+
+    Every state partition writes files of its own in every micro-batch, however few rows it gets,
+    so more of them than cores only add files. A stream with a checkpoint goes on as it began.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    settings = STATE_STORE_CONF | {"spark.sql.shuffle.partitions": str(partitions)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass
 class StreamRun:
     """Batches, rows written, rows dropped as late and state rows of one triggered run."""

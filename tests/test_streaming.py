@@ -53,6 +53,21 @@ def test_tumbling_window_counts_late_rows_until_closed(spark):
     assert second.late_rows_dropped == 1
 
 
+def test_state_partitions_follow_the_cores_and_not_the_shuffles(spark, small_tables):
+    from cardwatch.streaming.late_data import late_data_windows
+
+    root, key = tempfile.mkdtemp(prefix="cardwatch-test-"), "spark.sql.shuffle.partitions"
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get(key)
+    spark.conf.set(key, str(cores + 5))
+    try:
+        late_data_windows(TableFolder(spark, small_tables).stream("card_envelopes", ENVELOPE_SCHEMA), root)
+        assert spark.conf.get(key) == str(cores + 5)
+    finally:
+        spark.conf.set(key, before)
+    state = os.path.join(root, "checkpoints", "windows", "state", "0")
+    assert len([name for name in os.listdir(state) if name.isdigit()]) == cores
+
+
 def test_watchlist_join_matches_across_batches_in_either_order(spark):
     root = tempfile.mkdtemp(prefix="cardwatch-test-")
     tx_dir, wl_dir = os.path.join(root, "tx"), os.path.join(root, "wl")
