@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -35,7 +36,7 @@ from cardwatch.operators.silver import (
 )
 from cardwatch.operators.windows import MINUTE, SLIDE_STEP, SLIDE_WINDOW, WATERMARK_DELAY, stream_window_counts
 from cardwatch.schemas import ENVELOPE_SCHEMA
-from cardwatch.streaming.runs import run_queries
+from cardwatch.streaming.runs import run_queries, stateful_streams
 
 # Tables in the order a run writes them: bronze, silver, gold.
 TABLES = (
@@ -50,6 +51,7 @@ TABLES = (
 )
 QUARANTINE = "rejected_transactions"
 SESSIONS = "card_sessions"  # written when a run names it, or continuously
+STATEFUL = ("fraud_card_alerts", "transaction_count_by_minute", "transaction_count_by_minute_sliding_window", SESSIONS)
 # The stored tables that each table is made from.
 MADE_FROM = {
     "silver_transactions": ("bronze_transactions",),
@@ -196,7 +198,8 @@ class StreamingPipeline:
             .option("checkpointLocation", self.lake.checkpoint_path(name))
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.queryName(f"cardwatch_{name}_{self._tag}").start()
+        with stateful_streams(self.spark) if name in STATEFUL else nullcontext():
+            return writer.queryName(f"cardwatch_{name}_{self._tag}").start()
 
     def queries(self) -> dict[str, Callable[[], DataFrame]]:
         """Every table's streaming query, by table name (each reads the table before it)."""
