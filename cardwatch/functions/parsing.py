@@ -17,6 +17,19 @@ EFFECTIVE_FROM_PATTERN = "dd-MMM-yyyy HH:mm:ss"
 EFFECTIVE_FROM_SHAPE = r"^\d{2}-[A-Za-z]{3}-\d{4} \d{2}:\d{2}:\d{2}\z"
 
 
+# One flat JSON object whose declared members have their expected types: a number for the amount, a
+# boolean for is_international, text for the others; each may be null. Undeclared members may be any
+# scalar. An amount of "-0" is left out, as its sign depends on how it is read.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"(?:-?[1-9][0-9]*+|0)(?:\.[0-9]++)?+"
+_MEMBER = (
+    rf'"(?:(?!amount"|is_international")[^"\\]*+" ?: ?(?:{_TEXT}|null)'
+    rf'|amount" ?: ?(?:{_NUMBER}|null)|is_international" ?: ?(?:true|false|null)'
+    rf'|(?!(?:{"|".join(PAYLOAD_FIELDS)})")[^"\\]*+" ?: ?(?:{_NUMBER}|true|false))'
+)
+_AS_EXPECTED = rf"^\{{{_MEMBER}(?:, ?{_MEMBER})*+\}}\z"
+
+
 def decode_utf8(raw: Column) -> Column:
     """Bytes as UTF-8 text; NULL stays NULL and invalid UTF-8 gives NULL."""
     return F.try_validate_utf8(raw.cast("string"))
@@ -39,12 +52,30 @@ def parse_payload(value: Column) -> Column:
     return F.get(whole, F.lit(0))
 
 
-def payload_field(name: str, value: Column) -> Column:
-    """The parsed field ``name`` in its type; NULL where the payload ``value`` has another JSON type.
+def read_at_once(value: Column) -> Column:
+    """Whether a payload, if it is JSON at all, is one flat object with every member of its expected type."""
+    return value.rlike(_AS_EXPECTED)
+
+
+def typed_payload(value: Column) -> Column:
+    """The JSON payload as a struct of its sixteen fields, each in its type.
+
+    Looking at the JSON type of every field costs more than parsing does. So payloads that
+    :func:`read_at_once` accepts are read straight into their types; all others go by
+    :func:`parse_payload` and :func:`payload_field`, with the same result.
+    """
+    checked = F.transform(
+        F.array(parse_payload(value)), lambda parsed: F.struct(*[payload_field(name, value, parsed[name]).alias(name) for name in PAYLOAD_FIELDS])
+    )
+    return F.when(read_at_once(value), F.from_json(value, PAYLOAD_SCHEMA)).otherwise(F.get(checked, F.lit(0)))
+
+
+def payload_field(name: str, value: Column, field: Column) -> Column:
+    """The parsed ``field`` of this name in its type; NULL where the payload ``value`` has another JSON type.
 
     A number in a text field keeps its digits as they were sent.
     """
-    field, kind = F.col(name), F.schema_of_variant(F.col(name))
+    kind = F.schema_of_variant(field)
     wanted = PAYLOAD_SCHEMA[name].dataType.simpleString()
     if wanted == "boolean":
         return F.when(kind == "BOOLEAN", field.cast("boolean"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.parsing import effective_from_time, event_time, parse_payload, payload_field
+from cardwatch.functions.parsing import effective_from_time, event_time, typed_payload
 from cardwatch.functions.clock import processing_time
 from cardwatch.operators.quality import TRANSACTION_RULES, Rule, expect_or_drop
 from cardwatch.schemas import PAYLOAD_FIELDS, SILVER_TRANSACTION_COLUMNS, SILVER_WATCHLIST_COLUMNS, WATCHLIST_FIELDS
@@ -32,12 +32,11 @@ def parsed_transactions(bronze: DataFrame) -> DataFrame:
     """
     lineage = list(_LINEAGE.values())
     unpacked = bronze.select(
-        F.inline(F.array(parse_payload(F.col("value")))),
+        F.inline(F.array(typed_payload(F.col("value")))),
         F.col("value"),
         *[F.col(src).alias(dst) for src, dst in _LINEAGE.items()],
     )
-    fields = [payload_field(name, F.col("value")).alias(name) for name in PAYLOAD_FIELDS]
-    return unpacked.select(*fields, "value", *lineage)
+    return unpacked.select(*PAYLOAD_FIELDS, "value", *lineage)
 
 
 def silver_from_parsed(

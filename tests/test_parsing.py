@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cardwatch.functions.parsing import decode_utf8, effective_from_time, event_time
+from cardwatch.functions.parsing import decode_utf8, effective_from_time, event_time, read_at_once
 from cardwatch.functions.render import html_escape, mask_card, money
 from cardwatch.operators.bronze import bronze_transactions
 from cardwatch.operators.quality import expectation_metrics
@@ -62,6 +62,26 @@ def test_text_fields_keep_the_digits_of_their_own_member(spark):
     assert (row.transaction_id, row.customer_id, row.card_number, row.merchant_id) == ("T1", "7.20", "4e3", "12345678901234567890123")
 
 
+def test_payloads_read_at_once_equal_those_checked_field_by_field(spark):
+    # made-up payloads for the test, some deliberately mistyped or corrupted
+    expected = ['"amount":12.50', '"amount":-3', '"amount": 0.1', '"amount":null', '"is_international":false', '"city":"a\\"b\\u00e9"', '"city":null',
+                '"schema_version":2,"test":true', '"city":"x","city":"y"', '"Amount":"5"', '"amount":98765432109876543210.123456789']
+    checked = ['"amount":"12.5"', '"amount":-0', '"amount":-0.0', '"amount":1e3', '"amount":NaN', '"is_international":"true"', '"city":7.50', '"city":{"a":1}',
+               '"city":true', '"\\u0061mount":4', '"amount":012', '"extra":[1]', '"amount":5}{', '"amount":5} x', "'city':'x'", '"amount":5,']
+    rest = expected + checked
+    texts = ["{" + IDS.format(n=n) + "," + more + "}" for n, more in enumerate(rest)]
+    # a space before the object changes nothing but keeps it from being read at once
+    spaced = [" " + text for text in texts]
+    at_once = spark.createDataFrame([(t,) for t in texts + spaced], "t string").select(read_at_once(F.col("t"))).collect()
+    assert [r[0] for r in at_once] == [True] * len(expected) + [False] * (len(checked) + len(texts))
+
+    def parsed(values):
+        rows = parsed_transactions(bronze_transactions(envelopes(spark, values))).drop("value").orderBy("kafka_offset").collect()
+        return [str([r[c] for c in r.__fields__ if "ingestion" not in c]) for r in rows]
+
+    assert parsed(texts) == parsed(spaced)
+
+
 def test_malformed_payloads_are_dropped_and_counted(spark):
     # made-up payloads for the test, deliberately corrupted
     values = [
