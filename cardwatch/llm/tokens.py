@@ -46,29 +46,33 @@ class TextEncoder:
         spaced = pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 ")
         cut = pc.split_pattern(pc.replace_substring_regex(spaced, r"([A-Za-z])([.,;:!?#$%&*\n])", "\\1\0\\2"), "\0")
         pieces = cut.values.dictionary_encode()
-        ids = self._lookup(pieces.dictionary.to_pylist())
+        ids = self._lookup(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         order, ends = pieces.indices.to_numpy(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
         if pc.any(whole).as_py():  # each such text becomes one further piece, in place of its empty one
             order = order.copy()
             for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
                 order[ends[i]] = len(ids)
                 ids.append(_as_bytes(self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        taken = lengths[order]
-        done = np.concatenate([[0], np.cumsum(taken)])
-        source = np.repeat((np.cumsum(lengths) - lengths)[order] - done[:-1], taken) + np.arange(done[-1])
-        return flat[source], np.diff(done[ends])
+        flat, done = _joined(pa.array(ids, pa.large_binary()).take(pa.array(order)))
+        return flat, np.diff(done[ends])
 
     def _lookup(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        new = [w for w in words if w not in self._known]
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update(zip(part, (_as_bytes(e.ids) for e in found), strict=True))
-        return [self._known[w] for w in words]
+        ids = list(map(self._known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
+            for i, found in zip(part, self._tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False), strict=True):
+                self._known[words[i]] = ids[i] = _as_bytes(found.ids)
+        return ids
+
+
+def _joined(pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces in one array, and where each piece starts, with the end of the last."""
+    _, offsets, data = pieces.buffers()
+    starts = np.frombuffer(offsets, np.int64)[pieces.offset : pieces.offset + len(pieces) + 1] // 4
+    return np.frombuffer(data or b"", np.uint32, starts[-1]), starts
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -3,9 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from cardwatch.llm import tokens
 from cardwatch.llm.cutting_stock import patterns
 from cardwatch.llm.packing import pack_pieces, token_pieces
 from cardwatch.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -70,3 +72,16 @@ def test_patterns_hold_all_pieces_with_little_waste():
     assert all(sum(p[i] * n for p, n in plan) == d for i, d in enumerate(demand))
     assert all(np.dot(p, sizes) <= 64 for p, _ in plan)
     assert sum(n for _, n in plan) <= 1.06 * np.dot(sizes, demand) / 64 + 12
+
+
+def test_encoder_gives_the_ids_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 3)
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["one word, one word", None, "", "tab\t \tgap and  two spaces", "nul\0 inside", "Ünï cödé 漢字. it's", "one word, one word", " "]
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    found = []
+    for ids, counts in tokens.TextEncoder(path).encode(pa.array(texts)):
+        found += [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == expected
