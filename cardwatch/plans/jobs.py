@@ -71,6 +71,7 @@ def _pipeline(spark: SparkSession, tables_dir: str, validity: str | None = None)
         watchlist_lines=lambda: tables.stream("watchlist_lines", WATCHLIST_LINE_SCHEMA).select("source_file", "line"),
         cardholders=tables.cardholders,
         validity=validity,
+        count_state=False,
     )
 
 

@@ -54,8 +54,12 @@ def late_data_join(
     root: str,
     delay: str = WATERMARK_DELAY,
     validity: str | None = None,
+    count_state: bool = True,
 ) -> tuple[DataFrame, StreamRun]:
-    """The fraud alert join of two watermarked streams, written to ``<root>/alerts``, one folder per micro-batch."""
+    """The fraud alert join of two watermarked streams, written to ``<root>/alerts``, one folder per micro-batch.
+
+    Without ``count_state`` the run report has no ``state_rows``, and the join is quicker.
+    """
     silver = silver_transactions(bronze_transactions(envelope_stream))
     watchlist = silver_watchlist(bronze_watchlist(watchlist_line_stream.select("source_file", "line")))
     alerts = A.fraud_card_alerts(silver, watchlist, cardholders, validity=validity, watermark=delay)
@@ -65,7 +69,7 @@ def late_data_join(
         # overwritten when a micro-batch is replayed
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    with stateful_streams(spark):
+    with stateful_streams(spark, count_state):
         run = run_batches(alerts, store, os.path.join(root, "checkpoints", "alerts"))
     return spark.read.parquet(path).drop("batch_id"), run
 

@@ -144,7 +144,8 @@ class StreamingPipeline:
     :func:`cardwatch.sources.subscribe`, or captured records); ``watchlist_lines``
     returns a stream of ``(source_file, line)`` rows of the landing files;
     ``cardholders`` returns the customer snapshot and is called afresh for
-    every run, so each run joins the current snapshot.
+    every run, so each run joins the current snapshot. Without ``count_state``
+    the run reports have no state rows, and stateful tables are written quicker.
     """
 
     def __init__(
@@ -159,6 +160,7 @@ class StreamingPipeline:
         validity: str | None = None,
         now: Column | None = None,
         join_salt_buckets: int = 8,
+        count_state: bool = True,
     ):
         self.spark = spark
         self.lake = Lakehouse(spark, root)
@@ -170,6 +172,7 @@ class StreamingPipeline:
         self.validity = validity
         self.now = now
         self.join_salt_buckets = join_salt_buckets
+        self.count_state = count_state
         self._schemas: dict[str, T.StructType] = {}
         # query names must be unique among a session's active queries
         self._tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:8]
@@ -198,7 +201,7 @@ class StreamingPipeline:
             .option("checkpointLocation", self.lake.checkpoint_path(name))
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with stateful_streams(self.spark) if name in STATEFUL else nullcontext():
+        with stateful_streams(self.spark, self.count_state) if name in STATEFUL else nullcontext():
             return writer.queryName(f"cardwatch_{name}_{self._tag}").start()
 
     def queries(self) -> dict[str, Callable[[], DataFrame]]:

@@ -22,14 +22,18 @@ STATE_STORE_CONF = {
 
 
 @contextmanager
-def stateful_streams(spark: SparkSession) -> Iterator[None]:
+def stateful_streams(spark: SparkSession, count_rows: bool = True) -> Iterator[None]:
     """Streams started within keep their state in RocksDB, in at most one partition per core.
 
     Every state partition writes files of its own in every micro-batch, however few rows it gets,
     so more of them than cores only add files. A stream with a checkpoint goes on as it began.
+    Without ``count_rows`` their reports give 0 state rows, and each write saves a lookup of the row it may replace.
     """
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    settings = STATE_STORE_CONF | {"spark.sql.shuffle.partitions": str(partitions)}
+    settings = STATE_STORE_CONF | {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(count_rows).lower(),
+    }
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -14,7 +14,7 @@ from cardwatch.sources.kafka import kafka_options
 from cardwatch.sources.tables import TableFolder
 from cardwatch.schemas import ENVELOPE_SCHEMA, WATCHLIST_LINE_SCHEMA
 from cardwatch.streaming.pipeline import TABLES, StreamingPipeline
-from cardwatch.streaming.runs import run_available
+from cardwatch.streaming.runs import run_available, stateful_streams
 from helpers import cardholder_rows
 
 D = dt.datetime(2026, 3, 2)
@@ -371,3 +371,16 @@ def test_late_rows_are_dropped_by_the_join_and_recovered_once(spark):
     for _ in range(2):  # the second time nothing is missing
         found = {r.alert_id: (r.alert_rows, r.recovered_rows) for r in recover_late_alerts(expected, root).collect()}
         assert found == {"FRAUD-T1-4000": (4, 2), "FRAUD-T2-4000": (2, 1), "FRAUD-T3-4000": (4, 4), "FRAUD-T4-4000": (2, 1), "FRAUD-T5-4000": (2, 1)}
+
+
+def test_state_rows_are_counted_only_on_request(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.createDataFrame([(1,), (2,), (2,), (3,)], "id bigint").write.parquet(source)
+    counted = {}
+    for count_rows in (True, False):
+        out = str(tmp_path / f"out-{count_rows}")
+        with stateful_streams(spark, count_rows):
+            run = run_available(spark.readStream.schema("id bigint").parquet(source).dropDuplicates(["id"]), out, f"{out}-checkpoint")
+        assert sorted(row.id for row in spark.read.parquet(out).collect()) == [1, 2, 3]
+        counted[count_rows] = run.state_rows
+    assert counted == {True: 3, False: 0}
