@@ -87,6 +87,30 @@ def _watchlist_side(silver_watchlist: DataFrame) -> DataFrame:
     )
 
 
+def _card_in_text(value: Column) -> Column:
+    """The card number that a JSON payload can have, found without parsing it; empty where only parsing can tell.
+
+    Text without a backslash holds every name and string as it is. If the name occurs once
+    there, followed by a string, then no other card number can be parsed from it.
+    """
+    name = '"card_number"'
+    rest = F.substring_index(value, name, -1)
+    once = F.octet_length(F.substring_index(value, name, 1)) + F.octet_length(rest) + len(name) == F.octet_length(value)
+    return F.when(once & ~F.contains(value, F.lit("\\")), F.regexp_extract(rest, r'^\s*:\s*"([^"]*)"', 1)).otherwise("")
+
+
+def records_of_listed_cards(bronze: DataFrame, silver_watchlist: DataFrame) -> DataFrame:
+    """Bronze records without those whose card is surely on no watchlist row.
+
+    Parsing a payload costs many times more than finding its card in the text, and few cards are
+    listed. Too many listed ids to broadcast leave the records as they are.
+    """
+    ids = silver_watchlist.select(F.col("watchlist_id").alias("_listed_id")).where(F.col("_listed_id").isNotNull())
+    unsure = silver_watchlist.sparkSession.range(1).select(F.lit("").alias("_listed_id"))
+    listed = broadcast_if_small(ids.union(unsure).distinct())
+    return bronze if listed is None else bronze.join(listed, _card_in_text(F.col("value")) == F.col("_listed_id"), "left_semi")
+
+
 def _only_listed_cards(tx: DataFrame, wl: DataFrame) -> DataFrame:
     """Transactions whose card number is a watchlist id (a semi-join reduction).
 

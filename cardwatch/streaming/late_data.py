@@ -74,10 +74,20 @@ def late_data_join(
     return spark.read.parquet(path).drop("batch_id"), run
 
 
+def timely_alerts(envelopes: DataFrame, watchlist_lines: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """The fraud alerts that :func:`late_data_join` would raise over these tables if no row came late.
+
+    Only records that may carry a listed card are parsed.
+    """
+    watchlist = silver_watchlist(bronze_watchlist(watchlist_lines))
+    records = A.records_of_listed_cards(bronze_transactions(envelopes), watchlist)
+    return A.fraud_card_alerts(silver_transactions(records), watchlist, cardholders)
+
+
 def recover_late_alerts(expected: DataFrame, root: str) -> DataFrame:
     """Append to the alerts that :func:`late_data_join` stored under ``root`` every row of ``expected`` that they lack.
 
-    ``expected`` are the fraud alerts of a batch join over the same input, late rows included. Rows are
+    ``expected`` are the fraud alerts of a batch join over the same input, late rows included (:func:`timely_alerts`). Rows are
     compared without ``alert_timestamp``, repeats counted: a row that is expected three times and stored once is appended twice. So a
     second run appends nothing, and one after a stop midway only what is still missing.
     Returns ``(alert_id, alert_rows, recovered_rows)`` of the repaired table.

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from cardwatch.operators import joins
-from cardwatch.operators.alerts import distinct_fraud_alerts, fraud_card_alerts, high_value_alerts
+from cardwatch.operators.alerts import distinct_fraud_alerts, fraud_card_alerts, high_value_alerts, records_of_listed_cards
 from cardwatch.plans.layers import Layers
 from helpers import cardholder_rows, silver_rows, watchlist_rows
 
@@ -109,3 +109,22 @@ def test_alerts_are_the_same_without_any_broadcast(spark, small_tables, monkeypa
     broadcast = alert_ids()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert alert_ids() == broadcast
+
+
+def test_only_records_whose_card_is_surely_unlisted_are_left_unparsed(spark, monkeypatch):
+    # made-up payloads; the card of the first six is 4000 or can only be told by parsing
+    payloads = [
+        '{"card_number": "4000"}',
+        '{"card_number":"4000","note":"5000"}',
+        r'{"card_number": "4\u0030\u0030\u0030"}',
+        r'{"card_number": "5000", "card\u005fnumber": "4000"}',
+        '{"card_number": 4000}',
+        '{"card_number": "5000", "card_number": "4000"}',
+        '{"card_number": "5000"}',
+        '{"note": "4000", "card_number" : "5000"}',
+    ]
+    bronze = spark.createDataFrame(list(enumerate(payloads)), "n int, value string")
+    listed = watchlist_rows(spark, [{"watchlist_id": "4000"}, {"watchlist_id": "4000"}, {"watchlist_id": None}])
+    assert sorted(r.n for r in records_of_listed_cards(bronze, listed).collect()) == [0, 1, 2, 3, 4, 5]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)  # too many ids
+    assert records_of_listed_cards(bronze, listed).count() == len(payloads)
